@@ -31,9 +31,9 @@ def midnight(day: date) -> Column:
     return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
 
 
-def from_utc(wall_time: Column | str) -> Column:
+def from_utc(wall_time: Column) -> Column:
     """The instant that a timestamp without a zone names when it is read as UTC."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_time))
+    return F.timestamp_seconds((wall_time - _epoch()).cast("decimal(18, 6)"))
 
 
 def from_iso_text(text: Column) -> Column:

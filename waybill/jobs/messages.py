@@ -146,7 +146,7 @@ def validate_action_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_json_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich the JSON text in one column of an ordinary table, keeping the other columns."""
-    now = F.coalesce(clock.from_utc("ts"), F.timestamp_seconds(F.lit(0)))
+    now = F.coalesce(clock.from_utc(F.col("ts")), F.timestamp_seconds(F.lit(0)))
     events = table(tables_dir, "events").read(spark)
     enriched = enrich(events, Enrichment("events", "events-enriched", now), payload="props")
     return outcomes(enriched, "event_id", "user_id", "event_type", "value", "enrichment_type")

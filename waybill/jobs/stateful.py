@@ -46,8 +46,7 @@ def stream_action_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each topic's share of unreadable records over a sliding hour, to catch a broken producer."""
-    rates = _keep_windows(windows.error_rates(source_log(tables_dir).stream(spark)), "topic")
-    return rates.select("topic", "window_start", "received", "failed", "error_rate")
+    return _keep_windows(windows.error_rates(source_log(tables_dir).stream(spark)), "topic")
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,6 +67,8 @@ def _usual_week(counts: np.ndarray) -> np.ndarray:
 
     neighbours = (np.roll(hours, 1) + hours + np.roll(hours, -1)) / 3
     hours = _shrink(hours, neighbours, noise / _DAYS * 2 / 3)
+    # A silent day is more often an outage, or a topic not yet in use, than a weekly habit.
+    days = np.where(days > 0, days, days[days > 0].mean())
     days = _shrink(days, days.mean(), noise / _HOURS)
     return np.outer(days / days.mean(), hours)
 

@@ -9,15 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions import json_text
-from waybill.operators.parse import KIND, PARSED_COLUMNS, is_object, parse
+from waybill.functions import codec, json_text
+from waybill.functions.outline import OUTLINE
+from waybill.operators.parse import KIND, parse
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PADDING = r"[\s\p{Z}\p{Cc}\p{Cf}]"
 
 
 def _outside_strings(text: Column, target: str, replacement: str) -> Column:
-    """Replace ``target`` wherever it starts outside a string; its first group is ``$2``."""
+    """Replace ``target`` wherever it starts outside a string; it may capture one group, ``x``."""
     skipped = rf'(?:{_STRING}|(?!{target.replace("(?<x>", "(?:")})[^"])*+'
     return F.regexp_replace(text, rf"(?s)\G({skipped}){target}", f"$1{replacement}")
 
@@ -27,7 +28,7 @@ def _padding(text: Column) -> Column:
 
 
 def _single_quotes(text: Column) -> Column:
-    requoted = _outside_strings(text, r"""'(?<x>(?:[^'"\\]++|\\.)*+)'""", '"$2"')
+    requoted = _outside_strings(text, r"""'(?<x>(?:[^'"\\]++|\\.)*+)'""", '"${x}"')
     return F.regexp_replace(requoted, r"(\\\\)|\\(')", "$1$2")
 
 
@@ -36,7 +37,7 @@ def _comments(text: Column) -> Column:
 
 
 def _bare_keys(text: Column) -> Column:
-    return _outside_strings(text, r"(?<=[{,])\s*+(?<x>[A-Za-z_]\w*+)\s*+:", '"$2":')
+    return _outside_strings(text, r"(?<=[{,])\s*+(?<x>[A-Za-z_]\w*+)\s*+:", '"${x}":')
 
 
 def _python_literals(text: Column) -> Column:
@@ -46,7 +47,7 @@ def _python_literals(text: Column) -> Column:
 
 
 def _number_spelling(text: Column) -> Column:
-    unpadded = _outside_strings(text, r"(?<=[\s:,\[])(?:\+|(?<x>-?)0)0*(?=\d)", "$2")
+    unpadded = _outside_strings(text, r"(?<=[\s:,\[])(?:\+|(?<x>-?)0)0*(?=\d|Infinity)", "${x}")
     return _outside_strings(unpadded, r"(?<=[\s:,\[])(?<x>-?)\.(?=\d)", "${x}0.")
 
 
@@ -98,17 +99,24 @@ RULES: dict[str, Callable[[Column], Column]] = {
 
 
 def repair(records: DataFrame) -> DataFrame:
-    """The malformed records, parsed again after mending.
+    """The malformed records, parsed as objects where mending makes them one.
 
-    ``repaired`` tells whether the result is an object, and ``repairs`` then names the
-    ``RULES`` that changed the text. ``payload`` stays as it came.
+    ``repaired`` tells whether it did, and ``repairs`` then names the ``RULES`` that changed
+    the text. The others stay malformed, and ``payload`` always stays as it came.
     """
-    malformed = parse(records).where(F.col(KIND) == "malformed").drop(*PARSED_COLUMNS)
+    malformed = parse(records).where(F.col(KIND) == "malformed")
     steps = ["payload", *(f"_after_{name}" for name in RULES)]
     applied = []
     for before, after, (name, rule) in zip(steps, steps[1:], RULES.items()):
         malformed = malformed.withColumn(after, rule(F.col(before)))
         applied.append(F.when(F.col(before) != F.col(after), name))
-    mended = parse(malformed.withColumn("repairs", F.concat_ws(",", *applied)), steps[-1])
-    outcome = {"repaired": is_object(), "repairs": F.when(is_object(), F.col("repairs"))}
-    return mended.withColumns(outcome).drop(*steps[1:])
+    mended = malformed.withColumn("repairs", F.concat_ws(",", *applied)).drop(*steps[1:-1])
+    repaired = F.col("_mended.kind") == "object"
+    outcome = {
+        KIND: F.when(repaired, "object").otherwise(F.col(KIND)),
+        OUTLINE: F.when(repaired, F.col("_mended.outline")),
+        "repaired": repaired,
+        "repairs": F.when(repaired, F.col("repairs")),
+    }
+    read_again = mended.withColumn("_mended", codec.read(steps[-1]))
+    return read_again.withColumns(outcome).drop("_mended", steps[-1])

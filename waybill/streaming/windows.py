@@ -25,21 +25,22 @@ def action_totals(records: DataFrame, length: str = "1 hour") -> DataFrame:
         F.count("amount").alias("with_amount"),
         F.sum("amount").alias("total_amount"),
     )
-    return _by_window_start(totals)
+    return _with_window_start(totals)
 
 
 def error_rates(records: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """The share of unreadable records per ``topic`` and sliding window of arrival time."""
     counts = (
         parse(records)
-        .groupBy(F.window("received_at", length, slide), "topic")
+        .groupBy("topic", F.window("received_at", length, slide))
         .agg(F.count("*").alias("received"), F.count_if(~is_object()).alias("failed"))
     )
-    return _by_window_start(counts.withColumn("error_rate", F.col("failed") / F.col("received")))
+    return _with_window_start(counts.withColumn("error_rate", F.col("failed") / F.col("received")))
 
 
-def _by_window_start(totals: DataFrame) -> DataFrame:
-    return totals.select(F.col("window.start").alias("window_start"), "*").drop("window")
+def _with_window_start(totals: DataFrame) -> DataFrame:
+    started = totals.withColumn("window", F.col("window.start"))
+    return started.withColumnRenamed("window", "window_start")
 
 
 class WindowTable:
