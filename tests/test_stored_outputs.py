@@ -15,19 +15,22 @@ from waybill.operators import archive, recovery
 
 
 def test_redoing_a_day_touches_no_other_day(spark, awkward_tables, tmp_path):
-    records, path = source_log(awkward_tables.folder).read(spark), tmp_path / "table"
+    records = source_log(awkward_tables.folder).read(spark)
+    history = archive.DailyArchive(spark, str(tmp_path))
 
     def redo(day):
-        before = set(path.rglob("*.parquet"))
-        archive.redo_day(records, every_topic(node="second"), str(path), day)
-        return {file.parent.name for file in before ^ set(path.rglob("*.parquet"))}
+        before = set(history.table.read().inputFiles())
+        history.redo_day(records, every_topic(node="second"), day)
+        return {file.split("/")[-2] for file in before ^ set(history.table.read().inputFiles())}
 
-    archive.backfill(records, every_topic(), str(path))
+    history.backfill(records, every_topic())
     assert redo(date(2025, 3, 9)) == {"processed_date=2025-03-09"}
-    once = rows_of(spark.read.parquet(str(path)))
+    once = rows_of(history.table.read())
     redo(date(2025, 3, 9))
     assert redo(date(2030, 1, 1)) == set()
-    assert_same_rows(rows_of(spark.read.parquet(str(path))), once)
+    assert_same_rows(rows_of(history.table.read()), once)
+    unused = [folder.split("/")[-1] for folder in history.table.unused_folders()]
+    assert unused == 2 * ["processed_date=2025-03-09"]
 
 
 def test_segments_read_in_order_give_each_partition_in_order(spark, awkward_tables, tmp_path):

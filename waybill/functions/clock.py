@@ -11,8 +11,8 @@ def _epoch() -> Column:
 
 
 def _wall_time(instant: Column | str, zone: str = "UTC") -> Column:
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
-    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    shifted = instant if zone == "UTC" else F.from_utc_timestamp(instant, zone)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), _epoch())
 
 
 def iso_text(instant: Column | str, zone: str = "UTC") -> Column:

@@ -14,6 +14,14 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# With escaped backslashes set aside: two short escapes whose case was swapped, and DEL.
+_ESCAPE_FIXES = (
+    (r"\\", "\0"),
+    (r"\B", r"\b"),
+    (r"\F", r"\f"),
+    ("\x7f", r"\u007f"),
+    ("\0", r"\\"),
+)
 
 
 def replace(text: Column, old: str, new: str) -> Column:
@@ -44,13 +52,15 @@ def decode(text: Column, schema: str) -> Column:
 
 def quote(text: Column) -> Column:
     """The canonical JSON text of a string: ASCII only, with lower-case hex escapes."""
-    escaped = _to_json(text, writeNonAsciiCharacterAsCodePoint="true")
-    # With escaped backslashes set aside, every remaining backslash starts an escape.
-    escaped = replace(replace(escaped, "\\\\", "\0"), "\x7f", "\\u007f")
-    for digit in "ABCDEF":
-        escaped = F.regexp_replace(escaped, rf"{digit}(?<=\\u.{{1,4}})", digit.lower())
-    needs_no_escape = text.rlike(r"\A[ !#-\[\]-~]*+\z")
-    return F.when(needs_no_escape, concat('"', text, '"')).otherwise(replace(escaped, "\0", "\\\\"))
+
+    def swap_hex_case(value: Column) -> Column:
+        return F.translate(value, "ABCDEFabcdef", "abcdefABCDEF")
+
+    # Spark writes upper-case hex. Swapping before and after changes only the letters it added.
+    escaped = swap_hex_case(_to_json(swap_hex_case(text), writeNonAsciiCharacterAsCodePoint="true"))
+    for old, new in _ESCAPE_FIXES:
+        escaped = replace(escaped, old, new)
+    return F.when(~text.rlike(r"[^ !#-\[\]-~]"), concat('"', text, '"')).otherwise(escaped)
 
 
 def unquote(text: Column) -> Column:
@@ -118,4 +128,5 @@ def _holds_floats(data_type: T.DataType) -> bool:
 def _to_json(value: Column, **options: str) -> Column:
     """``to_json`` for a value of any type: write it in a list, then cut the brackets off."""
     listed = F.to_json(F.array(value), _WRITE_OPTIONS | options)
-    return F.regexp_extract(listed, r"(?s)\[(.*)\]", 1)
+    # JSON text has no raw NUL, so that marks the last bracket without a second look at the text.
+    return F.substring_index(concat(F.substr(listed, F.lit(2)), "\0"), "]\0", 1)

@@ -165,5 +165,6 @@ def without(keys: Iterable[str], outline: Column | str = OUTLINE) -> Column:
 
 def settle(keys: Iterable[str], outline: Column) -> Column:
     """Resolve ``keys`` that concatenation doubled: each keeps its first place and last value."""
-    updated = F.regexp_replace(outline, rf"({_any_opening(keys)}).*+(?=(?s:.*)\1(.*))", "$1$2")
+    later_value = r"(?=(?:(?!\1)\n[^\n]*)*+\1([^\n]*))"
+    updated = F.regexp_replace(outline, rf"({_any_opening(keys)})(?>[^\n]*){later_value}", "$1$2")
     return F.array_join(F.array_distinct(F.split(updated, "\n")), "\n")

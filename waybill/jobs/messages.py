@@ -32,7 +32,6 @@ from waybill.operators.profiles import with_profile_asof
 from waybill.operators.validation import validate_actions
 from waybill.plans.workspace import new_folder, store
 from waybill.sources import wire
-from waybill.sources.folders import Table
 from waybill.sources.tables import table
 
 
@@ -162,11 +161,11 @@ def backfill_enriched_table(
     spark: SparkSession, tables_dir: str, redo: date = date(2025, 3, 9)
 ) -> DataFrame:
     """Enrich all history into a table stored by day, then redo one day on a second node."""
-    records, path = source_log(tables_dir).read(spark), new_folder(spark, "backfill")
-    archive.backfill(records, every_topic(), path)
-    archive.redo_day(records, every_topic(node="taskmanager-2"), path, redo)
-    written = Table(path, archive.DAILY_SCHEMA).scan(spark)
-    return outcomes(written, "record_id", "processed_date", "processing_node")
+    records = source_log(tables_dir).read(spark)
+    history = archive.DailyArchive(spark, new_folder(spark, "backfill"))
+    history.backfill(records, every_topic())
+    history.redo_day(records, every_topic(node="taskmanager-2"), redo)
+    return outcomes(history.table.read(), "record_id", "processed_date", "processing_node")
 
 
 def enrich_in_partition_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,36 +69,30 @@ def cluster_shapes(
 
 
 def _first_assignment(shapes: DataFrame, clusters: int) -> DataFrame:
-    commonest_first = F.col("records").desc(), "shape_id"
-    leaders = shapes.orderBy(*commonest_first).limit(clusters - 1)
-    rank = F.row_number().over(Window.orderBy(*commonest_first)) - 1
-    own = F.broadcast(leaders.select("shape_id", rank.alias("cluster_no")))
-    assigned = shapes.join(own, "shape_id", "left").fillna({"cluster_no": clusters - 1})
-    return assigned.withColumn("keys", F.split("shape", "\n"))
+    commonest = shapes.orderBy(F.col("records").desc(), "shape_id").take(clusters - 1)
+    own = (F.when(F.col("shape_id") == row.shape_id, n) for n, row in enumerate(commonest))
+    cluster_no = F.coalesce(*own, F.lit(clusters - 1))
+    return shapes.withColumns({"keys": F.split("shape", "\n"), "cluster_no": cluster_no})
 
 
 def _centres(assigned: DataFrame, clusters: int) -> _Centres:
-    in_cluster = [
-        F.sum(F.when(F.col("cluster_no") == number, F.col("records")).otherwise(0))
-        for number in range(clusters)
-    ]
-    per_key = assigned.select("*", F.explode("keys").alias("key")).groupBy("key")
-    counts = Lookup(per_key.agg(F.array(*in_cluster).alias("counts")), "key")
-
-    exact = F.col("count").cast("decimal(18, 0)")
-    # One row per cluster.
-    totals = (
-        counts.rows.select(F.posexplode("counts").alias("cluster_no", "count"))
-        .where(F.col("count") > 0)
-        .groupBy("cluster_no")
-        .agg(F.max("count"), F.sum("count"), F.sum(exact * exact))
-        .collect()
+    numbers = range(clusters)
+    in_cluster = (F.when(F.col("cluster_no") == n, F.col("records")).otherwise(0) for n in numbers)
+    per_key = (
+        assigned.select("*", F.explode("keys").alias("key"))
+        .groupBy("key")
+        .agg(F.array(*map(F.sum, in_cluster)).alias("counts"))
     )
+    exact = [F.col("counts")[n].cast("decimal(18, 0)") for n in numbers]
+    totals = F.array(*(F.array(F.max(n), F.sum(n), F.sum(n * n)) for n in exact))
+    counts = Lookup(per_key, "key", totals=totals)
+
+    filled = {n: [*map(int, row)] for n, row in enumerate(counts.measured["totals"]) if row[0]}
     return _Centres(
         counts,
-        sizes={number: size for number, size, _, _ in totals},
-        squares={number: int(squares) for number, _, _, squares in totals},
-        cost=sum(ones - int(squares) / size for _, size, ones, squares in sorted(totals)),
+        sizes={n: size for n, (size, _, _) in filled.items()},
+        squares={n: squares for n, (_, _, squares) in filled.items()},
+        cost=sum(ones - squares / size for size, ones, squares in filled.values()),
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions import clock
@@ -12,31 +12,31 @@ from waybill.operators.partitions import PARTITION
 from waybill.plans import running
 from waybill.plans.lookup import Lookup
 from waybill.plans.workspace import store
+from waybill.sources.batch_tables import PartitionedTable
 
-DAILY_SCHEMA = "record_id long, processing_node string, message string, processed_date date"
 
+class DailyArchive:
+    """The messages of all records, in a table stored by UTC day of arrival."""
 
-def backfill(records: DataFrame, settings: Enrichment, path: str) -> None:
-    """Enrich all records into a new table of ``DAILY_SCHEMA``, stored by UTC day of arrival."""
-    _daily_rows(records, settings).write.partitionBy("processed_date").parquet(path)
-
-
-def redo_day(records: DataFrame, settings: Enrichment, path: str, day: date) -> None:
-    """Replace one day of a ``backfill`` table. Other days' files are neither read nor touched."""
-    arrival = F.col("received_at")
-    start, end = clock.midnight(day), clock.midnight(day + timedelta(days=1))
-    rows = _daily_rows(records.where((arrival >= start) & (arrival < end)), settings)
-    writer = rows.write.partitionBy("processed_date").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "record_id long, processing_node string, message string, processed_date date"
+        self.table = PartitionedTable(spark, path, schema, "processed_date")
 
+    def backfill(self, records: DataFrame, settings: Enrichment) -> None:
+        """Enrich the records, replacing the days on which they arrived and no others."""
+        rows = with_message(parse(records), settings).select(
+            "record_id",
+            F.when(is_object(), settings.node).alias("processing_node"),
+            "message",
+            clock.utc_date("received_at").alias("processed_date"),
+        )
+        self.table.replace(rows)
 
-def _daily_rows(records: DataFrame, settings: Enrichment) -> DataFrame:
-    return with_message(parse(records), settings).select(
-        "record_id",
-        F.when(is_object(), settings.node).alias("processing_node"),
-        "message",
-        clock.utc_date("received_at").alias("processed_date"),
-    )
+    def redo_day(self, records: DataFrame, settings: Enrichment, day: date) -> None:
+        """Like ``backfill``, reading only the records of one day."""
+        arrival = F.col("received_at")
+        start, end = clock.midnight(day), clock.midnight(day + timedelta(days=1))
+        self.backfill(records.where((arrival >= start) & (arrival < end)), settings)
 
 
 def write_in_partition_order(records: DataFrame, settings: Enrichment, path: str) -> DataFrame:
@@ -45,9 +45,8 @@ def write_in_partition_order(records: DataFrame, settings: Enrichment, path: str
     As in a broker's log, a partition is a folder of numbered segments. One task writes each
     segment, sorted, so a partition of any size is written in parallel and read in order.
     """
-    offset = F.col("offset_no")
     numbered = running.with_preceding(
-        records, PARTITION, offset, sink_offset=running.total(F.lit(1))
+        records, PARTITION, F.col("offset_no"), "record_id", sink_offset=running.total(F.lit(1))
     )
     rows = with_message(parse(numbered), settings).select(
         "record_id",
@@ -55,7 +54,7 @@ def write_in_partition_order(records: DataFrame, settings: Enrichment, path: str
         "sink_offset",
         "message",
         _folder_name(),
-        running.block_of(offset).alias("segment"),
+        F.col(running.BLOCK).alias("segment"),
     )
     layout = ("source_topic", "partition_no", "segment")
     return store(rows.sortWithinPartitions(*layout, "sink_offset"), path, *layout)

@@ -20,6 +20,7 @@ from waybill.operators.enrich import (
     with_metadata,
 )
 from waybill.operators.parse import is_object, parse
+from waybill.plans.fence import computed_once
 from waybill.plans.lookup import Lookup
 
 FAULTS = ("lost", "extra", "changed_fields", "null_metadata", "wrong_tags", "bad_sizes")
@@ -31,7 +32,8 @@ class AuditFailed(Exception):
 
 def traced(records: DataFrame, key: str = "trace_id") -> DataFrame:
     """The parsed records whose top-level ``key`` is a string, with that as ``trace_id``."""
-    return parse(records).where(outline.has_string(key)).withColumn("trace_id", outline.string(key))
+    keyed = parse(records).where(outline.has_string(key))
+    return computed_once(keyed.withColumn("trace_id", outline.string(key)), "trace_id")
 
 
 def first_sent(sent: DataFrame) -> DataFrame:
@@ -52,9 +54,10 @@ def summary(sent: DataFrame, delivered: DataFrame, settings: Enrichment) -> Data
         "wrong_tags": ~_has_tags(settings),
         "bad_sizes": ~_has_plausible_sizes(),
     }
-    paired = originals.attach(delivered).withColumn("_unmatched", _unmatched_lines())
     per_trace = (
-        paired.select("trace_id", "sends", *(check.alias(name) for name, check in checks.items()))
+        originals.attach(delivered.select("trace_id", OUTLINE))
+        .withColumn("_unmatched", _unmatched_lines())
+        .select("trace_id", "sends", *(check.alias(name) for name, check in checks.items()))
         .groupBy("trace_id", "sends")
         .agg(F.count("*").alias("delivered"), *(F.count_if(name).alias(name) for name in checks))
         .withColumn("matched", F.least("delivered", F.zeroifnull("sends")))
@@ -77,7 +80,8 @@ def verify(sent: DataFrame, delivered: DataFrame, settings: Enrichment) -> None:
 
 def changed_fields(sent: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row per delivered record and sent field that it lost or holds with another value."""
-    paired = Lookup(first_sent(sent), "trace_id").attach(delivered, "inner")
+    originals = Lookup(first_sent(sent), "trace_id")
+    paired = originals.attach(delivered.select("sink_id", "trace_id", OUTLINE), "inner")
     key = outline.line_key("_line")
     suspects = paired.withColumn("_line", F.explode(_unmatched_lines())).select(
         "sink_id",
@@ -94,15 +98,13 @@ def wrong_sizes(sent: DataFrame, delivered: DataFrame) -> DataFrame:
     stamps = delivered.select(
         "sink_id",
         "trace_id",
-        outline.string("processed_at").alias("stamp"),
+        clock.from_iso_text(outline.string("processed_at")).alias("stamp"),
         outline.integer("original_message_size").alias("recorded_original"),
         outline.integer("enriched_message_size").alias("recorded_enriched"),
     )
-    paired = Lookup(first_sent(sent), "trace_id").attach(stamps, "inner")
-    timed = paired.withColumns(
-        {OUTLINE: F.col("sent_outline"), "stamp": clock.from_iso_text(F.col("stamp"))}
-    ).dropna(subset="stamp")
-    sizes = with_metadata(timed, Enrichment(clock=F.col("stamp"))).select(
+    originals = Lookup(first_sent(sent).withColumnRenamed("sent_outline", OUTLINE), "trace_id")
+    paired = originals.attach(computed_once(stamps, "stamp").dropna(subset="stamp"), "inner")
+    sizes = with_metadata(paired, Enrichment(clock=F.col("stamp"))).select(
         "sink_id",
         "send_id",
         F.col("original_message_size").alias("expected_original"),
@@ -110,7 +112,7 @@ def wrong_sizes(sent: DataFrame, delivered: DataFrame) -> DataFrame:
         F.col("enriched_message_size").alias("expected_enriched"),
         "recorded_enriched",
     )
-    return sizes.where(
+    return computed_once(sizes, "expected_enriched").where(
         ~F.equal_null("expected_original", "recorded_original")
         | ~F.equal_null("expected_enriched", "recorded_enriched")
     )

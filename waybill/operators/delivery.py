@@ -25,11 +25,12 @@ def latency_percentiles(
         .groupBy("trace_id")
         .agg(F.min("sent_at").alias("sent_at"), F.min("processed_ms").alias("processed_ms"))
     )
-    latencies = traces.select(
-        clock.utc_date("sent_at").alias("sent_date"),
-        F.try_subtract("processed_ms", F.unix_millis("sent_at")).alias("latency"),
+    # A stamp so absurd that the difference overflows stands for itself.
+    elapsed = F.coalesce(F.try_subtract("processed_ms", F.unix_millis("sent_at")), "processed_ms")
+    latencies = traces.dropna().select(
+        clock.utc_date("sent_at").alias("sent_date"), elapsed.alias("latency")
     )
-    histogram = stage(latencies.dropna().groupBy("sent_date", "latency").count(), "latencies")
+    histogram = stage(latencies.groupBy("sent_date", "latency").count(), "latencies")
 
     latency, count = F.col("latency"), F.col("count")
     ranked = running.with_preceding(histogram, ["sent_date"], latency, faster=running.total(count))
@@ -60,10 +61,12 @@ def overtaking(sent: DataFrame, delivered: DataFrame) -> DataFrame:
         .dropna()
         .select("sent.*", "written")
     )
+    # Should offsets tie, the earlier write goes first, so that neither overtakes the other.
     compared = running.with_preceding(
         stage(pairs, "pairs"),
         ["partition_no"],
         F.col("offset_no"),
+        "written",
         slowest_before=running.greatest(F.col("written")),
     )
     lead = F.greatest(F.col("slowest_before") - F.col("written"), F.lit(0))

@@ -21,12 +21,15 @@ class Lookup:
     The rows are computed once and measured as they are written. If they fit in
     ``BROADCAST_BYTES`` they are broadcast, and the large side isn't shuffled at all.
     Otherwise the join is a shuffle in which the hot keys are salted.
+
+    Further aggregates of the rows can be taken on the way, and are kept in ``measured``.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str):
+    def __init__(self, rows: DataFrame, *keys: str, **measures: Column):
         self.keys = list(keys)
-        self.rows, measured = stage_measured(rows, "lookup", size=F.sum(_row_bytes(rows)))
-        self.size = measured["size"] or 0
+        size = F.sum(_row_bytes(rows))
+        self.rows, self.measured = stage_measured(rows, "lookup", size=size, **measures)
+        self.size = self.measured["size"] or 0
 
     @property
     def fits_broadcast(self) -> bool:
@@ -65,8 +68,8 @@ def salted_join(facts: DataFrame, rows: DataFrame, keys: Sequence[str], how: str
         return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # The salt is a function of the row, so a task that is run again sends it to the same place.
-    dealt = salted(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    # Salting by input partition parts even identical rows, and is the same if a task reruns.
+    dealt = salted(facts, F.spark_partition_id() % salts)
     copied = salted(rows, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -6,7 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 18
+BLOCK = "_block"
+
+# A block spans between 2 ** MIN_BLOCK_BITS and 2 ** MAX_BLOCK_BITS neighbouring positions.
+MIN_BLOCK_BITS = 12
+MAX_BLOCK_BITS = 20
+_BLOCKS_PER_CORE = 16
 
 
 class Running(NamedTuple):
@@ -32,31 +37,26 @@ def least(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def block_of(position: Column) -> Column:
-    """The number of the block of ``2 ** BLOCK_BITS`` neighbouring positions."""
-    return F.shiftright(position, BLOCK_BITS)
-
-
 def with_preceding(
-    rows: DataFrame, group: Sequence[str], position: Column, **columns: Running
+    rows: DataFrame, group: Sequence[str], position: Column, *then_by: str, **columns: Running
 ) -> DataFrame:
-    """Add aggregates over the rows of the same group that have a lower integer ``position``.
+    """Add aggregates over the earlier rows of the same group, in order of an integer position.
 
     Each also comes as ``<name>_overall``, taken over the whole group.
 
     A window over the group would put a hot group into one task. Instead the positions are cut
-    into blocks: a window over one summary row per block finds what each block inherits, and
-    the rows themselves are only ever sorted within their block.
+    into blocks, numbered in ``BLOCK``: a window over one summary row per block finds what each
+    block inherits, and the rows themselves are only ever sorted within their block.
 
-    Group and position must not be null, and rows that tie in position are taken in any order.
-    ``rows`` is read twice, so it should be a scan or a staged table.
+    Group and position must not be null, and few rows may tie in position; ``then_by`` orders
+    those. ``rows`` is read more than once, so it should be a scan or a staged table.
     """
-    blocked = rows.withColumn("_block", block_of(position))
-    block = [*group, "_block"]
+    blocked = rows.withColumn(BLOCK, F.shiftright(position, _block_bits(rows)))
+    block = [*group, BLOCK]
     earlier = (Window.unboundedPreceding, -1)
     all_blocks = Window.partitionBy(*group)
-    earlier_blocks = all_blocks.orderBy("_block").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*block).orderBy(position).rowsBetween(*earlier)
+    earlier_blocks = all_blocks.orderBy(BLOCK).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*block).orderBy(position, *then_by).rowsBetween(*earlier)
 
     partials, inherited, results = [], [], {}
     for name, (value, aggregate, combine) in columns.items():
@@ -67,3 +67,9 @@ def with_preceding(
     summaries = blocked.groupBy(*block).agg(*partials).select(*block, *inherited)
     # The join and the window over the rows share one shuffle.
     return blocked.join(summaries.hint("shuffle_hash"), block).withColumns(results)
+
+
+def _block_bits(rows: DataFrame) -> int:
+    """Blocks as large as they can be while every core still gets many of them."""
+    blocks = rows.sparkSession.sparkContext.defaultParallelism * _BLOCKS_PER_CORE
+    return min(max((rows.count() // blocks).bit_length(), MIN_BLOCK_BITS), MAX_BLOCK_BITS)

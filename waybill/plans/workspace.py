@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -35,7 +37,16 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 
 def stage_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like ``stage``, also taking aggregates on the way. They are None where there is no value."""
+    """Like ``stage``, also taking aggregates of the rows as they are written."""
     observation = Observation()
     aggregates = (measure.alias(name) for name, measure in measures.items())
     return stage(rows.observe(observation, *aggregates), label), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for a few passes. Their lineage stays, so lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

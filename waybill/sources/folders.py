@@ -16,8 +16,8 @@ BATCH_BYTES = 256 * 2**30
 # Spark's default bounds on the size of a file split.
 _MIN_SPLIT_BYTES = 4 * 2**20
 _MAX_SPLIT_BYTES = 128 * 2**20
-# Less compressed input than this isn't worth a task of its own.
-_MIN_TASK_BYTES = 512 * 2**10
+# With less input than this, a shuffle costs more than it saves.
+_MIN_SPREAD_BYTES = 2**20
 
 
 def spread(records: DataFrame, path: str, parallelism: int = 1) -> DataFrame:
@@ -29,13 +29,12 @@ def spread(records: DataFrame, path: str, parallelism: int = 1) -> DataFrame:
     spark = records.sparkSession
     size, files = filesystem.usage(spark, path)
     cores = spark.sparkContext.defaultParallelism
-    if size < cores * _MIN_SPLIT_BYTES:
-        tasks = max(parallelism, min(cores, size // _MIN_TASK_BYTES))
-        return records.repartition(tasks) if tasks > 1 else records
-    splits = max(cores, math.ceil(min(size, BATCH_BYTES) / _MAX_SPLIT_BYTES))
-    if parallelism <= min(files, splits):
-        return records
-    return records.repartition(max(parallelism, splits))
+    enough = max(cores, math.ceil(min(size, BATCH_BYTES) / _MAX_SPLIT_BYTES))
+    sure_splits = max(1, min(files, size // _MIN_SPLIT_BYTES, enough))
+    leaves_cores_idle = _MIN_SPREAD_BYTES <= size < cores * _MIN_SPLIT_BYTES
+    if leaves_cores_idle or parallelism > sure_splits:
+        return records.repartition(max(parallelism, enough))
+    return records
 
 
 @dataclass(frozen=True)

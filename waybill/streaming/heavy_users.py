@@ -1,6 +1,6 @@
 """Find the users who flood the topics, with state that doesn't grow with the number of users."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -38,28 +38,21 @@ class HeavyUsers:
 
     def read(self, share: float = 0.01) -> DataFrame:
         """Every user with at least ``share`` of all messages, and maybe some just below."""
-        error = 1 / (self._counters + 1)
-        if share <= error:
+        least_share = share - 1 / (self._counters + 1)
+        if least_share <= 0:
             raise ValueError(f"{self._counters} counters can't find a share as low as {share}")
-        # The summary is bounded, and no count in it exceeds N.
-        total = F.max("messages").over(Window.partitionBy()).alias("total_messages")
+        summary = self._table.read()
+        total = summary.where(F.col("user_id").isNull()).select("messages").scalar()
         estimate = F.col("messages").alias("estimated_messages")
-        summary = self._table.read().select("user_id", estimate, total).dropna(subset="user_id")
-        return summary.where(F.col("estimated_messages") >= F.col("total_messages") * (share - error))
+        heavy = summary.dropna(subset="user_id").where(F.col("messages") >= total * least_share)
+        return heavy.select("user_id", estimate, total.alias("total_messages"))
 
     def _fold_in(self, summary: DataFrame, counts: DataFrame) -> DataFrame:
         messages, is_total = F.col("messages"), F.col("user_id").isNull()
-        total = summary.where(is_total).union(counts).agg(F.sum(messages).alias("messages"))
-        leaders = (
-            summary.where(~is_total)
-            .union(counts)
-            .groupBy("user_id")
-            .agg(F.sum(messages).alias("messages"))
-            .orderBy(messages.desc())
-            .limit(self._counters + 1)
-        )
-        all_leaders = Window.partitionBy()
-        overflows = F.count("*").over(all_leaders) > self._counters
-        cut = F.when(overflows, F.min(messages).over(all_leaders)).otherwise(0)
-        kept = leaders.withColumn("messages", messages - cut).where(messages > 0)
+        summed = F.sum(messages).alias("messages")
+        total = summary.where(is_total).union(counts).agg(summed)
+        users = summary.where(~is_total).union(counts).groupBy("user_id").agg(summed)
+        first_left_out = users.orderBy(messages.desc()).offset(self._counters).limit(1)
+        cut = F.coalesce(first_left_out.select(messages).scalar(), F.lit(0))
+        kept = users.withColumn("messages", messages - cut).where(messages > 0)
         return kept.unionByName(total, allowMissingColumns=True)

@@ -5,7 +5,7 @@ The table is read once, when the job starts. The join is made per micro-batch, w
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from waybill.operators.parse import parse
 from waybill.operators.partitions import PARTITION, latest_commits
 from waybill.operators.profiles import attributes, newest
 from waybill.plans.lookup import Lookup
+from waybill.plans.workspace import cached
 from waybill.sources.batch_tables import AppendTable
 from waybill.streaming.job import Job
 
@@ -62,9 +63,5 @@ def takeover_writer(
 @contextmanager
 def _joined(batch: DataFrame, lookup: Lookup) -> Iterator[DataFrame]:
     """The batch with its lookup rows. It is cached while a salted join needs it twice."""
-    if not lookup.fits_broadcast:
-        batch.persist()
-    try:
+    with nullcontext() if lookup.fits_broadcast else cached(batch):
         yield lookup.attach(batch, rereadable=True)
-    finally:
-        batch.unpersist()

@@ -1,5 +1,7 @@
 """Drop producer retries from a stream."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,16 +11,18 @@ from waybill.functions import outline
 from waybill.operators.parse import may_mention, parse
 
 
-def drop_retries(records: DataFrame) -> DataFrame:
+def drop_retries(records: DataFrame, unique_by: Sequence[str] = ("record_id",)) -> DataFrame:
     """Parse records, and pass only one of those with the same topic, payload and own string id.
 
     Retries may arrive any time later, so nothing is ever forgotten: the state is one SHA-256
     digest per message, and belongs in ``run.state_on_disk``. Records that can't have an id go
-    round both the shuffle and the state. Adds ``own_message_id``.
+    past both the shuffle and the state. Adds ``own_message_id``.
+
+    The columns ``unique_by`` tell a topic's records apart; for Kafka, partition and offset do.
     """
     may_have_id = may_mention("message_id").eqNullSafe(True)
     # A record that turns out to have no id is made unlike all others by its position.
-    position = F.concat_ws("/", "partition_no", "offset_no")
+    position = F.concat_ws("/", *unique_by)
     identity = F.concat_ws(
         ":",
         F.when(outline.has_string("message_id"), "").otherwise(position),

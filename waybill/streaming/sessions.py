@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.functions import outline
 from waybill.operators.parse import parse
+from waybill.plans.workspace import cached
 from waybill.sources.batch_tables import MergeTable
 
 _SCHEMA = (
@@ -42,13 +43,10 @@ class SessionTable:
 
     def apply(self, batch_id: int, records: DataFrame) -> None:
         """Add one batch."""
-        pieces = self._pieces(records).persist()
-        try:
+        with cached(self._pieces(records)) as pieces:
             stored = self._within_reach(pieces).withColumn("is_new", F.lit(False))
             changes = self._stitch(stored.unionByName(pieces.withColumn("is_new", F.lit(True))))
             self._table.upsert(batch_id, changes, ["user_id", "session_start"])
-        finally:
-            pieces.unpersist()
 
     def read(self) -> DataFrame:
         """All sessions so far. ``reported_duration`` is the longest that a logout claimed."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.functions import clock, outline
 from waybill.operators.parse import is_object, parse
+from waybill.plans.fence import computed_once
 from waybill.sources.batch_tables import MergeTable
 
 
@@ -20,7 +21,8 @@ def action_totals(records: DataFrame, length: str = "1 hour") -> DataFrame:
             F.timestamp_seconds(outline.event_seconds()).alias("event_time"),
         )
     )
-    totals = actions.groupBy(F.window("event_time", length), "action").agg(
+    dated = computed_once(actions, "event_time")
+    totals = dated.groupBy(F.window("event_time", length), "action").agg(
         F.count("*").alias("messages"),
         F.count("amount").alias("with_amount"),
         F.sum("amount").alias("total_amount"),
