@@ -1,6 +1,7 @@
 """Settings and steps that the ready-made jobs share."""
 
 from datetime import date
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,3 +60,8 @@ def deliver(messages: DataFrame, label: str, schema: str, split_by: str | None =
 def outcomes(written: DataFrame, *columns: str) -> DataFrame:
     """``columns``, then each enriched message or else the payload that was rejected."""
     return with_outcome(written).select(*columns, "enriched_text", "rejected_text")
+
+
+def sql_statement(job: str) -> str:
+    """A job's result stated in DuckDB's SQL, for the jobs that need no strict JSON reading."""
+    return files(__package__).joinpath(f"{job}.sql").read_text()
