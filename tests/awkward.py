@@ -46,7 +46,7 @@ OBJECTS = [
     '{"":0,"a/b~":{"*":1,"":[[],[1.5,{}]]},"*":[true],"\u00f6":{"\u00f6/":null}}',
     '{"user_id":7,"action":null,"timestamp":"1741000000","amount":"1","session_duration":1.0}',
     '{"user_id":"","action":"","timestamp":-0.0,"amount":NaN}',
-    '{"user_id":"hot","action":"logout","timestamp":4102444800,"session_duration":9223372036854775808}',
+    '{"user_id":"hot","action":"logout","timestamp":4102444800,"session_duration":' + f"{2**63}}}",
     '{"user_id":"hot","action":"purchase","timestamp":4102444799.9,"amount":' + "9" * 400 + "}",
     '{"user_id":"hot","action":"purchase ","timestamp":1e-9,"amount":true}',
 ]
@@ -105,11 +105,13 @@ def all_rows(seed=1):
     sent, sink = _audit_rows(draw)
     bad_bytes = [b"\xff\xfe{\x00", b'{"a":"\xe9"}', b'{"a":"\xf0\x9f\x98"}', b"\xed\xa0\x80"]
     values = [p and p.encode() for p in PAYLOADS] + bad_bytes + ["\ufffd".encode()]
+    wire = [(i, "topic-a", 0, i, _time(draw), None, value) for i, value in enumerate(values)]
+    wall_times = [None, datetime(2025, 3, 9, 2, 30), datetime(1969, 1, 1, 0, 0, 0, 1)]
     return {
         "source_messages": source,
         "sent_messages": sent,
         "sink_messages": sink,
-        "wire_records": 2 * [(i, "topic-a", 0, i, _time(draw), None, v) for i, v in enumerate(values)],
+        "wire_records": 2 * wire,
         "user_actions": 2 * [_action(draw, i) for i in range(40)] + [(40, _START)],
         "user_profiles": 2 * [_profile(draw, i) for i in range(150)],
         "offset_commits": 2 * [_commit(draw, i, source) for i in range(40)],
@@ -121,8 +123,7 @@ def all_rows(seed=1):
             (5, "topic-a", None, None, 0),
         ],
         "events": [
-            (i // 2, draw.choice([None, datetime(2025, 3, 9, 2, 30), datetime(1969, 1, 1, 0, 0, 0, 1)]))
-            + (None, "view", draw.choice(_DOUBLES), payload)
+            (i // 2, draw.choice(wall_times), None, "view", draw.choice(_DOUBLES), payload)
             for i, payload in enumerate(PAYLOADS)
         ],
         "documents": [(i, text and text * 500, text) for i, text in enumerate(_TEXTS)],
@@ -140,7 +141,8 @@ def _time(draw):
 
 def _message(draw):
     action = draw.choice(["login", "logout", "purchase", "view", "error"])
-    message = {"user_id": draw.choice(_USERS), "action": action, "timestamp": _time(draw).timestamp()}
+    user, time = draw.choice(_USERS), _time(draw)
+    message = {"user_id": user, "action": action, "timestamp": time.timestamp()}
     message |= {
         "logout": {"session_duration": draw.randrange(-5, 500)},
         "purchase": {"amount": draw.randrange(-8, 800) / 4},
@@ -158,9 +160,10 @@ def _source_rows(draw):
     topics = [draw.choice(_TOPICS) for _ in payloads] + len(PAYLOADS) * ["topic-a"] + 3 * ["clean"]
     payloads += PAYLOADS + ['{"a":1}', "{}", None]
     offsets = [far + near for far in (-300, 2**18 - 300, 2**33) for near in range(600)]
+    offsets = draw.sample(offsets, len(offsets))
     return [
         (i, topic, draw.randrange(2), offset, _time(draw), draw.choice([None, *_USERS]), payload)
-        for i, (topic, payload, offset) in enumerate(zip(topics, payloads, draw.sample(offsets, 1800)))
+        for i, (topic, payload, offset) in enumerate(zip(topics, payloads, offsets))
     ]
 
 
@@ -172,7 +175,8 @@ def _audit_rows(draw):
         message, time = message | {"trace_id": draw.choice(traces)}, _time(draw)
         sent.append((draw.choice(_TOPICS[:7]), time, json.dumps(message, separators=(",", ":"))))
         for _ in range(draw.choice([0, 1, 1, 1, 2])):
-            written = time + timedelta(seconds=draw.choice([-15.000001, -15, 0, 2, 15, 15.000001, 4000]))
+            delay = draw.choice([-15.000001, -15, 0, 2, 15, 15.000001, 4000])
+            written = time + timedelta(seconds=delay)
             sink.append(("topic-b", written, _damaged(draw, enriched(message, written))))
     for payload in OTHER_PAYLOADS:
         envelope = {
@@ -180,7 +184,7 @@ def _audit_rows(draw):
             "error_details": draw.choice([None, "line 1 column 23", "line 22 column 4", "\u0663"]),
             "enrichment_type": "error_handling",
         }
-        text = json.dumps(envelope).replace("_handling", draw.choice(["_handling", "\\u005fhandling"]))
+        text = json.dumps(envelope).replace("_hand", draw.choice(["_hand", "\\u005fhand"]))
         sent += draw.randrange(3) * [("topic-a", _time(draw), payload)]
         sink += draw.choice([1, 1, 2]) * [("topic-b", _time(draw), text)]
     sink += [("topic-b", _time(draw), payload) for payload in PAYLOADS]
@@ -221,7 +225,8 @@ def _action(draw, number):
     device = draw.choice([None, {"os": text(), "build": text()}])
     tags = draw.choice([None, [], [text(), text()]])
     duration = draw.choice([None, 0, -(2**63)])
-    return number, _time(draw), text(), text(), double(), double(), duration, text(), device, tags, text()
+    core = number, _time(draw), text(), text(), double(), double(), duration
+    return *core, text(), device, tags, text()
 
 
 def _profile(draw, number):

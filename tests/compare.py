@@ -15,7 +15,8 @@ def _comparable(row):
 
 def assert_same_rows(actual, expected):
     actual, expected = Counter(map(_comparable, actual)), Counter(map(_comparable, expected))
-    surplus, missing = (sorted(map(repr, bag.elements())) for bag in (actual - expected, expected - actual))
+    surplus = sorted(map(repr, (actual - expected).elements()))
+    missing = sorted(map(repr, (expected - actual).elements()))
     if surplus or missing:
         raise AssertionError(
             f"{len(surplus)} surplus and {len(missing)} missing of {expected.total()} rows\n"

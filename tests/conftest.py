@@ -40,7 +40,8 @@ def empty_tables(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables():
     """The sample tables at the scale that TEST_SCALE names, by default the smallest."""
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.001")))
+    scale = os.environ.get("TEST_SCALE", "sf0.001")
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], scale))
 
 
 @pytest.fixture(params=["awkward", "sample", "empty"])

@@ -86,7 +86,8 @@ def audit_envelopes(tables):
     wrapped = Counter(field(r.payload, "original_message") for r in outputs)
     for text in sent | wrapped:
         surplus = sent[text] - wrapped[text]
-        yield text, sent[text], wrapped[text], "lost" if surplus > 0 else "extra" if surplus else "ok"
+        verdict = "lost" if surplus > 0 else "extra" if surplus < 0 else "ok"
+        yield text, sent[text], wrapped[text], verdict
 
 
 def audit_partition_order(tables):
@@ -119,7 +120,8 @@ def message_id_collisions(tables):
         (r.topic, field(r.payload, "message_id"), field(r.payload, "trace_id"))
         for r in tables.sink_messages
     ]
-    for key, group in grouped((row for row in rows if None not in row), lambda row: row[:2]).items():
+    complete = [row for row in rows if None not in row]
+    for key, group in grouped(complete, lambda row: row[:2]).items():
         if len(set(group)) > 1:
             yield *key, len(group), len(set(group)), bool(re.fullmatch("msg_[0-9]+", key[1]))
 
@@ -131,7 +133,8 @@ def envelope_reason_report(tables):
     for key, records in grouped(envelopes(tables.sink_messages), reason).items():
         texts = {field(r.payload, "original_message") for r in records} - {None}
         times = [r.written_at for r in records]
-        yield *key, len(records), len(texts), min(times), max(times), min(r.sink_id for r in records)
+        example = min(r.sink_id for r in records)
+        yield *key, len(records), len(texts), min(times), max(times), example
 
 
 def topic_lineage_closure(tables):

@@ -100,7 +100,8 @@ def filter_false_drops(tables):
 def validate_action_messages(tables):
     for r in tables.source_messages:
         user, action = field(r.payload, "user_id"), field(r.payload, "action")
-        amount, seconds = field(r.payload, "amount", float), field(r.payload, "session_duration", int)
+        amount = field(r.payload, "amount", float)
+        seconds = field(r.payload, "session_duration", int)
         broken = {
             "user_id": not user,
             "action": not action,
@@ -108,7 +109,8 @@ def validate_action_messages(tables):
             "amount": action == "purchase" and amount is None,
             "session_duration": action == "logout" and seconds is None,
         }
-        names = ",".join(filter(broken.get, broken)) if kind(r.payload) == "object" else "not_object"
+        is_object = kind(r.payload) == "object"
+        names = ",".join(filter(broken.get, broken)) if is_object else "not_object"
         yield r.record_id, user, action, event_time(r.payload), amount, seconds, not names, names
 
 
@@ -138,7 +140,8 @@ def backfill_enriched_table(tables):
 
 
 def enrich_in_partition_order(tables):
-    for key, records in grouped(tables.source_messages, lambda r: (r.topic, r.partition_no)).items():
+    partitions = grouped(tables.source_messages, lambda r: (r.topic, r.partition_no))
+    for key, records in partitions.items():
         for position, r in enumerate(sorted(records, key=lambda r: r.offset_no)):
             yield r.record_id, *key, position, *outcome(r.payload, r.received_at, r.topic)
 

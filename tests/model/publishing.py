@@ -27,7 +27,8 @@ def _core(a):
 
 
 def _whole(a):
-    return _core(a) | _present(message_id=a.message_id, device=a.device, tags=a.tag_list, note=a.note)
+    rest = _present(message_id=a.message_id, device=a.device, tags=a.tag_list, note=a.note)
+    return _core(a) | rest
 
 
 def publish_actions(tables):

@@ -22,14 +22,16 @@ def dedup_sink_messages(tables):
             yield first.sink_id, topic, trace, first.payload, len(copies)
 
 
+def items_of(text):
+    text = text.removeprefix("\ufeff")
+    if kind(text) == "array":
+        return map(json.dumps, json.loads(text))
+    return text.split("\n") if kind(text) == "malformed" else [text]
+
+
 def replay_error_envelopes(tables):
     for r in envelopes(tables.sink_messages):
-        text = (field(r.payload, "original_message") or "").removeprefix("\ufeff")
-        if kind(text) == "array":
-            items = map(json.dumps, json.loads(text))
-        else:
-            items = text.split("\n") if kind(text) == "malformed" else [text]
-        for number, item in enumerate(items, 1):
+        for number, item in enumerate(items_of(field(r.payload, "original_message") or ""), 1):
             if message := enriched_text(item, r.written_at, r.topic, "recovered"):
                 yield r.sink_id, number, message
 

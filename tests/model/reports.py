@@ -54,7 +54,8 @@ def size_overhead_report(tables):
         results = [enriched(message, r.received_at, r.topic) for r, message in pairs]
         came = sum(len(r.payload.encode()) for r, _ in pairs)
         left = [len(json.dumps(result)) for result in results]
-        sizes = (sum(m[f"{stage}_message_size"] for m in results) for stage in ("original", "enriched"))
+        keys = "original_message_size", "enriched_message_size"
+        sizes = (sum(result[key] for result in results) for key in keys)
         yield *day, len(pairs), came, *sizes, sum(left), max(left), sum(left) / came
 
 

@@ -33,7 +33,8 @@ def stream_action_windows(tables):
 def stream_error_rate(tables):
     memberships = []
     for r in tables.source_messages:
-        quarter = r.received_at.replace(minute=r.received_at.minute // 15 * 15, second=0, microsecond=0)
+        minute = r.received_at.minute // 15 * 15
+        quarter = r.received_at.replace(minute=minute, second=0, microsecond=0)
         for back in range(4):
             start = quarter - timedelta(minutes=15 * back)
             memberships.append((r.topic, start, kind(r.payload) != "object"))
@@ -43,11 +44,12 @@ def stream_error_rate(tables):
 
 
 def stream_user_sessions(tables):
+    gap = timedelta(minutes=30)
     dated = [r.payload for r in tables.source_messages if event_time(r.payload)]
     for user, payloads in grouped(dated, lambda payload: field(payload, "user_id")).items():
         visits = []
         for payload in sorted(payloads, key=event_time):
-            if not visits or event_time(payload) - event_time(visits[-1][-1]) > timedelta(minutes=30):
+            if not visits or event_time(payload) - event_time(visits[-1][-1]) > gap:
                 visits.append([])
             visits[-1].append(payload)
         for visit in visits if user is not None else []:

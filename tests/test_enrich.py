@@ -37,7 +37,8 @@ SIZES = {
 
 @pytest.fixture
 def records(spark):
-    return lambda *payloads: spark.createDataFrame(list(enumerate(payloads)), "id long, payload string")
+    schema = "id long, payload string"
+    return lambda *payloads: spark.createDataFrame(list(enumerate(payloads)), schema)
 
 
 def _messages(frame):
@@ -56,9 +57,8 @@ def test_only_the_message_is_added_to_a_table(records):
 
 
 def test_options_reach_the_message(records):
-    settings = Enrichment(
-        clock=F.lit(NOW), time_zone="Asia/Kolkata", node="n\u00e9", version="2.10", id_suffix=F.col("id")
-    )
+    options = {"time_zone": "Asia/Kolkata", "node": "n\u00e9", "version": "2.10"}
+    settings = Enrichment(clock=F.lit(NOW), id_suffix=F.col("id"), **options)
     [message] = map(json.loads, _messages(enrich(records("{}"), settings)))
     assert message["processed_at"] == "2024-01-01T05:30:07.179575"
     assert message["message_id"] == "msg_1704067207179_0"
@@ -74,8 +74,10 @@ def test_enricher_sets_keys_of_any_type_in_place_or_last(records):
         "count": F.lit(None).cast("int"),
         "processing_node": F.lit("$1"),
     }
-    *good, envelope = _messages(enrich(records(*payloads), Enrichment(clock=F.lit(NOW), enricher=enricher)))
-    constant = {"flags": {"ok": True, "\u00e9": [float("nan")]}, "count": None, "processing_node": "$1"}
+    settings = Enrichment(clock=F.lit(NOW), enricher=enricher)
+    *good, envelope = _messages(enrich(records(*payloads), settings))
+    flags = {"ok": True, "\u00e9": [float("nan")]}
+    constant = {"flags": flags, "count": None, "processing_node": "$1"}
     assert good == [
         wire_format.enriched_text(payload, NOW, net=net, **constant)
         for payload, net in zip(payloads, (1e7, 0.5))

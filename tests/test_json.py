@@ -17,8 +17,10 @@ from waybill.functions import codec, json_text, outline, plain_objects
 from waybill.operators.parse import KIND, REASON, canonical_text, may_mention, parse
 from waybill.sources import wire
 
-_STRINGS = st.text(alphabet='ab :,"\\{}[]/\n\x7f\u00e9\U0001f600', max_size=3) | st.text("ab:", max_size=3)
-_DECIMALS = st.builds(lambda n, places: n / 10**places, st.integers(-(10**16), 10**16), st.integers(0, 7))
+_STRINGS = st.text('ab :,"\\{}[]/\n\x7f\u00e9\U0001f600', max_size=3) | st.text("ab:", max_size=3)
+_DECIMALS = st.builds(
+    lambda digits, places: digits / 10**places, st.integers(-(10**16), 10**16), st.integers(0, 7)
+)
 _VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | _DECIMALS | _STRINGS,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_STRINGS, inner, max_size=3),
@@ -114,7 +116,8 @@ def test_strings_are_quoted_canonically_and_come_back(spark):
 def test_members_are_found_by_exact_top_level_key(spark, key):
     messages = [json.loads(payload) for payload in awkward.OBJECTS]
     by_row = outline.member_named(F.lit(json.dumps(key)))
-    found = _evaluate(spark, awkward.OBJECTS, outline.member(key), by_row, outline.has_any([key, "?"]))
+    present = outline.has_any([key, "?"])
+    found = _evaluate(spark, awkward.OBJECTS, outline.member(key), by_row, present)
     values = [json.dumps(message[key]) if key in message else None for message in messages]
     assert found == [(value, value, value is not None) for value in values]
 

@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceReader,
     DataSourceStreamReader,
     DataSourceStreamWriter,
+    DataSourceWriter,
     InputPartition,
     WriterCommitMessage,
 )
@@ -37,6 +39,10 @@ def connector(spark):
         def read(self, partition):
             yield b"key", self.values[partition.value], "in", 0, partition.value, datetime.now(), 0
 
+    class TableReader(DataSourceReader):
+        def read(self, partition):
+            yield None, b'{"n":1}', "in", 3, 2**40, datetime.now(), 0
+
     class Writer(DataSourceStreamWriter):
         def __init__(self, options):
             self.folder = Path(options["folder"])
@@ -47,6 +53,9 @@ def connector(spark):
                 (self.folder / f"{uuid.uuid4()}.sent").write_text(json.dumps(sent))
             return WriterCommitMessage()
 
+    class TableWriter(DataSourceWriter):
+        __init__, write = Writer.__init__, Writer.write
+
     class KafkaDouble(DataSource):
         def schema(self):
             return (
@@ -54,6 +63,12 @@ def connector(spark):
                 "timestamp timestamp, timestampType int"
             )
 
+        def reader(self, schema):
+            return TableReader()
+
+        def writer(self, schema, overwrite):
+            return TableWriter(self.options)
+
         def streamReader(self, schema):
             return Reader(dict(self.options))
 
@@ -77,7 +92,7 @@ def test_endless_job_between_topics(spark, connector, tmp_path, drop, envelopes)
 
     sent = [json.loads(file.read_text()) for file in tmp_path.glob("*.sent")]
     assert all(record.keys() == {"topic", "value"} and record["topic"] == "out" for record in sent)
-    enriched, *rest = sorted((json.loads(record["value"]) for record in sent), key=len, reverse=True)
+    *rest, enriched = sorted((json.loads(record["value"]) for record in sent), key=len)
     assert [message["original_message"] for message in rest] == envelopes
     assert enriched.items() >= {
         ("kafka.bootstrap.servers", "a:1,b:2"),
@@ -87,3 +102,13 @@ def test_endless_job_between_topics(spark, connector, tmp_path, drop, envelopes)
         ("minpartitions", "3"),
         ("destination_topic", "out"),
     }
+
+
+def test_bounded_read_and_write(spark, connector, tmp_path):
+    broker = Kafka(options={"folder": str(tmp_path)}, connector=connector)
+    records = broker.read(spark, "in")
+    assert records.drop("received_at").collect() == [("in", 3, 2**40, None, '{"n":1}')]
+
+    broker.write(Job(enrich=False).transform(records))
+    [sent] = tmp_path.glob("*.sent")
+    assert json.loads(sent.read_text()) == {"topic": "topic-b", "value": '{"n":1}'}

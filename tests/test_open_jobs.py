@@ -7,6 +7,8 @@ from datetime import UTC, datetime, timedelta
 
 from tests.compare import assert_same_rows, rows_of
 from tests.model.messages import objects
+from tests.model.recovery import items_of
+from tests.model.recovery import unwrap_encoded_payloads as unwrapped
 from tests.model.tables import grouped, of_topic
 from tests.model.wire_format import as_object, enriched, field, iso, kind, millis, outcome
 from waybill.jobs import learning, messages, recovery, reports, stateful, streams
@@ -49,7 +51,8 @@ def test_wall_clock_stamps_follow_from_one_instant_of_the_run(spark, tables):
 
 def _envelope(r, reason, sink):
     stamps = iso(r.received_at), millis(r.received_at)
-    return "Failed to parse message", r.payload, reason, *stamps, r.topic, sink, "1.0", "error_handling"
+    report = "Failed to parse message", r.payload, reason
+    return *report, *stamps, r.topic, sink, "1.0", "error_handling"
 
 
 def test_every_unreadable_record_gets_an_envelope(spark, tables):
@@ -72,7 +75,8 @@ def test_every_unreadable_record_gets_an_envelope(spark, tables):
 
 
 def test_repair_reports_on_every_malformed_record(spark, tables):
-    rows, records = rows_of(recovery.repair_malformed_messages(spark, tables.folder)), _by_id(tables)
+    rows = rows_of(recovery.repair_malformed_messages(spark, tables.folder))
+    records = _by_id(tables)
     malformed = [number for number, r in records.items() if kind(r.payload) == "malformed"]
     assert sorted(row.record_id for row in rows) == sorted(malformed)
     for row in rows:
@@ -83,10 +87,23 @@ def test_repair_reports_on_every_malformed_record(spark, tables):
     assert sum(row.repaired for row in rows) >= len(rows) / 3
 
 
+def test_rescue_takes_each_record_by_one_method(spark, tables):
+    repaired = rows_of(recovery.repair_malformed_messages(spark, tables.folder))
+    mended = {row.record_id: row.enriched_text for row in repaired if row.repaired}
+    expected = [(number, 1, "repaired", text) for number, text in mended.items()]
+    expected += [(n, 1, "unwrapped", text) for n, _, _, text in unwrapped(tables) if text]
+    for r in tables.source_messages:
+        if kind(r.payload) in ("array", "malformed") and r.record_id not in mended:
+            texts = (outcome(item, r.received_at, r.topic)[0] for item in items_of(r.payload))
+            expected += [(r.record_id, n, "split", text) for n, text in enumerate(texts, 1) if text]
+    assert_same_rows(rows_of(recovery.rescue_unreadable_records(spark, tables.folder)), expected)
+
+
 def passing_records(records):
     """Topic, own id and payload of what is left once retries are dropped."""
     rows = [(r.topic, field(r.payload, "message_id"), r.payload) for r in records]
-    return [row for row in rows if row[1] is None] + [row for row in set(rows) if row[1] is not None]
+    with_id = {row for row in rows if row[1] is not None}
+    return [*with_id, *(row for row in rows if row[1] is None)]
 
 
 def test_one_copy_of_each_retried_message_passes(spark, tables):
@@ -110,7 +127,8 @@ def test_heavy_users_are_within_their_bounds(spark, tables):
 
 
 def test_distinct_user_estimates_are_close(spark, tables):
-    visits = [(r.topic, r.received_at.date(), field(r.payload, "user_id")) for r in tables.source_messages]
+    records = tables.source_messages
+    visits = [(r.topic, r.received_at.date(), field(r.payload, "user_id")) for r in records]
     days = grouped((visit for visit in visits if visit[2] is not None), lambda visit: visit[:2])
     rows = rows_of(reports.approx_distinct_users(spark, tables.folder))
     assert_same_rows([row[:3] for row in rows], [(*day, len(days[day])) for day in days])
@@ -136,7 +154,7 @@ def test_sample_is_complete_and_fair(spark, tables):
     rows, records = rows_of(reports.sample_messages(spark, tables.folder)), _by_id(tables)
     assert_same_rows(
         [row[:4] for row in rows],
-        [(*key, n + 1, len(group)) for key, group in groups.items() for n in range(len(group[:20]))],
+        [(*key, n + 1, len(groups[key])) for key in groups for n in range(len(groups[key][:20]))],
     )
     in_lower_half = []
     for row in rows:
@@ -170,6 +188,20 @@ def test_action_model_is_as_accurate_as_guessing_by_key_set(spark, tables):
     assert predicted >= guessed - 0.01 * len(rows)
 
 
+def test_messages_without_an_action_get_a_known_one(spark, tables):
+    rows = rows_of(learning.enrich_missing_actions(spark, tables.folder))
+    predicted = {row.record_id: row.predicted_action for row in rows}
+    by_action = grouped((r for r, _ in objects(tables)), lambda r: field(r.payload, "action"))
+
+    def expected(r):
+        action = predicted[r.record_id]
+        text, _ = outcome(r.payload, r.received_at, r.topic, predicted_action=action)
+        return r.record_id, action, text
+
+    assert_same_rows(rows, map(expected, by_action.pop(None, [])))
+    assert set(predicted.values()) <= by_action.keys()
+
+
 def test_forecast_is_no_worse_than_the_hourly_mean(spark, tables):
     start = datetime(2025, 3, 10, tzinfo=UTC)
     counts = Counter(

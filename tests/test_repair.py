@@ -13,9 +13,15 @@ MENDABLE = {
     '{"a": /* one */ "http://x"} // sent': ("comments", {"a": "http://x"}),
     '{a: 1, "b": ",c:", d_2 : 3}': ("bare_keys", {"a": 1, "b": ",c:", "d_2": 3}),
     '{"None": None, "b": [True, False]}': ("python_literals", {"None": None, "b": [True, False]}),
-    '{"a": [007, -01.05, +1, .5, 100, " 01"]}': ("number_spelling", {"a": [7, -1.05, 1, 0.5, 100, " 01"]}),
+    '{"a": [007, -01.05, +1, .5, 100, " 01"]}': (
+        "number_spelling",
+        {"a": [7, -1.05, 1, 0.5, 100, " 01"]},
+    ),
     '{"a": [1, ], "b": ",}",},': ("trailing_commas", {"a": [1], "b": ",}"}),
-    '{"a": "}", "b": [{"c": 1}, {"d": 2, "e": 3': ("cut_off", {"a": "}", "b": [{"c": 1}, {"d": 2}]}),
+    '{"a": "}", "b": [{"c": 1}, {"d": 2, "e": 3': (
+        "cut_off",
+        {"a": "}", "b": [{"c": 1}, {"d": 2}]},
+    ),
     '{"a": "whole"': ("cut_off", {"a": "whole"}),
     '{"a": 1, "b": "half\\u00': ("cut_off", {"a": 1}),
     '{"a": "c:\\qux\\\\y\\n"}': ("stray_backslashes", {"a": "c:\\qux\\y\n"}),

@@ -37,17 +37,18 @@ def test_segments_read_in_order_give_each_partition_in_order(spark, awkward_tabl
     records, path = source_log(awkward_tables.folder).scan(spark), tmp_path / "log"
     archive.write_in_partition_order(records, every_topic(), str(path))
     partitions = list(path.glob("source_topic=*/partition_no=*"))
-    assert len(partitions) == len({(r.topic, r.partition_no) for r in awkward_tables.source_messages})
+    assert len(partitions) == records.select("topic", "partition_no").distinct().count()
     for partition in partitions:
         offsets = []
-        for segment in sorted(partition.iterdir(), key=lambda folder: int(folder.name.split("=")[1])):
+        for segment in sorted(partition.iterdir(), key=lambda f: int(f.name.split("=")[1])):
             [file] = segment.glob("*.parquet")
             offsets += pq.ParquetFile(file).read()["sink_offset"].to_pylist()
         assert offsets == list(range(len(offsets)))
 
 
 def test_a_failed_topic_leaves_no_folder(spark, tmp_path):
-    rows = [(1, "good", "{}"), (2, "good", "[]"), (3, "bad", "{}"), (4, "bad", " 7"), (5, "bad", "null")]
+    rows = [(1, "good", "{}"), (2, "good", "[]")]
+    rows += [(3, "bad", "{}"), (4, "bad", " 7"), (5, "bad", "null")]
     records = spark.createDataFrame(rows, "record_id long, topic string, payload string")
 
     def write(on_scalar):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions import clock, outline
-from waybill.jobs.common import source_log
+from waybill.jobs.common import every_topic, source_log
 from waybill.learning import actions
 from waybill.learning.forecast import forecast_week
 from waybill.learning.shapes import cluster_shapes
@@ -39,7 +39,22 @@ def learn_missing_action(
     predictions = model.predict(messages.where(~F.col("trains")))
     score = store(actions.accuracy(predictions), f"{folder}/accuracy").first()
     log.info("Model %s: accuracy %s on %d records", folder, score.accuracy, score.labelled)
-    return predictions.select("record_id", F.col("action").alias("actual_action"), "predicted_action")
+    actual = F.col("action").alias("actual_action")
+    return predictions.select("record_id", actual, "predicted_action")
+
+
+def enrich_missing_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrich the messages that have no action, adding the one that all the others suggest."""
+    path = new_folder(spark, "action-model")
+    messages, labelled = objects(source_log(tables_dir).read(spark)), outline.has_string("action")
+    examples = messages.where(labelled).select(
+        outline.string("action").alias("action"), actions.shape().alias("shape")
+    )
+    actions.ActionModel.fit(examples).save(path)
+
+    model = actions.ActionModel.load(spark, path)
+    enriched = model.enrich(messages.where(~labelled).drop("payload"), every_topic())
+    return enriched.select("record_id", "predicted_action", F.col("message").alias("enriched_text"))
 
 
 def learn_traffic_forecast(

@@ -80,7 +80,8 @@ def publish_enrich_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     # Rows with the same action_id are copies, so any of them will do as the first.
     traces = {"trace_id": outline.member("action_id"), "send_id": F.lit(0)}
-    audit.verify(parse(source.read(spark)).withColumns(traces), delivered.withColumns(traces), settings)
+    sent = parse(source.read(spark)).withColumns(traces)
+    audit.verify(sent, delivered.withColumns(traces), settings)
 
     stamps = f"message_id string, processing_timestamp long, {_SIZE_FIELDS}"
     typed = delivered.select(consume.typed_fields(f"action_id long, {_ACTION_FIELDS}, {stamps}"))
@@ -114,4 +115,4 @@ def read_sink_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = parse(sink_log(tables_dir).read(spark)).select(
         "sink_id", "topic", consume.form().alias("form"), *consume.typed_fields(SINK_FIELDS)
     )
-    return store(typed.withColumnRenamed("timestamp", "event_epoch"), new_folder(spark, "typed-sink"))
+    return store(typed.withColumnRenamed("timestamp", "event_epoch"), new_folder(spark, "typed"))

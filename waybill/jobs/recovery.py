@@ -19,13 +19,14 @@ def redeliver_lost_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     copy = Table(new_folder(spark, "redelivery"), f"{sink_log(tables_dir).schema}, send_id long")
     delivered.write.parquet(copy.path)
     recovery.redeliver(sent, copy, at_replay())
-    added = copy.scan(spark).where(F.col("send_id").isNotNull())
-    return audit.traced(added).select("trace_id", "send_id", F.col("payload").alias("enriched_text"))
+    added = audit.traced(copy.scan(spark).where(F.col("send_id").isNotNull()))
+    return added.select("trace_id", "send_id", F.col("payload").alias("enriched_text"))
 
 
 def dedup_sink_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the sink topics to a clean table, without the repeats of retries and restarts."""
-    return store(first_deliveries(sink_log(tables_dir).read(spark)), new_folder(spark, "clean-sink"))
+    kept = first_deliveries(sink_log(tables_dir).read(spark))
+    return store(kept, new_folder(spark, "clean-sink"))
 
 
 def replay_error_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +54,11 @@ def repair_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     """Mend and enrich almost-JSON payloads. One row per malformed record, mended or not."""
     messages = with_message(repair(source_log(tables_dir).read(spark)), every_topic())
     return outcomes(messages, "record_id", "repaired", "repairs")
+
+
+def rescue_unreadable_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrich every message that can be unwrapped, mended or split out of an unreadable record."""
+    rescued = recovery.rescue(source_log(tables_dir).read(spark))
+    return with_enriched_message(rescued, every_topic()).select(
+        "record_id", "item_no", "method", F.col("message").alias("enriched_text")
+    )

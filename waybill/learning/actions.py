@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions import outline
 from waybill.operators.enrich import Enrichment, with_enriched_message
 from waybill.plans.lookup import Lookup
+from waybill.plans.workspace import stage
 
 _RULES_SCHEMA = "level int, feature string, action string, confidence double, support long"
 
@@ -67,16 +68,16 @@ class ActionModel:
     def enrich(self, objects: DataFrame, settings: Enrichment) -> DataFrame:
         """Enrich parsed objects, adding the key ``predicted_action`` to each message."""
         enricher = {**settings.enricher, "predicted_action": F.col("predicted_action")}
-        predicted = self.predict(objects.withColumn("shape", shape())).drop("shape")
+        shaped = stage(objects.withColumn("shape", shape()), "action-features")
+        predicted = self.predict(shaped).drop("shape")
         return with_enriched_message(predicted, replace(settings, enricher=enricher))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row: how many predictions have an ``action`` to compare with, and the share right."""
     right = F.count_if(F.col("action") == F.col("predicted_action"))
-    return predictions.agg(
-        F.count("action").alias("labelled"), F.try_divide(right, F.count("action")).alias("accuracy")
-    )
+    known = F.count("action")
+    return predictions.agg(known.alias("labelled"), F.try_divide(right, known).alias("accuracy"))
 
 
 def _with_features(shapes: DataFrame) -> DataFrame:

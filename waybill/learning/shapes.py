@@ -7,7 +7,7 @@ of shapes nor the number of keys is limited.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import json_text, outline
@@ -98,14 +98,13 @@ def _centres(assigned: DataFrame, clusters: int) -> _Centres:
 
 def _nearest(cells: DataFrame, centres: _Centres) -> DataFrame:
     """Each shape with its nearest centre. Its own length is the same for all, and left out."""
+
+    def distance(number: int, size: int) -> Column:
+        squared = centres.squares[number] / size**2 - 2 * F.sum(F.col("counts")[number]) / size
+        return F.struct(squared.alias("squared"), F.lit(number).alias("cluster_no"))
+
+    distances = [distance(number, size) for number, size in centres.sizes.items()]
     overlaps = centres.counts.attach(cells, "inner", rereadable=True)
-    distances = [
-        F.struct(
-            (centres.squares[number] / size**2 - 2 * F.sum(F.col("counts")[number]) / size).alias("d"),
-            F.lit(number).alias("cluster_no"),
-        )
-        for number, size in sorted(centres.sizes.items())
-    ]
     return overlaps.groupBy("shape_id", "records").agg(
         F.collect_list("key").alias("keys"),
         F.array_min(F.array(*distances))["cluster_no"].alias("cluster_no"),
@@ -115,7 +114,8 @@ def _nearest(cells: DataFrame, centres: _Centres) -> DataFrame:
 def _profiles(centres: _Centres, clusters: int) -> DataFrame:
     """Per cluster and key, the share of records with that key; the null key stands for all."""
     size = F.lit([centres.sizes.get(number, 0) for number in range(clusters)])[F.col("cluster_no")]
-    counts = centres.counts.rows.select("key", F.posexplode("counts").alias("cluster_no", "records"))
+    per_cluster = F.posexplode("counts").alias("cluster_no", "records")
+    counts = centres.counts.rows.select("key", per_cluster)
     return counts.where(F.col("records") > 0).select(
         "cluster_no",
         size.cast("long").alias("cluster_records"),

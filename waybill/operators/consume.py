@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waybill.functions import json_text, outline
+from waybill.functions.reuse import reused
 from waybill.operators.enrich import ENRICHED, ENVELOPE
 from waybill.operators.parse import is_object, may_mention, parse
 
@@ -51,21 +52,24 @@ def with_outcome(messages: DataFrame) -> DataFrame:
     Adds ``enrichment_type``, ``processed_at``, ``enriched_text`` (the message, unless it is an
     envelope) and ``rejected_text`` (the payload inside an envelope).
     """
+    return messages.withColumns(_outcome_columns())
+
+
+@reused
+def _outcome_columns() -> dict[str, Column]:
     message = F.col("message")
     # In canonical text only a top-level member can stand directly before the last brace.
     is_envelope = message.endswith(f', "enrichment_type": {json.dumps(ENVELOPE)}}}')
     original = json_text.decode(message, "original_message string")["original_message"]
 
     opening = '"processed_at": "'
-    occurs_once = F.substring_index(message, opening, 2) == message
+    occurs_once = F.regexp_count(message, F.lit(opening)) == 1
     processed_at = F.when(occurs_once, F.regexp_extract(message, f'{opening}([^"]*)', 1)).otherwise(
         json_text.decode(message, "processed_at string")["processed_at"]
     )
-    return messages.withColumns(
-        {
-            "enrichment_type": F.when(is_envelope, ENVELOPE).otherwise(ENRICHED),
-            "processed_at": processed_at,
-            "enriched_text": F.when(~is_envelope, message),
-            "rejected_text": F.when(is_envelope, original),
-        }
-    )
+    return {
+        "enrichment_type": F.when(is_envelope, ENVELOPE).otherwise(ENRICHED),
+        "processed_at": processed_at,
+        "enriched_text": F.when(~is_envelope, message),
+        "rejected_text": F.when(is_envelope, original),
+    }

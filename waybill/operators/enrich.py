@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from waybill.functions import clock, codec, json_text, outline
 from waybill.functions.outline import OUTLINE
+from waybill.functions.reuse import reused
 from waybill.operators.parse import KIND, ORIGINAL, PARSED_COLUMNS, REASON, is_object, parse
 
 # The keys that enrichment sets, in the order in which they are written.
@@ -35,7 +36,10 @@ ENVELOPE_ERROR = "Failed to parse message"
 DEFAULT_SOURCE = "topic-a"
 DEFAULT_SINK = "topic-b"
 
-_WORKING_COLUMNS = ("_collides", "_times", "_default_id", "_lineage", "_stamp", "_members")
+_WORKING_COLUMNS = (
+    *("_now", "_source", "_sink", "_id_suffix", "_collides", "_gap"),
+    *("_times", "_default_id", "_lineage", "_stamp", "_members"),
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,13 +86,13 @@ def enrich(records: DataFrame, settings: Enrichment, payload: str = "payload") -
 
 def with_message(parsed: DataFrame, settings: Enrichment) -> DataFrame:
     """Like ``enrich``, for records that are already parsed."""
-    stamped = _with_stamp(check_scalars(parsed, settings), settings)
-    return _with_text(stamped, F.when(is_object(), _enriched(settings)).otherwise(_envelope()))
+    members = F.when(is_object(), _enriched(*settings.enricher)).otherwise(_envelope())
+    return _with_text(_with_stamp(check_scalars(parsed, settings), settings), members)
 
 
 def with_enriched_message(objects: DataFrame, settings: Enrichment) -> DataFrame:
     """Like ``with_message``, for records known to be objects; it needs only their outline."""
-    return _with_text(_with_stamp(objects, settings), _enriched(settings))
+    return _with_text(_with_stamp(objects, settings), _enriched(*settings.enricher))
 
 
 def check_scalars(parsed: DataFrame, settings: Enrichment) -> DataFrame:
@@ -112,10 +116,11 @@ def with_metadata(objects: DataFrame, settings: Enrichment) -> DataFrame:
         "message_id": outline.string("message_id", with_id),
         "message_id_json": outline.member("message_id", with_id),
         "original_message_size": outline.size(),
-        "enriched_message_size": _enriched_size(settings),
+        "enriched_message_size": _enriched_size(settings.version),
         "processing_node": F.lit(settings.node),
     }
-    return _with_pieces(objects, settings, "\n").withColumns(columns).drop(*_WORKING_COLUMNS)
+    pieces = _with_pieces(objects, settings, gap=F.lit("\n"))
+    return pieces.withColumns(columns).drop(*_WORKING_COLUMNS)
 
 
 def with_envelope_fields(
@@ -147,39 +152,27 @@ def overwrites(objects: DataFrame, settings: Enrichment) -> DataFrame:
     return lines.withColumns(values).withColumn("changed", changed).drop("_line", *_WORKING_COLUMNS)
 
 
-def _quoted(text: str | Column) -> str | Column:
-    return json.dumps(text) if isinstance(text, str) else json_text.quote(text)
-
-
-def _with_pieces(parsed: DataFrame, settings: Enrichment, gap: str | Column) -> DataFrame:
+def _with_pieces(parsed: DataFrame, settings: Enrichment, gap: Column) -> DataFrame:
     """Add the runs of members that are used more than once, so that each is made once."""
-    now = settings.now()
-    millis = F.unix_millis(now).cast("string")
-    times = {
-        "processed_at": json_text.concat('"', clock.iso_text(now, settings.time_zone), '"'),
-        "processing_timestamp": millis,
-    }
-    if settings.id_suffix is None:
-        default_id = json_text.concat('"msg_', millis, '"')
-    else:
-        default_id = json_text.quote(F.concat_ws("_", F.lit("msg"), millis, settings.id_suffix))
-    id_member = outline.of({"message_id": default_id}, gap)
-    lineage = {
-        "source_topic": _quoted(settings.source_topic),
-        "destination_topic": _quoted(settings.sink_topic),
-        "enrichment_version": json.dumps(settings.version),
-    }
     if set(settings.enricher).isdisjoint(METADATA_KEYS):
         collides = outline.has_any([*OVERWRITTEN_KEYS, *settings.enricher])
     else:
         collides = is_object() if KIND in parsed.columns else F.lit(True)
-    return parsed.withColumn("_collides", collides).withColumns(
-        {
-            "_times": outline.of(times, gap),
-            "_default_id": F.when(outline.has("message_id"), "").otherwise(id_member),
-            "_lineage": outline.of(lineage, gap),
-        }
-    )
+    given = {
+        "_now": settings.now(),
+        "_source": settings.source_topic,
+        "_sink": settings.sink_topic,
+        "_id_suffix": settings.id_suffix,
+        "_collides": collides,
+    }
+    per_record = {name: value for name, value in given.items() if isinstance(value, Column)}
+    fixed_topics = (None if name in per_record else given[name] for name in ("_source", "_sink"))
+    pieces = {
+        "_times": _times(settings.time_zone),
+        "_default_id": _default_id("_id_suffix" in per_record),
+        "_lineage": _lineage(*fixed_topics, settings.version),
+    }
+    return parsed.withColumns(per_record).withColumn("_gap", gap).withColumns(pieces)
 
 
 def _with_stamp(parsed: DataFrame, settings: Enrichment) -> DataFrame:
@@ -188,21 +181,59 @@ def _with_stamp(parsed: DataFrame, settings: Enrichment) -> DataFrame:
     It is an outline only where the object has some of the same keys. Everywhere else it will
     just be appended, so it is written flat from the start.
     """
-    gap = F.when(F.col("_collides"), "\n").otherwise(" ")
-    last = {
-        "enrichment_type": json.dumps(ENRICHED),
-        "original_message_size": outline.size().cast("string"),
-        "enriched_message_size": _enriched_size(settings).cast("string"),
-        "processing_node": json.dumps(settings.node),
-    }
-    parts = ["_times", "_default_id", "_lineage", outline.of(last, gap)]
+    stamp = _standard_stamp(settings.version, settings.node)
     for key, value in settings.enricher.items():
         text = _canonical(value, parsed.select(value).schema[0].dataType)
-        parts.append(outline.of({key: text}, gap))
-    return _with_pieces(parsed, settings, gap).withColumn("_stamp", F.concat(*parts))
+        stamp = F.concat(stamp, _members({key: text}))
+    gap = F.when(F.col("_collides"), "\n").otherwise(" ")
+    return _with_pieces(parsed, settings, gap).withColumn("_stamp", stamp)
+
+
+def _with_text(stamped: DataFrame, members: Column) -> DataFrame:
+    joined = stamped.withColumn("_members", members)
+    return joined.withColumn("message", outline.enclose(F.col("_members"))).drop(*_WORKING_COLUMNS)
 
 
-def _enriched_size(settings: Enrichment) -> Column:
+def _members(values: Mapping[str, str | Column]) -> Column:
+    return outline.of(values, F.col("_gap"))
+
+
+@reused
+def _times(time_zone: str) -> Column:
+    return _members(
+        {
+            "processed_at": json_text.concat('"', clock.iso_text("_now", time_zone), '"'),
+            "processing_timestamp": F.unix_millis("_now").cast("string"),
+        }
+    )
+
+
+@reused
+def _default_id(suffixed: bool) -> Column:
+    millis = F.unix_millis("_now").cast("string")
+    if suffixed:
+        text = json_text.quote(F.concat_ws("_", F.lit("msg"), millis, "_id_suffix"))
+    else:
+        text = json_text.concat('"msg_', millis, '"')
+    return F.when(outline.has("message_id"), "").otherwise(_members({"message_id": text}))
+
+
+@reused
+def _lineage(source: str | None, sink: str | None, version: str) -> Column:
+    def topic(fixed: str | None, column: str) -> str | Column:
+        return json_text.quote(F.col(column)) if fixed is None else json.dumps(fixed)
+
+    return _members(
+        {
+            "source_topic": topic(source, "_source"),
+            "destination_topic": topic(sink, "_sink"),
+            "enrichment_version": json.dumps(version),
+        }
+    )
+
+
+@reused
+def _enriched_size(version: str) -> Column:
     """The message's size just before ``enriched_message_size`` and the node are set.
 
     The wire format measures it with the default topic names, whatever the real ones are.
@@ -210,7 +241,7 @@ def _enriched_size(settings: Enrichment) -> Column:
     measured = {
         "source_topic": json.dumps(DEFAULT_SOURCE),
         "destination_topic": json.dumps(DEFAULT_SINK),
-        "enrichment_version": json.dumps(settings.version),
+        "enrichment_version": json.dumps(version),
         "enrichment_type": json.dumps(ENRICHED),
         "original_message_size": outline.size().cast("string"),
     }
@@ -220,12 +251,25 @@ def _enriched_size(settings: Enrichment) -> Column:
     return F.octet_length(partly_enriched).cast("long")
 
 
-def _enriched(settings: Enrichment) -> Column:
-    settled = outline.settle([*METADATA_KEYS, *settings.enricher], F.concat(OUTLINE, "_stamp"))
+@reused
+def _standard_stamp(version: str, node: str) -> Column:
+    last = {
+        "enrichment_type": json.dumps(ENRICHED),
+        "original_message_size": outline.size().cast("string"),
+        "enriched_message_size": _enriched_size(version).cast("string"),
+        "processing_node": json.dumps(node),
+    }
+    return F.concat("_times", "_default_id", "_lineage", _members(last))
+
+
+@reused
+def _enriched(*custom_keys: str) -> Column:
+    settled = outline.settle([*METADATA_KEYS, *custom_keys], F.concat(OUTLINE, "_stamp"))
     appended = F.concat(outline.flat(), "_stamp")
     return F.when(F.col("_collides"), outline.flat(settled)).otherwise(appended)
 
 
+@reused
 def _envelope() -> Column:
     report = {
         "error": json.dumps(ENVELOPE_ERROR),
@@ -236,11 +280,6 @@ def _envelope() -> Column:
     return F.concat(outline.of(report, " "), "_times", "_lineage", outline.of(tag, " "))
 
 
-def _with_text(stamped: DataFrame, members: Column) -> DataFrame:
-    joined = stamped.withColumn("_members", members)
-    return joined.withColumn("message", outline.enclose(F.col("_members"))).drop(*_WORKING_COLUMNS)
-
-
 def _typed_columns(settings: Enrichment, enrichment_type: str) -> dict[str, Column]:
     return {
         "processed_at": clock.iso_text(settings.now(), settings.time_zone),

@@ -14,7 +14,8 @@ def links(parsed: DataFrame) -> DataFrame:
     """
     return (
         parsed.where(outline.has_string("source_topic"))
-        .groupBy(outline.string("source_topic").alias("from_topic"), F.col("topic").alias("to_topic"))
+        .withColumns({"from_topic": outline.string("source_topic"), "to_topic": F.col("topic")})
+        .groupBy("from_topic", "to_topic")
         .agg(F.count("*").alias("direct_records"))
     )
 

@@ -46,9 +46,10 @@ def backlog(records: DataFrame, commits: DataFrame) -> DataFrame:
         F.sum("records").alias("records"), F.min("oldest").alias("oldest")
     )
     subscriptions = positions.select("group_name", "topic").distinct()
+    committed = positions.join(waiting, [*PARTITION, "next_offset"])
     return (
         subscriptions.join(whole.where(F.col("records") > 0), "topic")
-        .join(positions.join(waiting, [*PARTITION, "next_offset"]), ["group_name", *PARTITION], "left")
+        .join(committed, ["group_name", *PARTITION], "left")
         .select(
             "group_name",
             *PARTITION,

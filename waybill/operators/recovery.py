@@ -1,5 +1,7 @@
 """Get back messages that were lost, batched or encoded by mistake."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from waybill.functions.outline import OUTLINE
 from waybill.operators import audit
 from waybill.operators.consume import envelopes
 from waybill.operators.enrich import Enrichment, with_enriched_message
-from waybill.operators.parse import KIND, objects, opens_with, parse, with_reading
+from waybill.operators.parse import KIND, is_object, objects, opens_with, parse, with_reading
+from waybill.operators.repair import repair
 from waybill.plans.workspace import stage, store
 from waybill.sources.folders import Table
 
@@ -76,3 +79,27 @@ def unwrap(records: DataFrame) -> DataFrame:
     """The records whose payload is a JSON string, parsed as what lies under all its ``layers``."""
     candidates = records.where(opens_with('"'))
     return with_reading(candidates, codec.peel("payload"), "layers").where(F.col("layers") > 0)
+
+
+def rescue(records: DataFrame) -> DataFrame:
+    """The objects that unreadable records yield, each with ``item_no`` and its ``method``.
+
+    A record is ``unwrapped`` if it is an encoded string, ``repaired`` if it is one damaged
+    object, and otherwise ``split`` into the elements or lines that are objects.
+    """
+    columns = records.columns
+    unreadable = stage(parse(records).where(~is_object()).select(*columns, KIND), "unreadable")
+    mended = stage(repair(unreadable).select(*columns, KIND, OUTLINE), "mended")
+    batches = unreadable.where(F.col(KIND) == "array").unionByName(
+        mended.where(~is_object()).drop(OUTLINE)
+    )
+    by_method = {
+        "unwrapped": unwrap(unreadable).withColumn("item_no", F.lit(1)),
+        "repaired": mended.withColumn("item_no", F.lit(1)),
+        "split": enclosed_objects(batches.withColumn("original_message", F.col("payload"))),
+    }
+    found = (
+        rows.where(is_object()).select(*columns, OUTLINE, "item_no", F.lit(name).alias("method"))
+        for name, rows in by_method.items()
+    )
+    return reduce(DataFrame.union, found)

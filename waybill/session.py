@@ -3,7 +3,11 @@
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    # Recording a Python call site for every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # The JVM interprets longer methods, which makes wide projections several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -14,7 +14,7 @@ class Source(Protocol):
     """An append-only log of records."""
 
     def stream(self, spark: SparkSession, topic: str | None, parallelism: int) -> DataFrame:
-        """One topic, or all for None, from the earliest record, in ``parallelism`` or more tasks."""
+        """One topic, or all for None, from its start, in ``parallelism`` or more tasks."""
 
 
 class Sink(Protocol):

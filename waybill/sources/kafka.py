@@ -28,28 +28,39 @@ class Kafka:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
-    def reader_options(self, topic: str | None, parallelism: int = 1) -> dict[str, str]:
-        """Options that read a topic, or all but the broker's own, from the earliest offset."""
+    def stream(self, spark: SparkSession, topic: str | None, parallelism: int = 1) -> DataFrame:
+        """The topic's records, with the same columns as a stored topic log."""
+        reader = spark.readStream.format(self.connector)
+        return incoming(reader.options(**self._reader_options(topic, parallelism)).load())
+
+    def read(self, spark: SparkSession, topic: str | None, parallelism: int = 1) -> DataFrame:
+        """Like ``stream``, as a table that ends at the latest offset."""
+        reader = spark.read.format(self.connector)
+        return incoming(reader.options(**self._reader_options(topic, parallelism)).load())
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """Send each ``message`` of a stream, unkeyed, to its ``sink_topic``."""
+        return wire.outgoing(messages).writeStream.format(self.connector).options(**self._common())
+
+    def write(self, messages: DataFrame) -> None:
+        """Like ``writer``, for a table."""
+        writer = wire.outgoing(messages).write.format(self.connector)
+        writer.options(**self._common()).mode("append").save()
+
+    def _common(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
+
+    def _reader_options(self, topic: str | None, parallelism: int) -> dict[str, str]:
+        # The names of the broker's own topics begin with two underscores.
         subscription = {"subscribePattern": "(?!__).*"} if topic is None else {"subscribe": topic}
         return {
-            "kafka.bootstrap.servers": self.servers,
             "groupIdPrefix": self.group,
             "startingOffsets": "earliest",
             "minPartitions": str(parallelism),
             **subscription,
-            **self.options,
+            **self._common(),
         }
 
-    def stream(self, spark: SparkSession, topic: str | None, parallelism: int = 1) -> DataFrame:
-        """The topic's records, with the same columns as a stored topic log."""
-        reader = spark.readStream.format(self.connector)
-        return incoming(reader.options(**self.reader_options(topic, parallelism)).load())
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """Send each message, unkeyed, to its ``sink_topic``."""
-        options = {"kafka.bootstrap.servers": self.servers, **self.options}
-        return wire.outgoing(messages).writeStream.format(self.connector).options(**options)
-
 
 def incoming(connector_rows: DataFrame) -> DataFrame:
     """Rows in the Kafka connector's schema as records."""
