@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,6 +20,24 @@ def _modelled_jobs():
                 yield pytest.param(job, getattr(model, name), id=name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, run a few at a time, since a small job leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        started = {}
+        for item in request.session.items:
+            if item.module is request.module:
+                job, kind = item.callspec.params["job"], item.callspec.params["tables"]
+                folder = request.getfixturevalue(f"{kind}_tables").folder
+                started[job, folder] = pool.submit(_run, job, spark, folder)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+def _run(job, spark, folder):
+    return rows_of(job(spark, folder))
+
+
 @pytest.mark.parametrize(("job", "expected"), list(_modelled_jobs()))
-def test_job_matches_brute_force(spark, tables, job, expected):
-    assert_same_rows(rows_of(job(spark, tables.folder)), expected(tables))
+def test_job_matches_brute_force(results, tables, job, expected):
+    assert_same_rows(results[job, tables.folder].result(), expected(tables))

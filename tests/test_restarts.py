@@ -1,6 +1,7 @@
 """Streaming jobs give the same result over many batches, restarts and repeated batches."""
 
 import json
+import os
 import random
 
 import pytest
@@ -18,7 +19,7 @@ from waybill.jobs.common import at_arrival, every_topic, outcomes
 from waybill.operators.routing import split_dead_letters
 from waybill.sources.batch_tables import AppendTable, MergeTable
 from waybill.sources.tables import table
-from waybill.streaming import metrics, windows
+from waybill.streaming import configured, metrics, windows
 from waybill.streaming.deadlines import DeadlineTable
 from waybill.streaming.heavy_users import HeavyUsers
 from waybill.streaming.latest import LatestMessages
@@ -175,3 +176,35 @@ def test_merging_rewrites_only_the_parts_it_touches(spark, tmp_path):
     stored.upsert(1, changes((0, "repeated batch", False)), ["key"])
     assert_same_rows(rows_of(stored.read()), [(0, "a"), (1, "B"), (5, "e")])
     assert len(before & set(stored.read().inputFiles())) == 1
+
+
+def test_a_backlog_is_taken_in_bounded_batches_and_old_files_still_count(spark, tmp_path):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    for name in "abc":
+        (inbox / name).write_text("{}\n")
+    source, sink = LineFolder(str(inbox), batch_bytes=1), LineFolder(str(tmp_path / "out"))
+    progress = tmp_path / "progress"
+    Job().run(spark, source, sink, str(progress))
+    assert len(list((progress / "commits").glob("[0-9]"))) == 3
+
+    (inbox / "restored").write_text("{}\n")
+    os.utime(inbox / "restored", (1_000, 1_000))
+    Job().run(spark, source, sink, str(progress))
+    assert sink.read(spark).count() == 4
+
+
+def test_state_goes_to_disk_only_inside_the_block(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    with state_on_disk(spark):
+        assert "RocksDB" in spark.conf.get(key)
+    assert "RocksDB" not in spark.conf.get(key)
+
+
+def test_configured_jobs_resume_from_their_own_progress(spark, awkward_tables, tmp_path):
+    configs = table(awkward_tables.folder, "job_configs").scan(spark)
+    source = table(awkward_tables.folder, "source_messages")
+    for _ in range(2):
+        report = configured.run_all(configs, source, at_arrival(), str(tmp_path))
+    assert_same_rows(rows_of(report), expected_streams.run_configured_jobs(awkward_tables))
+    assert {path.name for path in tmp_path.iterdir()} == {"sinks", "progress"}

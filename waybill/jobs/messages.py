@@ -134,9 +134,12 @@ def filter_false_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_action_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load valid user actions into a typed table, and quarantine the rest with their payloads."""
     valid = F.col("valid")
+    fields = ("user_id", "action", "event_time", "amount", "session_duration")
     checked = validate_actions(source_log(tables_dir).read(spark)).select(
-        *("record_id", "user_id", "action", "event_time", "amount", "session_duration"),
-        *("valid", "violations"),
+        "record_id",
+        *fields,
+        "valid",
+        "violations",
         F.when(~valid, F.col("payload")).alias("payload"),
         F.when(valid, "actions").otherwise("quarantine").alias("store"),
     )

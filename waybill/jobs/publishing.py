@@ -76,7 +76,7 @@ def publish_enrich_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(DEFAULT_SOURCE).alias("topic"), F.col("created_at").alias("received_at"), "payload"
     ).write.parquet(source.path)
     Job(settings).run(spark, source, sink, f"{folder}/progress")
-    delivered = parse(sink.read(spark), "message").select(OUTLINE)
+    delivered = stage(parse(sink.read(spark), "message").select(OUTLINE), "delivered")
 
     # Rows with the same action_id are copies, so any of them will do as the first.
     traces = {"trace_id": outline.member("action_id"), "send_id": F.lit(0)}

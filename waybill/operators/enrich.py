@@ -37,8 +37,20 @@ DEFAULT_SOURCE = "topic-a"
 DEFAULT_SINK = "topic-b"
 
 _WORKING_COLUMNS = (
-    *("_now", "_source", "_sink", "_id_suffix", "_collides", "_gap"),
-    *("_times", "_default_id", "_lineage", "_stamp", "_members"),
+    # Settings that differ by record.
+    "_now",
+    "_source",
+    "_sink",
+    "_id_suffix",
+    # Whether the object has keys that will be overwritten, and what starts each new member.
+    "_collides",
+    "_gap",
+    # Runs of members, from the smallest up to the whole message.
+    "_times",
+    "_default_id",
+    "_lineage",
+    "_stamp",
+    "_members",
 )
 
 

@@ -1,16 +1,14 @@
-"""Keep Catalyst from computing expensive columns twice."""
+"""Keep Catalyst from computing an expensive column twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Make later filters, also those that Catalyst infers, test the finished ``columns``.
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """Make later filters, also those that Catalyst infers, test the finished ``column``.
 
     Catalyst pushes a filter below the projection that feeds it by copying a column's whole
-    expression into the filter. It doesn't push filters on the output of a generator, so each
+    expression into the filter. It doesn't push filters on the output of a generator, so the
     value is passed through one that yields exactly one row.
     """
-    for column in columns:
-        rows = rows.withColumn(column, F.explode(F.array(column)))
-    return rows
+    return rows.withColumn(column, F.explode(F.array(column)))

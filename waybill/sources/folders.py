@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from waybill.sources import filesystem, wire
@@ -17,7 +17,7 @@ BATCH_BYTES = 256 * 2**30
 _MIN_SPLIT_BYTES = 4 * 2**20
 _MAX_SPLIT_BYTES = 128 * 2**20
 # With less input than this, a shuffle costs more than it saves.
-_MIN_SPREAD_BYTES = 2**20
+_MIN_SPREAD_BYTES = 512 * 2**10
 
 
 def spread(records: DataFrame, path: str, parallelism: int = 1) -> DataFrame:
@@ -37,6 +37,11 @@ def spread(records: DataFrame, path: str, parallelism: int = 1) -> DataFrame:
     return records
 
 
+def _file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default Spark skips a file that turns up a week older than the newest one it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet file or folder with a declared schema; a topic log if it has a ``topic`` column.
@@ -66,8 +71,8 @@ class Table:
             # A file stream accepts a folder or a pattern, so the file becomes a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", self.batch_bytes)
-        return spread(self._records(reader.parquet(path), topic), self.path, parallelism)
+        rows = _file_stream(spark, self.batch_bytes).schema(self.schema).parquet(path)
+        return spread(self._records(rows, topic), self.path, parallelism)
 
     def _records(self, rows: DataFrame, topic: str | None) -> DataFrame:
         return rows if topic is None else rows.where(F.col("topic") == topic)
@@ -91,7 +96,7 @@ class LineFolder:
         self, spark: SparkSession, topic: str | None = None, parallelism: int = 1
     ) -> DataFrame:
         """Every line of the present and future files, blank ones too, as a ``payload``."""
-        lines = spark.readStream.option("maxBytesPerTrigger", self.batch_bytes).text(self.path)
+        lines = _file_stream(spark, self.batch_bytes).text(self.path)
         return spread(lines.select(wire.decode("value").alias("payload")), self.path, parallelism)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:

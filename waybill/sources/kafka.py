@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.sources import wire
 
+# The most records that one micro-batch takes from a backlog, unless the options say otherwise.
+BATCH_RECORDS = 1_000_000_000
+
 
 @dataclass(frozen=True)
 class Kafka:
@@ -30,7 +33,7 @@ class Kafka:
 
     def stream(self, spark: SparkSession, topic: str | None, parallelism: int = 1) -> DataFrame:
         """The topic's records, with the same columns as a stored topic log."""
-        reader = spark.readStream.format(self.connector)
+        reader = spark.readStream.format(self.connector).options(maxOffsetsPerTrigger=BATCH_RECORDS)
         return incoming(reader.options(**self._reader_options(topic, parallelism)).load())
 
     def read(self, spark: SparkSession, topic: str | None, parallelism: int = 1) -> DataFrame:

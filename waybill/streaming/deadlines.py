@@ -17,9 +17,9 @@ class DeadlineTable:
     """A verdict for every sent record: was its trace delivered within ``seconds`` of it?
 
     The margin applies in both directions, because clocks differ. A stream-stream outer join
-    would need watermarks, and would neither count late rows nor ever judge the last ones. So
+    would need watermarks, and would neither count late rows nor ever decide the last ones. So
     sends and deliveries are kept in a table by day, a send is overdue until a match turns up,
-    and each batch judges again just the days that it touches.
+    and each batch decides again just the days that it touches.
 
     A send is stored at the start of its margin. Slots are as long as the whole margin, and
     each delivery is also stored in the slot before its own, so all matches share a slot.
@@ -45,7 +45,7 @@ class DeadlineTable:
             allowMissingColumns=True,
         )
         return events.writeStream.foreachBatch(
-            lambda batch, batch_id: self._table.merge(batch_id, batch, self._judge)
+            lambda batch, batch_id: self._table.merge(batch_id, batch, self._decide)
         )
 
     def read(self) -> DataFrame:
@@ -54,7 +54,7 @@ class DeadlineTable:
         sends = self._table.read().where(F.col("send_id").isNotNull())
         return sends.select("send_id", "trace_id", "first_written_at", overdue)
 
-    def _judge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _decide(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         """Give each send the next delivery in its slot, by sorting instead of pairing them."""
         events = stored.drop("first_written_at").unionByName(new)
         micros, is_delivery = F.col("micros"), F.col("send_id").isNull()

@@ -15,7 +15,7 @@ from waybill.streaming import run
 
 @dataclass(frozen=True, eq=False)
 class Job:
-    """A stateless job from one source to one sink. It runs as a single stage, with no shuffle.
+    """A stateless job from one source to one sink. On large input it needs no shuffle.
 
     Attributes:
         settings: The topics, the clock and the rest of the metadata. The job reads the topic
