@@ -14,13 +14,13 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-# With escaped backslashes set aside: two short escapes whose case was swapped, and DEL.
+# With escaped backslashes set aside as tabs: two short escapes whose case was swapped, and DEL.
 _ESCAPE_FIXES = (
-    (r"\\", "\0"),
+    (r"\\", "\t"),
     (r"\B", r"\b"),
     (r"\F", r"\f"),
     ("\x7f", r"\u007f"),
-    ("\0", r"\\"),
+    ("\t", r"\\"),
 )
 
 
@@ -128,5 +128,5 @@ def _holds_floats(data_type: T.DataType) -> bool:
 def _to_json(value: Column, **options: str) -> Column:
     """``to_json`` for a value of any type: write it in a list, then cut the brackets off."""
     listed = F.to_json(F.array(value), _WRITE_OPTIONS | options)
-    # JSON text has no raw NUL, so that marks the last bracket without a second look at the text.
-    return F.substring_index(concat(F.substr(listed, F.lit(2)), "\0"), "]\0", 1)
+    # JSON text has no raw tab, so that marks the last bracket without a second look at the text.
+    return F.substring_index(concat(F.substr(listed, F.lit(2)), "\t"), "]\t", 1)

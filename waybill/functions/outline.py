@@ -107,7 +107,7 @@ def member(key: str, outline: Column | str = OUTLINE) -> Column:
 def member_named(quoted_key: Column, outline: Column | str = OUTLINE) -> Column:
     """Like ``member``, for a key that differs by row and is given as canonical text."""
     rest = F.split_part(_column(outline), json_text.concat("\n", quoted_key, ": "), F.lit(2))
-    return F.nullif(F.rtrim(F.substring_index(rest, "\n", 1), F.lit(",")), F.lit(""))
+    return F.nullif(F.btrim(F.substring_index(rest, "\n", 1), F.lit(",")), F.lit(""))
 
 
 def string(key: str, outline: Column | str = OUTLINE) -> Column:

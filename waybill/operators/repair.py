@@ -80,7 +80,7 @@ def _cut_off(text: Column) -> Column:
             bracket.isin("{", "["), F.concat(F.translate(bracket, "{[", "}]"), due)
         ).otherwise(F.substr(due, F.lit(2))),
     )
-    return F.when(closers == "", text).otherwise(F.concat(F.rtrim(kept, F.lit(",")), closers))
+    return F.when(closers == "", text).otherwise(F.concat(F.btrim(kept, F.lit(",")), closers))
 
 
 # In the order of application.
