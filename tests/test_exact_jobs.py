@@ -26,7 +26,7 @@ def results(request, spark):
     with ThreadPoolExecutor(max_workers=4) as pool:
         started = {}
         for item in request.session.items:
-            if item.module is request.module:
+            if "results" in item.fixturenames:
                 job, kind = item.callspec.params["job"], item.callspec.params["tables"]
                 folder = request.getfixturevalue(f"{kind}_tables").folder
                 started[job, folder] = pool.submit(_run, job, spark, folder)
@@ -41,3 +41,7 @@ def _run(job, spark, folder):
 @pytest.mark.parametrize(("job", "expected"), list(_modelled_jobs()))
 def test_job_matches_brute_force(results, tables, job, expected):
     assert_same_rows(results[job, tables.folder].result(), expected(tables))
+
+
+def test_the_awkward_tables_give_every_job_some_rows(awkward_tables):
+    assert [case.id for case in _modelled_jobs() if not list(case.values[1](awkward_tables))] == []

@@ -17,7 +17,9 @@ Functions take the outline as their last argument and default to the column that
 import json
 import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -81,8 +83,7 @@ def has(key: str, outline: Column | str = OUTLINE) -> Column:
 
 def has_any(keys: Iterable[str], outline: Column | str = OUTLINE) -> Column:
     """Whether the object has at least one of the top-level ``keys``."""
-    other_lines = rf"(?:(?!{_any_opening(keys)})\n[^\n]*)*+"
-    return _column(outline).rlike(rf"\A{other_lines}\n")
+    return reduce(or_, (has(key, outline) for key in keys))
 
 
 def has_string(key: str, outline: Column | str = OUTLINE) -> Column:

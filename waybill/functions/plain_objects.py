@@ -29,12 +29,16 @@ def _nested(value: str) -> str:
 
 _PLAIN = f"^{_object_of(_nested(_nested(_SCALAR)))}$"
 _RESPACING = (('": ', '":'), ('":', '": '), (", ", ","), (",", ", "))
+# Longer payloads are mostly long strings, which ``json`` copies faster than several passes can.
+_MAX_BYTES = 2048
 
 
 def outlines(payloads: pa.BinaryArray) -> pa.StringArray:
-    """The outline of each plain, non-empty object, and null for every other payload."""
+    """The outline of each short, plain, non-empty object, and null for every other payload."""
     result = pa.nulls(len(payloads), pa.string())
-    plain = pc.and_(pc.match_substring_regex(payloads, _PLAIN), pc.not_equal(payloads, b"{}"))
+    length = pc.binary_length(payloads)
+    eligible = pc.and_(pc.greater(length, len("{}")), pc.less_equal(length, _MAX_BYTES))
+    plain = pc.match_substring_regex(pc.if_else(eligible, payloads, None), _PLAIN)
     texts = payloads.filter(plain)
     if len(texts) == 0:
         return result

@@ -14,45 +14,79 @@ def _traced_route(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 
 
 def enrichment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count lost and extra records, changed fields, missing metadata, wrong tags and bad sizes."""
+    """Sum up in one row how faithfully the main route delivered.
+
+    Sent and delivered records are matched on ``trace_id``. Beside their numbers it counts six
+    kinds of fault, all of which are 0 for a healthy job.
+    """
     return audit.summary(*_traced_route(spark, tables_dir), Enrichment())
 
 
 def audit_changed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each input field that a delivered message lost or changed, whatever its schema."""
+    """List the fields that didn't arrive as they were sent, with both values.
+
+    These are the details behind ``changed_fields`` in ``enrichment_audit``. Mere differences of
+    spelling, such as 1 and 1.0, don't count.
+    """
     return audit.changed_fields(*_traced_route(spark, tables_dir))
 
 
 def audit_recorded_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The delivered messages that record other sizes than the sent payload gives."""
+    """Find delivered messages whose size fields are wrong.
+
+    Both sizes are worked out anew from the sent payload and shown next to the recorded ones.
+    """
     return audit.wrong_sizes(*_traced_route(spark, tables_dir))
 
 
 def audit_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check that every unreadable input got exactly one envelope."""
+    """Balance unreadable input against the envelopes that were written for it.
+
+    Returns each distinct text with its two counts and a verdict: ok, lost or extra.
+    """
     return audit.envelope_balance(*main_route(spark, tables_dir))
 
 
 def audit_partition_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often the messages of each source partition were delivered out of order."""
+    """Count, per source partition, the messages that overtook an earlier one.
+
+    Readers that rely on order need this to be 0. ``max_lead_micros`` is how long they would
+    have to buffer.
+    """
     return delivery.overtaking(*_traced_route(spark, tables_dir))
 
 
 def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact daily percentiles of the time from sending a message to its enrichment."""
+    """Report per day how long messages waited to be enriched.
+
+    Gives the exact median, 95th and 99th percentile and maximum in milliseconds. ``negative``
+    counts the impossible values that a slow clock causes.
+    """
     return delivery.latency_percentiles(*_traced_route(spark, tables_dir))
 
 
 def message_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ids that different messages share, and that deduplicating on the id would lose."""
+    """Find ids that stand for more than one message in a sink topic.
+
+    A reader that deduplicates on the id would drop real data there. ``default_form`` marks the
+    ids that enrichment made up.
+    """
     return sink_health.id_collisions(sink_log(tables_dir).read(spark))
 
 
 def envelope_reason_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The envelopes in the sink topics by reason, to see which producer faults matter most."""
+    """Rank the reasons for which envelopes were written, per sink topic.
+
+    Positions are masked so that like faults fall together. Each row has a time span and an
+    example record to start from.
+    """
     return sink_health.envelope_reasons(sink_log(tables_dir).scan(spark))
 
 
 def topic_lineage_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every topic downstream of another, and every feedback loop between chained jobs."""
+    """Map which topics feed which, directly or through other jobs.
+
+    ``hops`` is the shortest way. A topic that reaches itself lies on a loop, in which messages
+    circulate for ever.
+    """
     return lineage.closure(lineage.links(parse(sink_log(tables_dir).read(spark))))

@@ -20,9 +20,11 @@ log = logging.getLogger(__name__)
 def learn_missing_action(
     spark: SparkSession, tables_dir: str, train_before: date = date(2025, 3, 13)
 ) -> DataFrame:
-    """Train and save an action model, and predict for the later and the unlabelled messages.
+    """Train a model that guesses a message's action from its keys, and try it out.
 
-    The accuracy on the labelled ones among them is logged and stored beside the model.
+    It learns from the labelled messages before ``train_before`` and predicts for all others.
+    The model is saved, and its accuracy on the later labelled messages is logged and stored
+    beside it.
     """
     folder = new_folder(spark, "action-model")
     trains = outline.has_string("action") & (F.col("received_at") < clock.midnight(train_before))
@@ -44,7 +46,10 @@ def learn_missing_action(
 
 
 def enrich_missing_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich the messages that have no action, adding the one that all the others suggest."""
+    """Enrich the messages that lack an action, adding a ``predicted_action`` key.
+
+    The model is trained on all labelled messages, saved, and loaded again as an enricher.
+    """
     path = new_folder(spark, "action-model")
     messages, labelled = objects(source_log(tables_dir).read(spark)), outline.has_string("action")
     examples = messages.where(labelled).select(
@@ -60,12 +65,19 @@ def enrich_missing_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learn_traffic_forecast(
     spark: SparkSession, tables_dir: str, first_day: date = date(2025, 3, 10)
 ) -> DataFrame:
-    """Forecast a week of hourly traffic per topic, to size the job and expose outages."""
+    """Predict each topic's records per hour for the week from ``first_day``.
+
+    The forecast helps to size the cluster, and a large ``residual`` marks an outage or a flood.
+    """
     return forecast_week(source_log(tables_dir).scan(spark), first_day)
 
 
 def cluster_message_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group messages into eight families by their keys, storing each family's key profile."""
+    """Sort messages into at most eight families with similar keys.
+
+    Each family's size and key frequencies are stored, as a draft of a schema for it. Returns
+    every object's ``cluster_no``.
+    """
     clustering = cluster_shapes(objects(source_log(tables_dir).read(spark)))
     clustering.profiles.write.parquet(new_folder(spark, "shape-profiles"))
     return clustering.members

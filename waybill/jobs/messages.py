@@ -36,7 +36,11 @@ from waybill.sources.tables import table
 
 
 def decode_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The value of each raw broker record as text, flagged if its encoding is damaged."""
+    """Read the values of raw broker records as UTF-8 text.
+
+    ``valid_utf8`` is false where bytes had to be replaced, which points to a producer with
+    another encoding.
+    """
     return (
         table(tables_dir, "wire_records")
         .scan(spark)
@@ -50,7 +54,11 @@ def decode_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each record's kind by strict JSON rules and, for an object, its number of keys."""
+    """Tell objects, arrays and scalars from malformed and missing payloads.
+
+    Only objects can be enriched; for those, ``key_count`` is the number of distinct top-level
+    keys.
+    """
     key_count = F.when(is_object(), outline.key_count())
     return parse(source_log(tables_dir).read(spark)).select(
         "record_id", F.col(KIND).alias("kind"), key_count.alias("key_count")
@@ -58,21 +66,31 @@ def classify_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every readable payload in the one spelling that is used for output and sizes."""
+    """Normalise the spacing, escapes and numbers of every payload that is JSON.
+
+    This is the text that sinks get and that the recorded sizes measure.
+    """
     readable = parse(source_log(tables_dir).read(spark)).dropna(subset=outline.OUTLINE)
     texts = readable.select("record_id", canonical_text().alias("canonical_text"))
     return texts.withColumn("canonical_size", F.octet_length("canonical_text").cast("long"))
 
 
 def enrich_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten metadata values of every valid message, as typed columns."""
+    """Show the metadata that each object would get, as columns instead of JSON.
+
+    That suits analysis, which then needs no parsing. The id comes as JSON text, because a
+    producer's own id may be of any type.
+    """
     valid = objects(source_log(tables_dir).read(spark))
     columns = ("message_id_json" if key == "message_id" else key for key in METADATA_KEYS)
     return with_metadata(valid, every_topic(sink_topic="enriched")).select("record_id", *columns)
 
 
 def error_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nine fields of the error report for every unreadable record, as typed columns."""
+    """Show the envelope that each unreadable record would get, as columns.
+
+    Together with ``enrich_messages`` this covers every record once.
+    """
     records = source_log(tables_dir).read(spark)
     unreadable = parse(records).where(~is_object())
     reports = with_envelope_fields(unreadable, every_topic(sink_topic="enriched"))
@@ -80,7 +98,11 @@ def error_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exact_error_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each envelope's exact text, with the parser's wording, line, column and position."""
+    """Write out the envelopes, for consumers that match on their exact text.
+
+    ``error_details`` has the JSON parser's complaint with line, column and character, worded
+    the same under every Python version.
+    """
     unreadable = parse(source_log(tables_dir).read(spark)).where(~is_object())
     wrapped = with_envelope_fields(with_message(unreadable, every_topic()), every_topic())
     envelopes = wrapped.select(
@@ -95,7 +117,11 @@ def exact_error_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 def local_time_stamps(
     spark: SparkSession, tables_dir: str, time_zone: str = "America/New_York"
 ) -> DataFrame:
-    """The stamps of a worker in ``time_zone``: local ``processed_at`` and the true instant."""
+    """Show the two time stamps that a job set to ``time_zone`` writes.
+
+    ``processed_at`` follows the zone and its daylight saving, while ``processing_timestamp`` is
+    the same everywhere.
+    """
     return (
         source_log(tables_dir)
         .scan(spark)
@@ -108,7 +134,11 @@ def local_time_stamps(
 
 
 def unique_message_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give messages without an id one made of arrival time and position, the same on reruns."""
+    """Assign ids that are safe to deduplicate on.
+
+    A message without an id gets one from its arrival time, topic, partition and offset, so no
+    two are equal and a rerun assigns the same. Producers' own ids are kept.
+    """
     position = F.concat_ws("_", "topic", "partition_no", "offset_no")
     valid = objects(source_log(tables_dir).read(spark))
     return with_metadata(valid, every_topic(id_suffix=position)).select(
@@ -117,14 +147,21 @@ def unique_message_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metadata_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The producers' own values that are lost because their keys are named like metadata."""
+    """Find the producer data that enrichment would destroy.
+
+    Returns one row per record and key that clashes with a metadata key, with the old and the
+    new value.
+    """
     candidates = source_log(tables_dir).read(spark).where(may_mention(*OVERWRITTEN_KEYS))
     lost = overwrites(objects(candidates), every_topic())
     return lost.select("record_id", "key_name", "old_json", "new_json", "changed")
 
 
 def filter_false_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The valid messages that the literal error filter would drop, and why."""
+    """Preview which valid messages the filtered job would lose.
+
+    ``cause`` says whether ``"error"`` is a key, a value or the end of a longer string.
+    """
     might_match = may_mention("error") | F.col("topic").endswith("error")
     candidates = objects(source_log(tables_dir).read(spark).where(might_match))
     dropped = filters.false_drops(with_enriched_message(candidates, every_topic()))
@@ -132,7 +169,11 @@ def filter_false_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_action_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load valid user actions into a typed table, and quarantine the rest with their payloads."""
+    """Split records into a typed table of well-formed user actions and a quarantine.
+
+    The quarantine keeps the raw payload. Returns all records with their typed fields and the
+    ``violations`` found.
+    """
     valid = F.col("valid")
     fields = ("user_id", "action", "event_time", "amount", "session_duration")
     checked = validate_actions(source_log(tables_dir).read(spark)).select(
@@ -147,7 +188,11 @@ def validate_action_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_json_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich the JSON text in one column of an ordinary table, keeping the other columns."""
+    """Enrich the JSON in ``events.props``, as an example of a table that is no topic log.
+
+    The other columns stay beside the message and don't enter it. The clock is the event's time,
+    or the epoch where it has none.
+    """
     now = F.coalesce(clock.from_utc(F.col("ts")), F.timestamp_seconds(F.lit(0)))
     events = table(tables_dir, "events").read(spark)
     enriched = enrich(events, Enrichment("events", "events-enriched", now), payload="props")
@@ -155,7 +200,10 @@ def enrich_json_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_with_profile_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each message with its user's profile as it was when the action happened."""
+    """Join each message to the profile version that was valid at its event time.
+
+    Use this for history, where today's profile would give yesterday's actions the wrong tier.
+    """
     profiles = table(tables_dir, "user_profiles").scan(spark)
     return with_profile_asof(objects(source_log(tables_dir).read(spark)), profiles, "record_id")
 
@@ -163,7 +211,10 @@ def enrich_with_profile_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_enriched_table(
     spark: SparkSession, tables_dir: str, redo: date = date(2025, 3, 9)
 ) -> DataFrame:
-    """Enrich all history into a table stored by day, then redo one day on a second node."""
+    """Build a day-partitioned archive of all messages, and then reprocess the day ``redo``.
+
+    The second pass names another node, so the result shows which rows it replaced.
+    """
     records = source_log(tables_dir).read(spark)
     history = archive.DailyArchive(spark, new_folder(spark, "backfill"))
     history.backfill(records, every_topic())
@@ -172,13 +223,20 @@ def backfill_enriched_table(
 
 
 def enrich_in_partition_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich all topics so that readers see each partition's messages in their original order."""
+    """Write an enriched log whose partitions keep the order of the source.
+
+    ``sink_offset`` numbers each partition's messages from 0, by source offset and without its
+    gaps.
+    """
     records, path = source_log(tables_dir).scan(spark), new_folder(spark, "ordered")
     written = archive.write_in_partition_order(records, every_topic(), path)
     return outcomes(written, "record_id", "topic", "partition_no", "sink_offset")
 
 
 def enrich_fail_on_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict mode, topic by topic: a bare JSON scalar fails its topic, naming the record."""
+    """Enrich each topic all or nothing, treating a bare JSON scalar as fatal.
+
+    Returns per topic what was written, or the first record that has to be dealt with.
+    """
     records, path = source_log(tables_dir).read(spark), new_folder(spark, "strict")
     return archive.write_by_topic(records, every_topic(on_scalar="fail"), path)

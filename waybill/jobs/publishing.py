@@ -48,7 +48,10 @@ SINK_FIELDS = (
 
 
 def publish_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the typed user actions to a topic folder, one JSON message per line."""
+    """Act as a producer: write ``user_actions`` to a topic folder as JSON lines.
+
+    Null columns are left out of the message. Returns each action's id and payload.
+    """
     actions = table(tables_dir, "user_actions").read(spark)
     published = stage(publish(actions, ACTION_KEYS).select("action_id", "payload"), "outbox")
     LineFolder(new_folder(spark, "actions")).write(published.toDF("action_id", "message"))
@@ -56,16 +59,20 @@ def publish_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add the metadata to typed rows as columns, with the sizes they would have as messages."""
+    """Give ``user_actions`` the metadata as extra columns, with no topic in between.
+
+    The values are those that publishing and then enriching the rows would give.
+    """
     actions = table(tables_dir, "user_actions").read(spark)
     enriched = enrich_rows(actions, ACTION_KEYS, Enrichment(clock=F.col("created_at")))
     return enriched.select("action_id", "user_id", "action_name", *METADATA_KEYS)
 
 
 def publish_enrich_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End to end: publish typed rows, run the basic job, and read the sink back into columns.
+    """Test the service end to end: produce, enrich as a stream, consume and check.
 
-    Raises ``AuditFailed`` unless every message arrived once, unchanged and properly enriched.
+    Returns the consumed messages as typed rows. Raises ``AuditFailed`` unless every message
+    arrived once, unchanged and properly enriched.
     """
     folder, settings = new_folder(spark, "end-to-end"), at_arrival()
     source = Table(f"{folder}/source", "topic string, received_at timestamp, payload string")
@@ -89,7 +96,11 @@ def publish_enrich_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_long_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish and enrich long multilingual texts, and return them as read back from the sink."""
+    """Send ``documents`` through enrichment, to see what long texts in any script cost.
+
+    Returns each text as decoded from the sink, with its sizes; escaping makes a character
+    outside ASCII count six or twelve times.
+    """
     keys = {name: name for name in ("doc_id", "text", "lang", "source")}
     documents = as_objects(table(tables_dir, "documents").read(spark), keys)
     settings = at_replay(source_topic="documents", sink_topic="documents-enriched")
@@ -111,7 +122,11 @@ def enrich_long_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_sink_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the sink topics into a typed table, telling the forms of record apart."""
+    """Act as a consumer: load all sink records into a typed table.
+
+    ``form`` is enriched, envelope, other or unreadable. A value of the wrong JSON type gives
+    null in its column and leaves the rest of the row intact.
+    """
     typed = parse(sink_log(tables_dir).read(spark)).select(
         "sink_id", "topic", consume.form().alias("form"), *consume.typed_fields(SINK_FIELDS)
     )

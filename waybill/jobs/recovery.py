@@ -14,7 +14,11 @@ from waybill.sources.folders import Table
 
 
 def redeliver_lost_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich the messages that never reached the sink, and add them to a working copy of it."""
+    """Fill the gaps in a copy of the sink topic from the sent log.
+
+    Every trace without a readable delivery is enriched and appended once. Returns the added
+    messages.
+    """
     sent, delivered = main_route(spark, tables_dir)
     copy = Table(new_folder(spark, "redelivery"), f"{sink_log(tables_dir).schema}, send_id long")
     delivered.write.parquet(copy.path)
@@ -24,13 +28,21 @@ def redeliver_lost_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_sink_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the sink topics to a clean table, without the repeats of retries and restarts."""
+    """Write a copy of the sink topics in which every trace appears once.
+
+    At-least-once delivery leaves repeats. The earliest record stays, and ``copies`` says how
+    many there were.
+    """
     kept = first_deliveries(sink_log(tables_dir).read(spark))
     return store(kept, new_folder(spark, "clean-sink"))
 
 
 def replay_error_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recover and enrich the intact messages inside envelopes, such as batches sent as one."""
+    """Give the whole messages that ended up inside envelopes a second chance.
+
+    Producers sometimes send several as one array or on several lines. Returns them enriched,
+    and quarantines the envelopes that held none.
+    """
     folder = new_folder(spark, "replay")
     settings = Enrichment(F.col("topic"), "recovered", clock=F.col("written_at"))
     recovered = recovery.replay_envelopes(
@@ -40,7 +52,11 @@ def replay_error_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unwrap_encoded_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rescue messages that producers encoded as JSON strings, once or many times."""
+    """Undo double encoding, where a producer sent JSON text as a JSON string.
+
+    Returns the number of ``layers`` taken off, the kind of what was inside and, for an object,
+    its enriched message.
+    """
     unwrapped = recovery.unwrap(source_log(tables_dir).scan(spark))
     return with_enriched_message(unwrapped, every_topic()).select(
         "record_id",
@@ -51,13 +67,21 @@ def unwrap_encoded_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mend and enrich almost-JSON payloads. One row per malformed record, mended or not."""
+    """Fix common slips in malformed payloads and enrich those that become objects.
+
+    Returns every malformed record, with the names of the ``repairs`` that worked or else its
+    rejected text.
+    """
     messages = with_message(repair(source_log(tables_dir).read(spark)), every_topic())
     return outcomes(messages, "record_id", "repaired", "repairs")
 
 
 def rescue_unreadable_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich every message that can be unwrapped, mended or split out of an unreadable record."""
+    """Get as many messages as possible out of the unreadable source records.
+
+    Combines unwrapping, repairing and splitting, and names the ``method`` behind each enriched
+    message.
+    """
     rescued = recovery.rescue(source_log(tables_dir).read(spark))
     return with_enriched_message(rescued, every_topic()).select(
         "record_id", "item_no", "method", F.col("message").alias("enriched_text")

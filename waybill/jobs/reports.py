@@ -10,42 +10,72 @@ from waybill.sources.tables import table
 
 
 def payload_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every path and type that occurs in each topic's messages, with counts."""
+    """Inventory the paths and JSON types in each topic, at every depth.
+
+    The counts show which fields are dependable and which are rare or of mixed type.
+    """
     return schema.profile(objects(source_log(tables_dir).read(spark)))
 
 
 def schema_drift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The days on which a topic's messages gain or lose a key, or a key changes its type."""
+    """List the top-level keys that came or went from one day to the next.
+
+    That dates producer releases. A change of type shows as one pair that vanished and one that
+    appeared.
+    """
     return schema.daily_drift(objects(source_log(tables_dir).read(spark)))
 
 
 def size_overhead_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many bytes enrichment adds per topic and day, to plan the sink's storage."""
+    """Compare bytes in and bytes out for each topic and day.
+
+    ``growth`` is the factor by which a sink has to be larger than its source.
+    """
     return traffic.size_overhead(objects(source_log(tables_dir).read(spark)), every_topic())
 
 
 def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated percentiles of message size in each topic, to set limits and batch sizes."""
+    """Estimate the median and the upper percentiles of each topic's message size.
+
+    Use them to choose the limit of ``stream_oversize_guard``. The count and the maximum are
+    exact.
+    """
     return traffic.size_quantiles(objects(source_log(tables_dir).read(spark)))
 
 
 def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct users per topic and day, and to date, from stored daily sketches."""
+    """Estimate each topic's daily users and its users so far.
+
+    The daily sketches are stored, so other periods can be answered later without reading
+    messages again.
+    """
     sketches = traffic.daily_user_sketches(parse(source_log(tables_dir).read(spark)))
     return traffic.distinct_users(store(sketches, new_folder(spark, "user-sketches")))
 
 
 def sample_messages(spark: SparkSession, tables_dir: str, per_group: int = 20) -> DataFrame:
-    """A repeatable random sample of each topic's good and bad records, for debugging."""
+    """Pick ``per_group`` random records of each topic and payload kind.
+
+    Rare kinds are as well represented as common ones, which makes good test input. The same
+    table always gives the same picks.
+    """
     return traffic.sample_by_kind(source_log(tables_dir).read(spark), per_group)
 
 
 def partition_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far each reader group is behind in each partition of the topics it reads."""
+    """Count the records that each reader group has yet to read, per partition.
+
+    Records are counted rather than offsets subtracted, since offsets have gaps.
+    ``oldest_waiting`` gives the lag in time.
+    """
     commits = table(tables_dir, "offset_commits").scan(spark)
     return partitions.backlog(source_log(tables_dir).scan(spark), commits)
 
 
 def partition_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each partition's load, heaviest key and offset gaps, to choose a parallelism."""
+    """Show how evenly each topic's traffic is spread over its partitions.
+
+    ``load_ratio`` above 1 marks a busy partition and ``top_key`` its likely cause;
+    ``missing_offsets`` may mean lost input.
+    """
     return partitions.load_report(source_log(tables_dir).scan(spark))

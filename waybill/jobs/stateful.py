@@ -16,7 +16,11 @@ from waybill.streaming.sessions import SessionTable
 
 
 def stream_dedup_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich all topics so that a message with its own id reaches the sink only once."""
+    """Enrich every topic, leaving out what a producer sent more than once.
+
+    Only identical payloads with a ``message_id`` of their own count as retries, since equal
+    text without one may be two real events. Returns the records that passed.
+    """
     messages = with_message(drop_retries(source_log(tables_dir).stream(spark)), every_topic())
     schema = "record_id long, topic string, own_message_id string, payload string, message string"
     with state_on_disk(spark):
@@ -24,7 +28,11 @@ def stream_dedup_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep a table of each record key's newest enriched message, applying deletions."""
+    """Maintain a compacted view of the topics: the last message of every record key.
+
+    A null payload removes its key. Returns the keys that remain, each with its enriched
+    message.
+    """
     folder = new_folder(spark, "latest")
     latest = LatestMessages(spark, f"{folder}/table")
     drain(latest.writer(source_log(tables_dir).stream(spark), every_topic()), f"{folder}/progress")
@@ -40,17 +48,27 @@ def _keep_windows(totals: DataFrame, key: str) -> DataFrame:
 
 
 def stream_action_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly message counts and amounts per action, by the time the action happened."""
+    """Total the messages and amounts of each action per hour of event time.
+
+    However late a record comes, it corrects the hour in which it happened.
+    """
     return _keep_windows(windows.action_totals(source_log(tables_dir).stream(spark)), "action")
 
 
 def stream_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each topic's share of unreadable records over a sliding hour, to catch a broken producer."""
+    """Track how much of each topic is unreadable, in one-hour windows every quarter hour.
+
+    A jump in ``error_rate`` dates the moment at which a producer broke.
+    """
     return _keep_windows(windows.error_rates(source_log(tables_dir).stream(spark)), "topic")
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's visits, ended by half an hour of silence, with purchases and logout duration."""
+    """Cut each user's activity into sessions at pauses of more than half an hour.
+
+    Returns each session's span, its messages and purchases, and the longest duration that a
+    logout in it reported, for comparison with the span.
+    """
     folder = new_folder(spark, "sessions")
     sessions = SessionTable(spark, f"{folder}/table")
     drain(sessions.writer(source_log(tables_dir).stream(spark)), f"{folder}/progress")
@@ -58,7 +76,11 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_delivery_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flag each sent message that wasn't delivered within fifteen seconds."""
+    """Check each sent message for a delivery within fifteen seconds of it.
+
+    Returns one verdict per sent record with a trace: when it was first written, or that it is
+    ``overdue``.
+    """
     folder = new_folder(spark, "deadlines")
     verdicts = DeadlineTable(spark, f"{folder}/table")
     sent = table(tables_dir, "sent_messages").stream(spark, DEFAULT_SOURCE)
@@ -68,7 +90,10 @@ def stream_delivery_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_heavy_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The users with at least 1% of all messages, from a summary of bounded size."""
+    """Name the users behind 1% or more of all messages, in constant memory.
+
+    Their counts are estimates, at most 0.1% of the total too low.
+    """
     folder = new_folder(spark, "heavy-users")
     summary = HeavyUsers(spark, f"{folder}/summary")
     drain(summary.writer(source_log(tables_dir).stream(spark)), f"{folder}/progress")

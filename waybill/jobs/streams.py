@@ -40,26 +40,41 @@ def stream_enrich(
     source_topic: str = DEFAULT_SOURCE,
     sink_topic: str = DEFAULT_SINK,
 ) -> DataFrame:
-    """The basic job: enrich one topic, writing messages and envelopes to the same sink."""
+    """Stream one topic through enrichment into a folder of JSON lines.
+
+    Nothing is lost: a record that isn't an object takes its place in the sink as an envelope.
+    Returns one row per line written.
+    """
     job = Job(at_arrival(source_topic, sink_topic=sink_topic))
     written = _run_into_lines(spark, tables_dir, job, "enrich")
     return outcomes(written, "enrichment_type", "processed_at")
 
 
 def stream_enrich_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The filtered job: enrich one topic and drop every output with the quoted word error."""
+    """Enrich one topic, keeping any text that contains ``"error"`` out of the sink.
+
+    The test is on the finished text, so it removes all envelopes and also valid messages with
+    such a key or value. Returns the lines written.
+    """
     written = _run_into_lines(spark, tables_dir, Job(at_arrival(), Drop.ERROR_TEXT), "filtered")
     return written.toDF("enriched_text")
 
 
 def stream_enrich_drop_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drop only unreadable records, keeping valid messages that merely mention an error."""
+    """Enrich one topic for readers that want every valid message and no envelopes.
+
+    Unlike ``stream_enrich_filtered``, it goes by the payload's kind and not by its text.
+    """
     messages = Job(at_arrival(), Drop.ENVELOPES).messages(spark, source_log(tables_dir))
     return deliver(messages, "drop-envelopes", _MESSAGES).toDF("record_id", "enriched_text")
 
 
 def stream_enrich_parallel(spark: SparkSession, tables_dir: str, parallelism: int = 8) -> DataFrame:
-    """The basic job in ``parallelism`` shares; ``worker_no`` tells which one had a record."""
+    """Enrich one topic in at least ``parallelism`` tasks, even if it is a single file.
+
+    ``worker_no`` is the share, from 0, in which a record was handled. The messages themselves
+    don't depend on the parallelism.
+    """
     job = Job(at_arrival(sink_topic="enriched-wide"), parallelism=parallelism)
     messages = job.messages(spark, source_log(tables_dir))
     shared = messages.withColumn("worker_no", F.spark_partition_id() % parallelism)
@@ -68,7 +83,11 @@ def stream_enrich_parallel(spark: SparkSession, tables_dir: str, parallelism: in
 
 
 def stream_enrich_wall_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The basic job on the real clock, returning the stamps, ids and sizes that it wrote."""
+    """Enrich one topic on the real clock, as a live deployment does.
+
+    Returns the times, ids and sizes found in the sink, and whether each id was made up by the
+    job. All records of a micro-batch share one instant.
+    """
     messages = Job().messages(spark, source_log(tables_dir))
     flagged = messages.withColumn("id_defaulted", is_object() & ~outline.has("message_id"))
     written = deliver(flagged, "wall-clock", f"{_MESSAGES}, id_defaulted boolean")
@@ -82,7 +101,11 @@ def stream_enrich_wall_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_enrich_wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The basic job from bytes to bytes: raw broker records in, unkeyed records out."""
+    """Enrich undecoded broker records into records of topic and value bytes.
+
+    Keys and headers are left behind, and bytes that aren't UTF-8 become U+FFFD. Returns the
+    sink's records, decoded.
+    """
     messages = Job(at_arrival()).messages(spark, table(tables_dir, "wire_records"))
     records = wire.outgoing(messages, "wire_id")
     written = deliver(records, "wire", "wire_id long, topic string, value binary")
@@ -93,28 +116,43 @@ def stream_enrich_wire_records(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_custom_enricher(
     spark: SparkSession, tables_dir: str, enricher: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The basic job with a caller's own keys after the metadata; by default one constant key."""
+    """Enrich one topic and let the caller's ``enricher`` add keys of its own.
+
+    They follow the metadata, don't count in the sizes and never go into envelopes. The default
+    adds one constant key.
+    """
     enricher = {"custom_field": F.lit("custom_value")} if enricher is None else enricher
     messages = Job(at_arrival(enricher=enricher)).messages(spark, source_log(tables_dir))
     return outcomes(deliver(messages, "custom", _MESSAGES), "record_id")
 
 
 def stream_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy one topic's payloads to the sink exactly as they came, with enrichment off."""
+    """Mirror one topic into the sink without reading its payloads.
+
+    The sink is Parquet, so that nulls and line breaks survive.
+    """
     messages = Job(enrich=False).messages(spark, source_log(tables_dir))
     written = deliver(messages, "forward", "record_id long, sink_topic string, message string")
     return written.withColumnRenamed("message", "payload")
 
 
 def stream_reenrich_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chain a second job to a sink topic: ids survive and the other metadata is renewed."""
+    """Use one job's output as the input of a second job.
+
+    Messages keep their ids, while times, topics and sizes are replaced where they stand. An old
+    envelope is an object like any other, so it is enriched too.
+    """
     job = Job(Enrichment(DEFAULT_SINK, "topic-d", clock=F.col("written_at")))
     messages = job.messages(spark, sink_log(tables_dir))
     return outcomes(deliver(messages, "chained", "sink_id long, message string"), "sink_id")
 
 
 def stream_dead_letter_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich all topics, keeping envelopes, with their positions, in a dead-letter store."""
+    """Enrich every topic, setting envelopes aside in a dead-letter folder.
+
+    Each is stored with its topic, partition and offset, so that the producer can be traced.
+    Returns both folders; ``store`` tells them apart.
+    """
     split = routing.split_dead_letters(source_log(tables_dir).stream(spark), every_topic())
     written = deliver(split, "dead-letters", f"{_POSITIONED}, kind string, store string", "store")
     return outcomes(written, "record_id", "topic", "store", "kind")
@@ -123,7 +161,11 @@ def stream_dead_letter_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_route_by_action(
     spark: SparkSession, tables_dir: str, routes: Mapping[str, str] = ACTION_ROUTES
 ) -> DataFrame:
-    """Fan all topics out to one folder per sink topic, by each message's action."""
+    """Deal messages out to sink topics by their action, one folder each.
+
+    ``routes`` maps actions to topics, and whatever it doesn't name goes to the default sink.
+    Consumers can then subscribe to just the actions they need.
+    """
     records = source_log(tables_dir).stream(spark)
     routed = routing.route_by_field(records, every_topic(), "action", routes)
     written = deliver(routed, "routes", f"{_MESSAGES}, sink_topic string", "sink_topic")
@@ -133,7 +175,11 @@ def stream_route_by_action(
 def stream_oversize_guard(
     spark: SparkSession, tables_dir: str, limit_bytes: int = 8192
 ) -> DataFrame:
-    """Quarantine messages that exceed the sink's size limit once enriched, and list them."""
+    """Keep messages that have grown too large for the sink in a quarantine folder.
+
+    A broker would refuse them and stall the job. Returns the quarantined records with their
+    sizes, and whether it was enrichment that took them over ``limit_bytes``.
+    """
     guarded = routing.guard_size(source_log(tables_dir).stream(spark), every_topic(), limit_bytes)
     sizes = "topic string, input_bytes long, output_bytes long, grew_past_limit boolean"
     written = deliver(guarded, "oversize", f"{_MESSAGES}, {sizes}, store string", "store")
@@ -143,7 +189,11 @@ def stream_oversize_guard(
 def stream_late_messages(
     spark: SparkSession, tables_dir: str, allowed_seconds: int = 3600
 ) -> DataFrame:
-    """Write late and undated messages to lanes of their own instead of dropping them."""
+    """Sort messages into on-time, late and undated folders.
+
+    A message is late if it arrived more than ``allowed_seconds`` after its own timestamp.
+    Time-critical readers can skip those without anyone losing them.
+    """
     records = source_log(tables_dir).stream(spark)
     routed = routing.route_by_delay(records, every_topic(), F.col("received_at"), allowed_seconds)
     schema = f"{_MESSAGES}, topic string, delay_seconds long, sink_topic string"
@@ -152,7 +202,11 @@ def stream_late_messages(
 
 
 def stream_lookup_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich all topics, adding the attributes of the user's newest profile to each message."""
+    """Enrich every topic and write the user's current tier and zone into each message.
+
+    Readers then need no join of their own. ``version_id`` is the profile version that was used,
+    or null for an unknown user.
+    """
     folder = new_folder(spark, "profiles")
     sink = AppendTable(spark, f"{folder}/sink", f"{_MESSAGES}, version_id long")
     records = source_log(tables_dir).stream(spark)
@@ -164,7 +218,11 @@ def stream_lookup_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_from_commits(
     spark: SparkSession, tables_dir: str, group: str = "consumer-group"
 ) -> DataFrame:
-    """Take over from another reader: enrich all topics from the offsets that its group saved."""
+    """Enrich only what the reader ``group`` hasn't consumed yet.
+
+    This is how the job replaces an existing consumer without a gap or a replay. Each partition
+    starts at the group's last commit, or at its beginning if there is none.
+    """
     folder = new_folder(spark, "takeover")
     sink = AppendTable(spark, f"{folder}/sink", _POSITIONED)
     records = source_log(tables_dir).stream(spark)
@@ -175,7 +233,11 @@ def resume_from_commits(
 
 
 def stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the filtered job and total its received, enriched, failed and written messages."""
+    """Run the filtered job with counters, to see where records go.
+
+    Each micro-batch is logged as it ends. Returns the totals: ``received`` splits into
+    ``enriched`` and ``failed``, and ``enriched`` into ``filtered`` and ``written``.
+    """
     folder = new_folder(spark, "metrics")
     sink = AppendTable(spark, f"{folder}/sink", "message string")
     records = source_log(tables_dir).stream(spark, DEFAULT_SOURCE)
@@ -185,7 +247,11 @@ def stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_configured_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the basic or the filtered job for each row of ``job_configs``, and report on each."""
+    """Run one streaming job for each row of ``job_configs``.
+
+    Returns each job's options with the defaults filled in, whether it finished or was rejected,
+    and how much it read and wrote.
+    """
     configs = table(tables_dir, "job_configs").scan(spark)
     folder = new_folder(spark, "configured")
     return configured.run_all(configs, source_log(tables_dir), at_arrival(), folder)

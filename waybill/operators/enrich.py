@@ -152,7 +152,7 @@ def overwrites(objects: DataFrame, settings: Enrichment) -> DataFrame:
 
     Adds ``key_name``, the canonical ``old_json`` and ``new_json``, and whether they differ.
     """
-    stamped = _with_stamp(objects.where(outline.has_any(OVERWRITTEN_KEYS)), settings)
+    stamped = _with_stamp(objects.where(_has_overwritten_key()), settings)
     lines = stamped.withColumn("_line", F.explode(outline.lines(keys=OVERWRITTEN_KEYS)))
     key = outline.line_key("_line")
     values = {
@@ -167,7 +167,7 @@ def overwrites(objects: DataFrame, settings: Enrichment) -> DataFrame:
 def _with_pieces(parsed: DataFrame, settings: Enrichment, gap: Column) -> DataFrame:
     """Add the runs of members that are used more than once, so that each is made once."""
     if set(settings.enricher).isdisjoint(METADATA_KEYS):
-        collides = outline.has_any([*OVERWRITTEN_KEYS, *settings.enricher])
+        collides = _has_overwritten_key(*settings.enricher)
     else:
         collides = is_object() if KIND in parsed.columns else F.lit(True)
     given = {
@@ -210,6 +210,11 @@ def _members(values: Mapping[str, str | Column]) -> Column:
     return outline.of(values, F.col("_gap"))
 
 
+@reused
+def _has_overwritten_key(*custom_keys: str) -> Column:
+    return outline.has_any([*OVERWRITTEN_KEYS, *custom_keys])
+
+
 @reused
 def _times(time_zone: str) -> Column:
     return _members(
