@@ -112,3 +112,10 @@ def test_bounded_read_and_write(spark, connector, tmp_path):
     broker.write(Job(enrich=False).transform(records))
     [sent] = tmp_path.glob("*.sent")
     assert json.loads(sent.read_text()) == {"topic": "topic-b", "value": '{"n":1}'}
+
+
+def test_several_topics_need_a_subscription(spark, connector):
+    subscribed = Kafka(options={"subscribePattern": "in.*"}, connector=connector)
+    assert subscribed.read(spark, None).count() == 1
+    with pytest.raises(ValueError, match="subscribePattern"):
+        Kafka(connector=connector).read(spark, None)

@@ -128,7 +128,8 @@ class RecordFolder:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append the declared columns of a stream."""
-        rows = messages.select(*StructType.fromDDL(self.schema).names)
+        schema = StructType.fromDDL(self.schema)
+        rows = messages.select(*schema.names).to(schema)
         writer = rows.writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(self.split_by) if self.split_by else writer
 

@@ -12,6 +12,8 @@ from waybill.sources import wire
 # The most records that one micro-batch takes from a backlog, unless the options say otherwise.
 BATCH_RECORDS = 1_000_000_000
 
+_SUBSCRIPTIONS = {"assign", "subscribe", "subscribePattern"}
+
 
 @dataclass(frozen=True)
 class Kafka:
@@ -32,7 +34,10 @@ class Kafka:
     connector: str = "kafka"
 
     def stream(self, spark: SparkSession, topic: str | None, parallelism: int = 1) -> DataFrame:
-        """The topic's records, with the same columns as a stored topic log."""
+        """A topic's records, or for None those that the options subscribe to.
+
+        They have the columns of a stored topic log, less the record id.
+        """
         reader = spark.readStream.format(self.connector).options(maxOffsetsPerTrigger=BATCH_RECORDS)
         return incoming(reader.options(**self._reader_options(topic, parallelism)).load())
 
@@ -54,8 +59,10 @@ class Kafka:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _reader_options(self, topic: str | None, parallelism: int) -> dict[str, str]:
-        # The names of the broker's own topics begin with two underscores.
-        subscription = {"subscribePattern": "(?!__).*"} if topic is None else {"subscribe": topic}
+        if topic is None and _SUBSCRIPTIONS.isdisjoint(self.options):
+            # Reading really every topic would feed the job its own output.
+            raise ValueError(f"Name a topic, or set one of the options {sorted(_SUBSCRIPTIONS)}")
+        subscription = {} if topic is None else {"subscribe": topic}
         return {
             "groupIdPrefix": self.group,
             "startingOffsets": "earliest",

@@ -26,6 +26,8 @@ class DeadlineTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, seconds: int = 15):
+        if seconds < 1:
+            raise ValueError(f"The deadline must be at least one second, not {seconds}")
         self._margin = seconds * 1_000_000
         self._span = 2 * self._margin
         day = F.floor(F.col("slot") * self._span / _DAY_MICROS)

@@ -33,6 +33,8 @@ class SessionTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 1800):
+        if gap_seconds < 1:
+            raise ValueError(f"The gap must be at least one second, not {gap_seconds}")
         self._gap = gap_seconds
         day = F.floor(F.col("session_start") / _DAY_SECONDS)
         self._table = MergeTable(spark, path, _SCHEMA, day)
