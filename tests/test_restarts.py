@@ -19,7 +19,7 @@ from waybill.jobs.common import at_arrival, every_topic, outcomes
 from waybill.operators.routing import split_dead_letters
 from waybill.sources.batch_tables import AppendTable, MergeTable
 from waybill.sources.tables import table
-from waybill.streaming import configured, metrics, windows
+from waybill.streaming import configured, lookups, metrics, windows
 from waybill.streaming.deadlines import DeadlineTable
 from waybill.streaming.heavy_users import HeavyUsers
 from waybill.streaming.latest import LatestMessages
@@ -40,6 +40,11 @@ class Arrivals:
     def stream(self, name="source_messages", topic=None):
         return table(str(self.folder), name).stream(self.spark, topic)
 
+    def whole(self, name):
+        """A table that is complete from the start."""
+        awkward.write_table(self.folder, name, self.rows[name])
+        return table(str(self.folder), name).scan(self.spark)
+
     def feed(self, make_writer):
         """Restart the job after each instalment, and make it run its second batch twice."""
         progress = self.folder / "progress"
@@ -91,6 +96,25 @@ def test_metrics_count_each_batch_once(spark, arrivals):
     assert sink.read().count() == sum(counts["written"] for _, counts in reports) == totals.written
 
 
+def test_profile_lookup(spark, arrivals):
+    profiles = arrivals.whole("user_profiles")
+    sink = AppendTable(spark, arrivals.output, "record_id long, version_id long, message string")
+    arrivals.feed(lambda: lookups.profile_writer(arrivals.stream(), profiles, every_topic(), sink))
+    written = outcomes(sink.read(), "record_id", "version_id")
+    assert_same_rows(rows_of(written), expected_streams.stream_lookup_enrich(arrivals.tables))
+
+
+def test_takeover(spark, arrivals):
+    job, commits = Job(every_topic()), arrivals.whole("offset_commits")
+    position = "record_id long, topic string, partition_no long, offset_no long"
+    sink = AppendTable(spark, arrivals.output, f"{position}, message string")
+    arrivals.feed(
+        lambda: lookups.takeover_writer(job, arrivals.stream(), commits, "consumer-group", sink)
+    )
+    written = outcomes(sink.read(), "record_id", "topic", "partition_no", "offset_no")
+    assert_same_rows(rows_of(written), expected_streams.resume_from_commits(arrivals.tables))
+
+
 def test_retries_are_remembered(spark, arrivals):
     sink = RecordFolder(arrivals.output, "topic string, own_message_id string, payload string")
     arrivals.feed(lambda: sink.writer(drop_retries(arrivals.stream())))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions import clock, outline
+from waybill.functions.outline import OUTLINE
 from waybill.jobs.common import every_topic, source_log
 from waybill.learning import actions
 from waybill.learning.forecast import forecast_week
@@ -51,14 +52,20 @@ def enrich_missing_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     The model is trained on all labelled messages, saved, and loaded again as an enricher.
     """
     path = new_folder(spark, "action-model")
-    messages, labelled = objects(source_log(tables_dir).read(spark)), outline.has_string("action")
-    examples = messages.where(labelled).select(
-        outline.string("action").alias("action"), actions.shape().alias("shape")
+    labelled = outline.has_string("action")
+    messages = objects(source_log(tables_dir).read(spark)).select(
+        "record_id",
+        "topic",
+        "received_at",
+        outline.string("action").alias("action"),
+        actions.shape().alias("shape"),
+        F.when(~labelled, F.col(OUTLINE)).alias(OUTLINE),
     )
-    actions.ActionModel.fit(examples).save(path)
+    messages = stage(messages, "action-features")
+    actions.ActionModel.fit(messages.dropna(subset="action")).save(path)
 
     model = actions.ActionModel.load(spark, path)
-    enriched = model.enrich(messages.where(~labelled).drop("payload"), every_topic())
+    enriched = model.enrich(messages.where(F.col("action").isNull()), every_topic())
     return enriched.select("record_id", "predicted_action", F.col("message").alias("enriched_text"))
 
 

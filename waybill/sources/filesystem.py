@@ -16,11 +16,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def usage(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of bytes and the number of files at or below ``path``."""
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes at or below ``path``."""
     system, location = _locate(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getLength(), summary.getFileCount()
+    return system.getContentSummary(location).getLength()
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:

@@ -20,19 +20,24 @@ _MAX_SPLIT_BYTES = 128 * 2**20
 _MIN_SPREAD_BYTES = 512 * 2**10
 
 
-def spread(records: DataFrame, path: str, parallelism: int = 1) -> DataFrame:
+def _spread(
+    records: DataFrame, path: str, parallelism: int, row_groups: DataFrame | None = None
+) -> DataFrame:
     """Give the records of ``path`` at least ``parallelism`` tasks, shuffling only if need be.
 
-    Large input splits well by itself and is left alone. Input too small to give each core a
-    split is dealt out, since reading JSON costs several times as much as moving it.
+    Large input splits well by itself and is left alone. Input whose splits would leave half
+    the cores idle is dealt out, since reading JSON costs several times as much as moving it.
+    Parquet splits only between row groups, so where its size leaves doubt, the tasks that get
+    any rows are counted on the scan ``row_groups``, which reads no column.
     """
     spark = records.sparkSession
-    size, files = filesystem.usage(spark, path)
+    size = filesystem.size(spark, path)
     cores = spark.sparkContext.defaultParallelism
     enough = max(cores, math.ceil(min(size, BATCH_BYTES) / _MAX_SPLIT_BYTES))
-    sure_splits = max(1, min(files, size // _MIN_SPLIT_BYTES, enough))
-    leaves_cores_idle = _MIN_SPREAD_BYTES <= size < cores * _MIN_SPLIT_BYTES
-    if leaves_cores_idle or parallelism > sure_splits:
+    splits = max(1, min(size // _MIN_SPLIT_BYTES, enough))
+    if row_groups is not None and splits > cores // 2 and size < cores * _MAX_SPLIT_BYTES:
+        splits = max(1, row_groups.select(F.spark_partition_id()).distinct().count())
+    if parallelism > splits or (splits <= cores // 2 and size >= _MIN_SPREAD_BYTES):
         return records.repartition(max(parallelism, enough))
     return records
 
@@ -58,9 +63,11 @@ class Table:
         """The rows of one topic, or all rows for None."""
         return self._records(spark.read.schema(self.schema).parquet(self.path), topic)
 
-    def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, topic: str | None = None, parallelism: int = 1
+    ) -> DataFrame:
         """Like ``scan``, in enough tasks for work on every payload."""
-        return spread(self.scan(spark, topic), self.path)
+        return _spread(self.scan(spark, topic), self.path, parallelism, self.scan(spark))
 
     def stream(
         self, spark: SparkSession, topic: str | None = None, parallelism: int = 1
@@ -72,7 +79,7 @@ class Table:
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         rows = _file_stream(spark, self.batch_bytes).schema(self.schema).parquet(path)
-        return spread(self._records(rows, topic), self.path, parallelism)
+        return _spread(self._records(rows, topic), self.path, parallelism, self.scan(spark))
 
     def _records(self, rows: DataFrame, topic: str | None) -> DataFrame:
         return rows if topic is None else rows.where(F.col("topic") == topic)
@@ -97,7 +104,7 @@ class LineFolder:
     ) -> DataFrame:
         """Every line of the present and future files, blank ones too, as a ``payload``."""
         lines = _file_stream(spark, self.batch_bytes).text(self.path)
-        return spread(lines.select(wire.decode("value").alias("payload")), self.path, parallelism)
+        return _spread(lines.select(wire.decode("value").alias("payload")), self.path, parallelism)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append a stream's messages."""
