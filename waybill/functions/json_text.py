@@ -67,7 +67,7 @@ def unquote(text: Column) -> Column:
     """The content of a JSON string; null for the text of any other value."""
     return (
         F.when(~text.startswith('"'), None)
-        .when(text.contains("\\"), decode(concat("[", text, "]"), "array<string>")[0])
+        .when(text.contains("\\"), F.get(decode(concat("[", text, "]"), "array<string>"), 0))
         .otherwise(inner(text))
     )
 
