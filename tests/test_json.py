@@ -79,6 +79,14 @@ def test_fast_path_takes_most_real_messages(sample_tables):
     assert _taken_by_fast_path(payloads) > 0.7 * len(payloads)
 
 
+def test_fast_path_takes_a_slice_of_a_batch():
+    payloads = pa.array([b"[1]", b'{"a":1}', None, b'{"b":2}', b"{}", b'{"c":3}'])
+    whole = plain_objects.outlines(payloads).to_pylist()
+    assert whole == [None, '\n"a": 1,', None, '\n"b": 2,', None, '\n"c": 3,']
+    for start in range(1, len(payloads) + 1):
+        assert plain_objects.outlines(payloads[start:]).to_pylist() == whole[start:]
+
+
 def test_reasons_give_the_parsers_wording_and_place(spark):
     reasons = {
         "": "Expecting value: line 1 column 1 (char 0)",

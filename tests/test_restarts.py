@@ -17,7 +17,7 @@ from tests.test_open_jobs import assert_heavy_users, passing_records
 from waybill import Drop, Enrichment, Job, LineFolder, RecordFolder
 from waybill.jobs.common import at_arrival, every_topic, outcomes
 from waybill.operators.routing import split_dead_letters
-from waybill.sources.batch_tables import AppendTable, MergeTable
+from waybill.sources.batch_tables import AppendTable, LayeredTable, MergeTable
 from waybill.sources.tables import table
 from waybill.streaming import configured, lookups, metrics, windows
 from waybill.streaming.deadlines import DeadlineTable
@@ -202,6 +202,32 @@ def test_merging_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert len(before & set(stored.read().inputFiles())) == 1
 
 
+def test_small_batches_leave_a_large_layer_alone(spark, tmp_path):
+    def version(number, keys):
+        return spark.range(keys).select(F.xxhash64("id").alias("key"), F.lit(number).alias("n"))
+
+    def reopened():
+        def newest(rows):
+            return rows.groupBy("key").agg(F.max("n").alias("n"))
+
+        return LayeredTable(spark, str(tmp_path), "key long, n int", newest)
+
+    def versions():
+        return dict(rows_of(reopened().read().groupBy("n").count()))
+
+    reopened().merge(0, version(0, 50_000))
+    bottom = set(reopened().read().inputFiles())
+    for number in (1, 2, 3):
+        reopened().merge(number, version(number, 10 - number))
+    reopened().merge(3, version(99, 10))
+    assert versions() == {0: 49_991, 1: 1, 2: 1, 3: 7}
+    assert bottom < set(reopened().read().inputFiles())
+
+    reopened().merge(4, version(4, 40_000))
+    assert versions() == {0: 10_000, 4: 40_000}
+    assert len(reopened().unused_folders()) == len(list((tmp_path / "data").iterdir())) - 1
+
+
 def test_a_backlog_is_taken_in_bounded_batches_and_old_files_still_count(spark, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()

@@ -36,9 +36,10 @@ _MAX_BYTES = 2048
 def outlines(payloads: pa.BinaryArray) -> pa.StringArray:
     """The outline of each short, plain, non-empty object, and null for every other payload."""
     result = pa.nulls(len(payloads), pa.string())
-    length = pc.binary_length(payloads)
+    length = pc.binary_length(payloads).fill_null(0)
     eligible = pc.and_(pc.greater(length, len("{}")), pc.less_equal(length, _MAX_BYTES))
-    plain = pc.match_substring_regex(pc.if_else(eligible, payloads, None), _PLAIN)
+    matches = pc.match_substring_regex(payloads.filter(eligible), _PLAIN)
+    plain = pc.replace_with_mask(eligible, eligible, matches)
     texts = payloads.filter(plain)
     if len(texts) == 0:
         return result

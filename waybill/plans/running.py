@@ -1,11 +1,13 @@
 """Running aggregates over groups that are too large for one task to sort."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.plans.workspace import stage
+
 BLOCK = "_block"
 
 # A block spans between 2 ** MIN_BLOCK_BITS and 2 ** MAX_BLOCK_BITS neighbouring positions.
@@ -13,6 +15,8 @@ MIN_BLOCK_BITS = 12
 MAX_BLOCK_BITS = 20
 _BLOCKS_PER_CORE = 16
 
+_EARLIER = (Window.unboundedPreceding, -1)
+
 
 class Running(NamedTuple):
     """An aggregate of ``value``, with the rule that combines two partial results."""
@@ -45,31 +49,57 @@ def with_preceding(
     Each also comes as ``<name>_overall``, taken over the whole group.
 
     A window over the group would put a hot group into one task. Instead the positions are cut
-    into blocks, numbered in ``BLOCK``: a window over one summary row per block finds what each
-    block inherits, and the rows themselves are only ever sorted within their block.
+    into blocks, numbered in ``BLOCK``: one summary row per block tells what the later blocks
+    inherit, and the rows themselves are only ever sorted within their block. Where positions
+    lie so far apart that a group may have too many blocks, the summaries are blocked in turn.
 
     Group and position must not be null, and few rows may tie in position; ``then_by`` orders
     those. ``rows`` is read more than once, so it should be a scan or a staged table.
     """
-    blocked = rows.withColumn(BLOCK, F.shiftright(position, _block_bits(rows)))
+    bits, most_blocks = _blocking(rows, position)
+    blocked = rows.withColumn(BLOCK, F.shiftright(position, bits))
     block = [*group, BLOCK]
-    earlier = (Window.unboundedPreceding, -1)
-    all_blocks = Window.partitionBy(*group)
-    earlier_blocks = all_blocks.orderBy(BLOCK).rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*block).orderBy(position, *then_by).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*block).orderBy(position, *then_by).rowsBetween(*_EARLIER)
 
-    partials, inherited, results = [], [], {}
+    partials, of_blocks, results = [], {}, {}
     for name, (value, aggregate, combine) in columns.items():
-        partials.append(aggregate(value).alias(name))
-        inherited.append(aggregate(name).over(earlier_blocks).alias(name))
-        inherited.append(aggregate(name).over(all_blocks).alias(f"{name}_overall"))
+        partials.append(aggregate(value).alias(f"{name}_in_block"))
+        of_blocks[name] = Running(F.col(f"{name}_in_block"), aggregate, combine)
         results[name] = combine(F.col(name), aggregate(value).over(earlier_rows))
-    summaries = blocked.groupBy(*block).agg(*partials).select(*block, *inherited)
+    inherit = _inherit_in_blocks if most_blocks > 2**MAX_BLOCK_BITS else _inherit_in_window
+    inherited = inherit(blocked.groupBy(*block).agg(*partials), group, of_blocks).select(
+        *block, *columns, *(f"{name}_overall" for name in columns)
+    )
     # The join and the window over the rows share one shuffle.
-    return blocked.join(summaries.hint("shuffle_hash"), block).withColumns(results)
+    return blocked.join(inherited, block).withColumns(results)
+
+
+def _inherit_in_window(
+    summaries: DataFrame, group: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    all_blocks = Window.partitionBy(*group)
+    earlier_blocks = all_blocks.orderBy(BLOCK).rowsBetween(*_EARLIER)
+    inherited = {}
+    for name, (value, aggregate, _) in columns.items():
+        inherited[name] = aggregate(value).over(earlier_blocks)
+        inherited[f"{name}_overall"] = aggregate(value).over(all_blocks)
+    return summaries.withColumns(inherited).hint("shuffle_hash")
+
+
+def _inherit_in_blocks(
+    summaries: DataFrame, group: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    numbered = stage(summaries.withColumnRenamed(BLOCK, "_inner_block"), "blocks")
+    inherited = with_preceding(numbered, group, F.col("_inner_block"), **columns)
+    return inherited.withColumn(BLOCK, F.col("_inner_block")).hint("shuffle_merge")
+
 
+def _blocking(rows: DataFrame, position: Column) -> tuple[int, int]:
+    """The bits that a block spans, and the most blocks that a group can then have.
 
-def _block_bits(rows: DataFrame) -> int:
-    """Blocks as large as they can be while every core still gets many of them."""
-    blocks = rows.sparkSession.sparkContext.defaultParallelism * _BLOCKS_PER_CORE
-    return min(max((rows.count() // blocks).bit_length(), MIN_BLOCK_BITS), MAX_BLOCK_BITS)
+    Blocks are as large as they can be while every core still gets many of them.
+    """
+    count, low, high = rows.select(F.count("*"), F.min(position), F.max(position)).fillna(0).first()
+    wanted = rows.sparkSession.sparkContext.defaultParallelism * _BLOCKS_PER_CORE
+    bits = min(max((count // wanted).bit_length(), MIN_BLOCK_BITS), MAX_BLOCK_BITS)
+    return bits, min(count, (high >> bits) - (low >> bits) + 1)

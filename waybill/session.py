@@ -6,12 +6,22 @@ DEFAULTS = {
     # Recording a Python call site for every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Otherwise every stream gets a class loader of its own, and compiles its code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM interprets longer methods, which makes wide projections several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+LOCAL_DEFAULTS = {
+    # On a local disk, the default manager starts several processes for each file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -20,5 +30,6 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     The library works in any classic session; it depends on none of these settings for its
     results.
     """
-    builder = SparkSession.builder.appName("waybill").config(map=DEFAULTS | (conf or {}))
+    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("waybill").config(map=DEFAULTS | local | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -31,7 +31,7 @@ class DeadlineTable:
         self._margin = seconds * 1_000_000
         self._span = 2 * self._margin
         day = F.floor(F.col("slot") * self._span / _DAY_MICROS)
-        self._table = MergeTable(spark, path, _SCHEMA, day)
+        self.table = MergeTable(spark, path, _SCHEMA, day)
 
     def writer(self, sent_records: DataFrame, sink_records: DataFrame) -> DataStreamWriter:
         """Follow two streams of raw records. Those without a ``trace_id`` are ignored."""
@@ -47,13 +47,13 @@ class DeadlineTable:
             allowMissingColumns=True,
         )
         return events.writeStream.foreachBatch(
-            lambda batch, batch_id: self._table.merge(batch_id, batch, self._decide)
+            lambda batch, batch_id: self.table.merge(batch_id, batch, self._decide)
         )
 
     def read(self) -> DataFrame:
         """The current verdicts."""
         overdue = F.col("first_written_at").isNull().alias("overdue")
-        sends = self._table.read().where(F.col("send_id").isNotNull())
+        sends = self.table.read().where(F.col("send_id").isNotNull())
         return sends.select("send_id", "trace_id", "first_written_at", overdue)
 
     def _decide(self, stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ class HeavyUsers:
 
     def __init__(self, spark: SparkSession, path: str, counters: int = 1_000):
         self._counters = counters
-        self._table = MergeTable(spark, path, "user_id string, messages long", F.lit(0), parts=1)
+        self.table = MergeTable(spark, path, "user_id string, messages long", F.lit(0), parts=1)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Add a stream of records. Those without a user are ignored."""
@@ -34,14 +34,14 @@ class HeavyUsers:
             .groupBy(outline.string("user_id").alias("user_id"))
             .agg(F.count("*").alias("messages"))
         )
-        self._table.merge(batch_id, counts, self._fold_in)
+        self.table.merge(batch_id, counts, self._fold_in)
 
     def read(self, share: float = 0.01) -> DataFrame:
         """Every user with at least ``share`` of all messages, and maybe some just below."""
         least_share = share - 1 / (self._counters + 1)
         if least_share <= 0:
             raise ValueError(f"{self._counters} counters can't find a share as low as {share}")
-        summary = self._table.read()
+        summary = self.table.read()
         total = summary.where(F.col("user_id").isNull()).select("messages").scalar()
         estimate = F.col("messages").alias("estimated_messages")
         heavy = summary.dropna(subset="user_id").where(F.col("messages") >= total * least_share)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from waybill.functions.outline import OUTLINE
 from waybill.operators.enrich import Enrichment, with_enriched_message
 from waybill.operators.parse import KIND, parse
-from waybill.sources.batch_tables import MergeTable
+from waybill.sources.batch_tables import LayeredTable
 
 _KEY = ("topic", "record_key")
 _SCHEMA = "topic string, record_key string, record_id long, received_at timestamp, message string"
@@ -20,8 +20,8 @@ class LatestMessages:
     an older record which turns up later can't bring the key back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, parts: int = 16):
-        self._table = MergeTable(spark, path, _SCHEMA, F.xxhash64(*_KEY), parts)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = LayeredTable(spark, path, _SCHEMA, _newest)
 
     def writer(self, records: DataFrame, settings: Enrichment) -> DataStreamWriter:
         """Merge a stream of records. Those without a key or with a bad payload are ignored."""
@@ -34,12 +34,12 @@ class LatestMessages:
         parsed = parse(records.dropna(subset="record_key"))
         usable = parsed.where(F.col(KIND).isin("object", "missing"))
         winners = _newest(usable.select(*records.drop("payload").columns, OUTLINE))
-        changes = with_enriched_message(winners, settings).select(*self._table.schema.names)
-        self._table.merge(batch_id, changes, lambda stored, new: _newest(stored.unionByName(new)))
+        changes = with_enriched_message(winners, settings).select(*self.table.schema.names)
+        self.table.merge(batch_id, changes)
 
     def read(self) -> DataFrame:
         """The keys that aren't deleted."""
-        return self._table.read().dropna(subset="message")
+        return self.table.read().dropna(subset="message")
 
 
 def _newest(rows: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ class SessionTable:
             raise ValueError(f"The gap must be at least one second, not {gap_seconds}")
         self._gap = gap_seconds
         day = F.floor(F.col("session_start") / _DAY_SECONDS)
-        self._table = MergeTable(spark, path, _SCHEMA, day)
+        self.table = MergeTable(spark, path, _SCHEMA, day)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Add a stream of records. Those without a user or an event time are ignored."""
@@ -48,12 +48,12 @@ class SessionTable:
         with cached(self._pieces(records)) as pieces:
             stored = self._within_reach(pieces).withColumn("is_new", F.lit(False))
             changes = self._stitch(stored.unionByName(pieces.withColumn("is_new", F.lit(True))))
-            self._table.upsert(batch_id, changes, ["user_id", "session_start"])
+            self.table.upsert(batch_id, changes, ["user_id", "session_start"])
 
     def read(self) -> DataFrame:
         """All sessions so far. ``reported_duration`` is the longest that a logout claimed."""
         times = {name: F.timestamp_seconds(name) for name in ("session_start", "session_end")}
-        return self._table.read().withColumns(times)
+        return self.table.read().withColumns(times)
 
     def _pieces(self, records: DataFrame) -> DataFrame:
         """Sum messages up by user and slot of one gap's length; no session breaks inside one.
@@ -89,7 +89,7 @@ class SessionTable:
             & (F.col("session_end") >= F.col("earliest"))
             & (F.col("session_start") <= F.col("latest"))
         )
-        return self._table.read().join(reach, touches, "left_semi")
+        return self.table.read().join(reach, touches, "left_semi")
 
     def _stitch(self, pieces: DataFrame) -> DataFrame:
         """The sessions that have a new piece, and the stored ones they absorb as ``deleted``."""

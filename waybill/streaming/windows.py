@@ -57,14 +57,14 @@ class WindowTable:
         self._totals = totals
         self._keys = ["window_start", *keys]
         day = F.unix_date(clock.utc_date("window_start"))
-        self._table = MergeTable(totals.sparkSession, path, totals.schema.simpleString(), day)
+        self.table = MergeTable(totals.sparkSession, path, totals.schema.simpleString(), day)
 
     def writer(self) -> DataStreamWriter:
         """Update the table from the aggregation."""
         return self._totals.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: self._table.upsert(batch_id, changed, self._keys)
+            lambda changed, batch_id: self.table.upsert(batch_id, changed, self._keys)
         )
 
     def read(self) -> DataFrame:
         """The totals of all batches so far."""
-        return self._table.read()
+        return self.table.read()
