@@ -1,11 +1,12 @@
 """Expected rows of the recovery jobs."""
 
 import json
+import re
 
 from tests.model.audits import envelopes, traces
 from tests.model.publishing import REPLAY_TIME
 from tests.model.tables import grouped
-from tests.model.wire_format import enriched_text, field, kind
+from tests.model.wire_format import OVERWRITTEN, as_object, enriched_text, field, kind
 
 
 def redeliver_lost_messages(tables):
@@ -43,3 +44,15 @@ def unwrap_encoded_payloads(tables):
             text, layers = json.loads(text), layers + 1
         if layers:
             yield r.record_id, layers, kind(text), enriched_text(text, r.received_at, r.topic)
+
+
+def restore_original_messages(tables):
+    for r in tables.sink_messages:
+        if field(r.payload, "enrichment_type") == "basic_metadata":
+            size = field(r.payload, "original_message_size", int)
+            own = {k: value for k, value in as_object(r.payload).items() if k not in OVERWRITTEN}
+            default_form = re.fullmatch("msg_-?[0-9]+", field(r.payload, "message_id") or "")
+            if default_form and len(json.dumps(own)) != size:
+                del own["message_id"]
+            text = json.dumps(own)
+            yield r.sink_id, field(r.payload, "source_topic"), text, len(text) == size

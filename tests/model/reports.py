@@ -83,3 +83,21 @@ def partition_load_report(tables):
             max(offsets) - min(offsets) + 1 - len(offsets),
             *min(keys.items(), key=lambda item: (-item[1], item[0]), default=(None, 0)),
         )
+
+
+def commit_rewinds(tables):
+    partitions = _partitions(tables)
+    in_order = sorted(tables.offset_commits, key=lambda c: (c.committed_at, c.commit_id))
+    readers = grouped(in_order, lambda c: (c.group_name, c.topic, c.partition_no))
+    for reader, commits in readers.items():
+        for before, commit in pairwise({c.committed_at: c for c in commits}.values()):
+            if again := range(commit.next_offset, before.next_offset):
+                count = sum(r.offset_no in again for r in partitions.get(reader[1:], []))
+                yield commit.commit_id, *reader, commit.committed_at, again.stop, again.start, count
+
+
+def topic_silences(tables):
+    for topic, records in grouped(tables.source_messages, lambda r: r.topic).items():
+        for began, ended in pairwise(sorted(r.received_at for r in records)):
+            if (seconds := (ended - began).total_seconds()) > 1800:
+                yield topic, began, ended, seconds

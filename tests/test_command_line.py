@@ -2,7 +2,9 @@
 
 import json
 
-from waybill import LineFolder
+import pytest
+
+from waybill import Job, Kafka, LineFolder
 from waybill.__main__ import main
 
 
@@ -23,6 +25,22 @@ def test_enriching_a_folder_takes_each_file_once(spark, tmp_path):
     assert {message["destination_topic"] for message in messages} == {"clean"}
 
 
+def test_options_reach_the_job_and_an_interrupt_ends_only_an_endless_one_well(spark, monkeypatch):
+    started = []
+
+    def interrupted(job, _spark, source, sink, _progress, endless=False):
+        started.append((job.name, job.interval, job.settings.version, source, sink, endless))
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(Job, "run", interrupted)
+    command = "enrich --progress p --name orders --enrichment-version 2.0 --kafka-option a=b=c"
+    main([*command.split(), "--interval", "5 seconds"])
+    broker = Kafka(options={"a": "b=c"})
+    assert started == [("orders", "5 seconds", "2.0", broker, broker, True)]
+    with pytest.raises(KeyboardInterrupt):
+        main([*command.split(), "--once"])
+
+
 def test_running_a_ready_made_job(spark, awkward_tables, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "classify_messages", "--tables", awkward_tables.folder, "--output", output])

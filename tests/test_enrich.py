@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.model import wire_format
 from waybill import Drop, Enrichment, Job, enrich, parse, publish
 from waybill.functions import outline
-from waybill.operators import audit
+from waybill.operators import audit, recovery
 from waybill.operators.consume import typed_fields
 
 NOW = datetime(2024, 1, 1, 0, 0, 7, 179575, tzinfo=UTC)
@@ -123,3 +124,15 @@ def test_verification_fails_on_a_lost_or_changed_message(records):
     delivered = parse(delivered, "message").withColumn("trace_id", outline.string("trace_id"))
     with pytest.raises(audit.AuditFailed, match="{'lost': 1, 'changed_fields': 1}"):
         audit.verify(sent.withColumnRenamed("id", "send_id"), delivered, Enrichment())
+
+
+def test_enrichment_can_be_undone_unless_it_overwrote_something(spark):
+    payloads = [*awkward.OBJECTS, '{"message_id": "msg_1704067207179"}']
+    sent = spark.createDataFrame([(payload,) for payload in payloads], "sent string")
+    delivered = enrich(sent, Enrichment(clock=F.lit(NOW)), "sent").toDF("sent", "payload")
+    restored = recovery.originals(delivered).collect()
+    assert len(restored) == len(payloads)
+    for row in restored:
+        message = json.loads(row.sent)
+        intact = message.keys().isdisjoint(wire_format.OVERWRITTEN)
+        assert row.size_matches == (row.restored_text == json.dumps(message)) == intact

@@ -82,11 +82,12 @@ def connector(spark):
 @pytest.mark.parametrize(("drop", "envelopes"), [(Drop.NOTHING, ["\ufffd"]), (Drop.ERROR_TEXT, [])])
 def test_endless_job_between_topics(spark, connector, tmp_path, drop, envelopes):
     broker = Kafka("a:1,b:2", "readers", {"folder": str(tmp_path)}, connector)
-    job = Job(Enrichment("in", "out"), drop, parallelism=3)
+    job = Job(Enrichment("in", "out"), drop, parallelism=3, name="in to out", interval="1 second")
     query = job.start(spark, broker, broker, str(tmp_path / "progress"), endless=True)
     try:
         query.processAllAvailable()
         assert query.isActive
+        assert query.name == "in to out"
     finally:
         query.stop()
 

@@ -24,7 +24,7 @@ from waybill.streaming.deadlines import DeadlineTable
 from waybill.streaming.heavy_users import HeavyUsers
 from waybill.streaming.latest import LatestMessages
 from waybill.streaming.retries import drop_retries
-from waybill.streaming.run import drain, state_on_disk
+from waybill.streaming.run import drain, finish, start, state_on_disk
 from waybill.streaming.sessions import SessionTable
 
 
@@ -96,6 +96,16 @@ def test_metrics_count_each_batch_once(spark, arrivals):
     assert sink.read().count() == sum(counts["written"] for _, counts in reports) == totals.written
 
 
+def test_any_sink_can_report_counts_in_its_progress(spark, awkward_tables, tmp_path):
+    records = table(awkward_tables.folder, "source_messages").stream(spark, "topic-a")
+    messages = metrics.observed(Job(at_arrival(), Drop.ERROR_TEXT), records)
+    query = start(LineFolder(str(tmp_path / "out")).writer(messages), str(tmp_path / "progress"))
+    finish(query)
+    counts = metrics.batch_counts(query.recentProgress[0])
+    found = tuple(counts[name] for name in metrics.COUNTS)
+    assert [found] == expected_streams.stream_metrics(awkward_tables)
+
+
 def test_profile_lookup(spark, arrivals):
     profiles = arrivals.whole("user_profiles")
     sink = AppendTable(spark, arrivals.output, "record_id long, version_id long, message string")

@@ -86,3 +86,14 @@ def rescue_unreadable_records(spark: SparkSession, tables_dir: str) -> DataFrame
     return with_enriched_message(rescued, every_topic()).select(
         "record_id", "item_no", "method", F.col("message").alias("enriched_text")
     )
+
+
+def restore_original_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the producers' messages from the enriched ones in the sink topics.
+
+    That gives input for a replay after the source topics have expired. Each text is checked
+    against the size that enrichment recorded for it.
+    """
+    restored = recovery.originals(sink_log(tables_dir).read(spark))
+    columns = "sink_id", "source_topic", "restored_text", "size_matches"
+    return store(restored.select(*columns), new_folder(spark, "restored"))

@@ -79,3 +79,24 @@ def partition_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``missing_offsets`` may mean lost input.
     """
     return partitions.load_report(source_log(tables_dir).scan(spark))
+
+
+def commit_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the commits that set a reader group back, with the records it then reads again.
+
+    Resets and restarts from old progress are where repeats in a sink come from. ``reread`` says
+    how many to expect from each.
+    """
+    commits = table(tables_dir, "offset_commits").scan(spark)
+    return partitions.rewinds(source_log(tables_dir).scan(spark), commits)
+
+
+def topic_silences(
+    spark: SparkSession, tables_dir: str, longer_than_seconds: int = 1800
+) -> DataFrame:
+    """Find the periods in which nothing arrived in a topic, by default of over half an hour.
+
+    A job has no errors to show while its producer is down, so an outage appears only as a gap.
+    Returns the arrivals on either side of each gap, and its length.
+    """
+    return traffic.silences(source_log(tables_dir).scan(spark), longer_than_seconds)

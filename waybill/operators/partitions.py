@@ -28,19 +28,7 @@ def backlog(records: DataFrame, commits: DataFrame) -> DataFrame:
     positions = stage(latest_commits(commits), "positions")
     marks = positions.select(*PARTITION, F.col("next_offset").alias("offset_no"))
     steps = stage(_totals_between(records, marks), "backlog-steps")
-    above = running.with_preceding(
-        steps,
-        PARTITION,
-        F.bitwise_not("offset_no"),
-        records_above=running.total(F.col("records")),
-        oldest_above=running.least(F.col("oldest")),
-    )
-    waiting = above.where("is_mark").select(
-        *PARTITION,
-        F.col("offset_no").alias("next_offset"),
-        (F.col("records") + F.col("records_above")).alias("backlog"),
-        F.least("oldest", "oldest_above").alias("oldest_waiting"),
-    )
+    waiting = _waiting_at_marks(steps).withColumnRenamed("offset_no", "next_offset")
 
     whole = steps.groupBy(*PARTITION).agg(
         F.sum("records").alias("records"), F.min("oldest").alias("oldest")
@@ -60,6 +48,57 @@ def backlog(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """The commits that moved a reader group back, and how many records it then reads again.
+
+    Of the commits of one instant, only the one with the greatest id takes effect. ``reread``
+    counts the records from ``next_offset`` up to, but not including, ``previous_offset``: it is
+    the difference between the backlogs at the two, so no commit is paired with any record.
+    """
+    reader = ["group_name", *PARTITION]
+    in_effect = commits.groupBy(*reader, "committed_at").agg(
+        F.max("commit_id").alias("commit_id"),
+        F.max_by("next_offset", "commit_id").alias("next_offset"),
+    )
+    history = running.with_preceding(
+        stage(in_effect, "commits"),
+        reader,
+        F.unix_micros("committed_at"),
+        previous=running.greatest(F.struct("committed_at", "next_offset")),
+    )
+    previous = F.col("previous.next_offset")
+    moved_back = history.where(F.col("next_offset") < previous).select(
+        "commit_id", *reader, "committed_at", previous.alias("previous_offset"), "next_offset"
+    )
+
+    both_offsets = F.explode(F.array("previous_offset", "next_offset"))
+    ends = stage(moved_back, "rewinds").withColumn("offset_no", both_offsets)
+    steps = stage(_totals_between(records, ends.select(*PARTITION, "offset_no")), "rewind-steps")
+    backlogs = Lookup(_waiting_at_marks(steps), *PARTITION, "offset_no")
+    return (
+        backlogs.attach(ends, "inner", rereadable=True)
+        .groupBy(*moved_back.columns)
+        .agg((F.max("backlog") - F.min("backlog")).alias("reread"))
+    )
+
+
+def _waiting_at_marks(steps: DataFrame) -> DataFrame:
+    """For each mark in ``_totals_between``, the records at or above it and their first arrival."""
+    above = running.with_preceding(
+        steps,
+        PARTITION,
+        F.bitwise_not("offset_no"),
+        records_above=running.total(F.col("records")),
+        oldest_above=running.least(F.col("oldest")),
+    )
+    return above.where("is_mark").select(
+        *PARTITION,
+        "offset_no",
+        (F.col("records") + F.col("records_above")).alias("backlog"),
+        F.least("oldest", "oldest_above").alias("oldest_waiting"),
+    )
+
+
 def _totals_between(records: DataFrame, marks: DataFrame) -> DataFrame:
     """Sum records up by stretches of offsets, but offset by offset in stretches with a mark."""
     stretch = F.shiftleft(F.shiftright("offset_no", _STRETCH_BITS), _STRETCH_BITS).alias("stretch")

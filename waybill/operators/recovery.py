@@ -9,8 +9,16 @@ from waybill.functions import codec, outline
 from waybill.functions.outline import OUTLINE
 from waybill.operators import audit
 from waybill.operators.consume import envelopes
-from waybill.operators.enrich import Enrichment, with_enriched_message
-from waybill.operators.parse import KIND, is_object, objects, opens_with, parse, with_reading
+from waybill.operators.enrich import ENRICHED, OVERWRITTEN_KEYS, Enrichment, with_enriched_message
+from waybill.operators.parse import (
+    KIND,
+    PARSED_COLUMNS,
+    is_object,
+    objects,
+    opens_with,
+    parse,
+    with_reading,
+)
 from waybill.operators.repair import repair
 from waybill.plans.workspace import stage, store
 from waybill.sources.folders import Table
@@ -40,6 +48,31 @@ def redeliver(sent_records: DataFrame, sink: Table, settings: Enrichment) -> Non
     ).write.mode("append").parquet(sink.path)
 
 
+def originals(sink_records: DataFrame) -> DataFrame:
+    """Undo enrichment: add each enriched message's ``source_topic`` and ``restored_text``.
+
+    An id of the default form is taken off too, unless the recorded size shows that the producer
+    sent it. ``size_matches`` is false where the text hasn't that size: values of the producer's
+    were overwritten, or the message was changed afterwards.
+    """
+    enriched = parse(sink_records).where(outline.holds("enrichment_type", ENRICHED))
+    stripped = enriched.withColumns(
+        {
+            "source_topic": outline.string("source_topic"),
+            "_recorded": outline.integer("original_message_size"),
+            OUTLINE: outline.without(OVERWRITTEN_KEYS),
+        }
+    )
+    size_matches = outline.size().eqNullSafe(F.col("_recorded"))
+    id_was_added = outline.member("message_id").rlike(r'\A"msg_-?\d++"\z') & ~size_matches
+    restored = F.when(id_was_added, outline.without(["message_id"])).otherwise(F.col(OUTLINE))
+    return (
+        stripped.withColumn(OUTLINE, restored)
+        .withColumns({"restored_text": outline.text(), "size_matches": size_matches})
+        .drop("_recorded", *PARSED_COLUMNS)
+    )
+
+
 def enclosed_objects(wrapped: DataFrame) -> DataFrame:
     """The intact objects in each ``original_message``, parsed, with their ``item_no`` from 1.
 

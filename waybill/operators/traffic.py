@@ -1,4 +1,4 @@
-"""Summaries of a topic's traffic: sizes, users and samples."""
+"""Summaries of a topic's traffic: sizes, users, silences and samples."""
 
 from collections.abc import Sequence
 
@@ -74,6 +74,27 @@ def distinct_users(sketches: DataFrame) -> DataFrame:
     )
 
 
+def silences(records: DataFrame, longer_than_seconds: int) -> DataFrame:
+    """The pauses between one arrival in a topic and the next that exceed the given length.
+
+    No such pause fits into a slot of that length, so only the first and the last arrival of each
+    slot are put in order, however busy the topic is.
+    """
+    if longer_than_seconds < 1:
+        raise ValueError(f"A silence lasts at least one second, not {longer_than_seconds}")
+    slot = F.floor(F.unix_micros("received_at") / (longer_than_seconds * 1_000_000))
+    slots = records.groupBy("topic", slot).agg(
+        F.min("received_at").alias("silent_until"), F.max("received_at").alias("last")
+    )
+    before = F.lag("last").over(Window.partitionBy("topic").orderBy("last"))
+    micros = F.unix_micros("silent_until") - F.unix_micros("silent_from")
+    return (
+        slots.select("topic", before.alias("silent_from"), "silent_until")
+        .withColumn("silent_seconds", micros / 1_000_000)
+        .where(F.col("silent_seconds") > longer_than_seconds)
+    )
+
+
 def sample_by_kind(records: DataFrame, per_group: int, seed: int = 0) -> DataFrame:
     """Draw up to ``per_group`` records of each topic and payload kind, all equally likely.
 

@@ -13,8 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 class Source(Protocol):
     """An append-only log of records."""
 
-    def stream(self, spark: SparkSession, topic: str | None, parallelism: int) -> DataFrame:
-        """One topic, or all for None, from its start, in ``parallelism`` or more tasks."""
+    def stream(
+        self, spark: SparkSession, topic: str | None, parallelism: int, *, endless: bool = False
+    ) -> DataFrame:
+        """One topic, or all for None, from its start, in ``parallelism`` or more tasks.
+
+        The plan of an ``endless`` stream must also suit input that has yet to arrive.
+        """
 
 
 class Sink(Protocol):

@@ -21,7 +21,12 @@ _MIN_SPREAD_BYTES = 512 * 2**10
 
 
 def _spread(
-    records: DataFrame, path: str, parallelism: int, row_groups: DataFrame | None = None
+    records: DataFrame,
+    path: str,
+    parallelism: int,
+    row_groups: DataFrame | None = None,
+    *,
+    endless: bool = False,
 ) -> DataFrame:
     """Give the records of ``path`` at least ``parallelism`` tasks, shuffling only if need be.
 
@@ -29,7 +34,12 @@ def _spread(
     the cores idle is dealt out, since reading JSON costs several times as much as moving it.
     Parquet splits only between row groups, so where its size leaves doubt, the tasks that get
     any rows are counted on the scan ``row_groups``, which reads no column.
+
+    An ``endless`` stream is dealt out only on request: a number of tasks chosen for its first
+    few files would hold back every later batch.
     """
+    if endless and parallelism == 1:
+        return records
     spark = records.sparkSession
     size = filesystem.size(spark, path)
     cores = spark.sparkContext.defaultParallelism
@@ -70,7 +80,7 @@ class Table:
         return _spread(self.scan(spark, topic), self.path, parallelism, self.scan(spark))
 
     def stream(
-        self, spark: SparkSession, topic: str | None = None, parallelism: int = 1
+        self, spark: SparkSession, topic: str | None = None, parallelism: int = 1, *, endless=False
     ) -> DataFrame:
         """Like ``read``, as a stream that starts at the earliest file and picks up new ones."""
         path = self.path
@@ -79,7 +89,8 @@ class Table:
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         rows = _file_stream(spark, self.batch_bytes).schema(self.schema).parquet(path)
-        return _spread(self._records(rows, topic), self.path, parallelism, self.scan(spark))
+        records = self._records(rows, topic)
+        return _spread(records, self.path, parallelism, self.scan(spark), endless=endless)
 
     def _records(self, rows: DataFrame, topic: str | None) -> DataFrame:
         return rows if topic is None else rows.where(F.col("topic") == topic)
@@ -100,11 +111,12 @@ class LineFolder:
     batch_bytes: int = BATCH_BYTES
 
     def stream(
-        self, spark: SparkSession, topic: str | None = None, parallelism: int = 1
+        self, spark: SparkSession, topic: str | None = None, parallelism: int = 1, *, endless=False
     ) -> DataFrame:
         """Every line of the present and future files, blank ones too, as a ``payload``."""
         lines = _file_stream(spark, self.batch_bytes).text(self.path)
-        return _spread(lines.select(wire.decode("value").alias("payload")), self.path, parallelism)
+        records = lines.select(wire.decode("value").alias("payload"))
+        return _spread(records, self.path, parallelism, endless=endless)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append a stream's messages."""

@@ -33,10 +33,13 @@ class Kafka:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
-    def stream(self, spark: SparkSession, topic: str | None, parallelism: int = 1) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, topic: str | None, parallelism: int = 1, *, endless=False
+    ) -> DataFrame:
         """A topic's records, or for None those that the options subscribe to.
 
-        They have the columns of a stored topic log, less the record id.
+        They have the columns of a stored topic log, less the record id. The connector divides
+        each batch afresh, so an ``endless`` stream is read like any other.
         """
         reader = spark.readStream.format(self.connector).options(maxOffsetsPerTrigger=BATCH_RECORDS)
         return incoming(reader.options(**self._reader_options(topic, parallelism)).load())

@@ -23,12 +23,17 @@ class Job:
         drop: Which messages to leave out of the sink.
         parallelism: The least number of tasks that share each micro-batch.
         enrich: If false, payloads are forwarded exactly as they came.
+        name: The name of the running query, in Spark's logs and progress reports.
+        interval: How often an endless job starts a micro-batch, such as ``30 seconds``. Longer
+            intervals give a folder fewer and larger files; by default there is no pause.
     """
 
     settings: Enrichment = field(default_factory=Enrichment)
     drop: Drop = Drop.NOTHING
     parallelism: int = 1
     enrich: bool = True
+    name: str | None = None
+    interval: str = run.NO_PAUSE
 
     def __post_init__(self):
         if self.parallelism < 1:
@@ -52,17 +57,19 @@ class Job:
         enriched = with_enriched_message(objects, self.settings)
         return drop_error_text(enriched) if self.drop is Drop.ERROR_TEXT else enriched
 
-    def messages(self, spark: SparkSession, source: Source) -> DataFrame:
+    def messages(self, spark: SparkSession, source: Source, *, endless=False) -> DataFrame:
         """The job's output as a stream, for callers who want to add to it before writing."""
         topic = self.settings.source_topic
         subscribed = topic if isinstance(topic, str) else None
-        return self.transform(source.stream(spark, subscribed, self.parallelism))
+        return self.transform(source.stream(spark, subscribed, self.parallelism, endless=endless))
 
     def start(
         self, spark: SparkSession, source: Source, sink: Sink, progress: str, *, endless=False
     ) -> StreamingQuery:
         """Start the job in the background, or resume it from the checkpoint ``progress``."""
-        return run.start(sink.writer(self.messages(spark, source)), progress, endless=endless)
+        writer = sink.writer(self.messages(spark, source, endless=endless))
+        named = writer.queryName(self.name) if self.name else writer
+        return run.start(named, progress, endless=endless, interval=self.interval)
 
     def run(
         self, spark: SparkSession, source: Source, sink: Sink, progress: str, *, endless=False

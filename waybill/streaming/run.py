@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+NO_PAUSE = "0 seconds"
+
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -14,13 +16,16 @@ _DISK_STATE = {
 }
 
 
-def start(writer: DataStreamWriter, progress: str, *, endless: bool = False) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, progress: str, *, endless: bool = False, interval: str = NO_PAUSE
+) -> StreamingQuery:
     """Start or resume the query whose checkpoint is the folder ``progress``.
 
-    Unless it is ``endless``, it stops once it has processed what had arrived when it started.
+    An ``endless`` query looks for input at every ``interval``. Any other stops once it has
+    processed what had arrived when it started.
     """
-    writer = writer.option("checkpointLocation", progress)
-    return (writer if endless else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": interval} if endless else {"availableNow": True}
+    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def finish(query: StreamingQuery) -> None:
