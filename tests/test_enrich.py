@@ -136,3 +136,20 @@ def test_enrichment_can_be_undone_unless_it_overwrote_something(spark):
         message = json.loads(row.sent)
         intact = message.keys().isdisjoint(wire_format.OVERWRITTEN)
         assert row.size_matches == (row.restored_text == json.dumps(message)) == intact
+
+
+def test_each_metadata_key_is_overwritten_alone_and_its_lookalikes_are_not(spark):
+    keys = [*wire_format.METADATA, "process", "enricher", "reply_topic", "max_message_size"]
+    payloads = [json.dumps(message) for key in keys for message in ({key: 1}, {"a": {key: 1}})]
+    records = spark.createDataFrame([(payload,) for payload in payloads], "payload string")
+    found = dict(enrich(records, Enrichment(clock=F.lit(NOW))).collect())
+    assert found == {payload: wire_format.enriched_text(payload, NOW) for payload in payloads}
+
+
+def test_settings_that_look_like_members_stay_values(spark):
+    names = ["source_topic", ' "message_id": ', 'x", "a": 1, "b ', "ends in a space ", "\\"]
+    rows = [(name, payload) for name in names for payload in ("{}", '{"source_topic": 1, "a": 2}')]
+    records = spark.createDataFrame(rows, "topic string, payload string")
+    settings = Enrichment(F.col("topic"), names[1], F.lit(NOW), node=names[2])
+    for topic, payload, message in enrich(records, settings).collect():
+        assert message == wire_format.enriched_text(payload, NOW, topic, *names[1:3])

@@ -39,6 +39,7 @@ _TRAILING_COMMA_REASONS = {
     "Illegal trailing comma before end of array": "Expecting value",
 }
 
+_ONE_LINE = json.JSONEncoder(check_circular=False)
 _LINE_PER_ITEM = json.JSONEncoder(separators=(",\n", ": "), check_circular=False)
 _TYPE_NAMES = {
     dict: "object",
@@ -91,11 +92,11 @@ def _read(text: str | None) -> tuple:
 
 
 def _object_outline(value: dict) -> str:
-    text = _LINE_PER_ITEM.encode(value)
-    if text.count("\n") == len(value) - 1:
-        return f"\n{text[1:-1]},"
-    # Nested items got lines too, so the members are written one by one.
-    return "".join(f"\n{json.dumps(key)}: {json.dumps(item)}," for key, item in value.items())
+    if value and {dict, list}.isdisjoint(map(type, value.values())):
+        return f"\n{_LINE_PER_ITEM.encode(value)[1:-1]},"
+    # Nested items would get lines too, so the members are written one by one.
+    write = _ONE_LINE.encode
+    return "".join([f"\n{write(key)}: {write(item)}," for key, item in value.items()])
 
 
 @_udf(_READING)

@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Text that needs no escapes. Searching for the other characters instead is ten times slower.
+_PLAIN_TEXT = r"\A[\]-~#-\[ !]*+\z"
+
 _UNLIMITED = str(2**31 - 1)
 _READ_OPTIONS = {"maxStringLen": _UNLIMITED, "maxNumLen": _UNLIMITED, "maxNestingDepth": _UNLIMITED}
 _WRITE_OPTIONS = {
@@ -56,11 +59,22 @@ def quote(text: Column) -> Column:
     def swap_hex_case(value: Column) -> Column:
         return F.translate(value, "ABCDEFabcdef", "abcdefABCDEF")
 
-    # Spark writes upper-case hex. Swapping before and after changes only the letters it added.
-    escaped = swap_hex_case(_to_json(swap_hex_case(text), writeNonAsciiCharacterAsCodePoint="true"))
-    for old, new in _ESCAPE_FIXES:
-        escaped = replace(escaped, old, new)
-    return F.when(~text.rlike(r"[^ !#-\[\]-~]"), concat('"', text, '"')).otherwise(escaped)
+    def escape(value: Column) -> Column:
+        # Spark writes upper-case hex. Swapping before and after changes only the letters it added.
+        written = _to_json(swap_hex_case(value), writeNonAsciiCharacterAsCodePoint="true")
+        written = swap_hex_case(written)
+        for old, new in _ESCAPE_FIXES:
+            written = replace(written, old, new)
+        return written
+
+    # A lambda is kept out of the generated code. Written inline, a few copies of this rare branch
+    # would make a stage's method too long for the JVM to compile, and slow down every row.
+    escaped = F.transform(F.array(text), escape)[0]
+    return (
+        F.when(text.isNull(), "null")
+        .when(text.rlike(_PLAIN_TEXT), concat('"', text, '"'))
+        .otherwise(escaped)
+    )
 
 
 def unquote(text: Column) -> Column:

@@ -47,7 +47,7 @@ def _any_opening(keys: Iterable[str]) -> str:
     return rf'\n"{names[0]}": ' if len(names) == 1 else rf'\n"(?:{"|".join(names)})": '
 
 
-def of(members: Mapping[str, str | Column], gap: str | Column = "\n") -> Column:
+def of(members: Mapping[str, str | Column], gap: str = "\n") -> Column:
     """The outline of the given keys, whose values are canonical JSON text.
 
     With a space as ``gap`` the result is already ``flat``.
@@ -56,6 +56,14 @@ def of(members: Mapping[str, str | Column], gap: str | Column = "\n") -> Column:
     return json_text.concat(*chain.from_iterable(lines))
 
 
+def length_of(members: Mapping[str, str | Column]) -> Column:
+    """The length of ``of(members)``, without putting the text together."""
+    fixed = sum(len(_opening(key)) + len(",") for key in members)
+    fixed += sum(len(value) for value in members.values() if isinstance(value, str))
+    varying = (F.octet_length(value) for value in members.values() if isinstance(value, Column))
+    return sum(varying, F.lit(fixed))
+
+
 def flat(outline: Column | str = OUTLINE) -> Column:
     """The outline with spaces for its line breaks. It can still be joined, but not searched."""
     return F.array_join(F.split(outline, "\n"), " ")

@@ -3,7 +3,9 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal
+from functools import reduce
+from operator import or_
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +38,25 @@ ENVELOPE_ERROR = "Failed to parse message"
 DEFAULT_SOURCE = "topic-a"
 DEFAULT_SINK = "topic-b"
 
+# Every overwritten key shows in an outline as one of these, which are fewer to search for.
+_OVERWRITE_SIGNS = ('\n"process', '\n"enrich', '_topic": ', '_message_size": ')
+
 _WORKING_COLUMNS = (
     # Settings that differ by record.
     "_now",
     "_source",
     "_sink",
     "_id_suffix",
-    # Whether the object has keys that will be overwritten, and what starts each new member.
+    # Whether the object has keys that will be overwritten.
     "_collides",
-    "_gap",
-    # Runs of members, from the smallest up to the whole message.
-    "_times",
+    # The values to write. The id is null where the object has its own.
+    "_iso",
+    "_millis",
     "_default_id",
-    "_lineage",
+    "_original_size",
+    "_enriched_size",
+    # The outline of the enricher's keys; the flat outlines of the metadata and of the message.
+    "_custom",
     "_stamp",
     "_members",
 )
@@ -98,7 +106,8 @@ def enrich(records: DataFrame, settings: Enrichment, payload: str = "payload") -
 
 def with_message(parsed: DataFrame, settings: Enrichment) -> DataFrame:
     """Like ``enrich``, for records that are already parsed."""
-    members = F.when(is_object(), _enriched(*settings.enricher)).otherwise(_envelope())
+    envelope = _envelope(_Layout.of(settings))
+    members = F.when(is_object(), _enriched(*settings.enricher)).otherwise(envelope)
     return _with_text(_with_stamp(check_scalars(parsed, settings), settings), members)
 
 
@@ -123,16 +132,16 @@ def with_metadata(objects: DataFrame, settings: Enrichment) -> DataFrame:
     A message's own id may be any JSON value: ``message_id`` has it only if it is a string,
     while ``message_id_json`` always has its canonical text.
     """
-    with_id = F.when(F.col("_default_id") == "", F.col(OUTLINE)).otherwise(F.col("_default_id"))
+    message_id = F.coalesce("_default_id", outline.member("message_id"))
     columns = _typed_columns(settings, ENRICHED) | {
-        "message_id": outline.string("message_id", with_id),
-        "message_id_json": outline.member("message_id", with_id),
+        "processed_at": F.col("_iso"),
+        "message_id": json_text.unquote(message_id),
+        "message_id_json": message_id,
         "original_message_size": outline.size(),
-        "enriched_message_size": _enriched_size(settings.version),
+        "enriched_message_size": F.col("_enriched_size"),
         "processing_node": F.lit(settings.node),
     }
-    pieces = _with_pieces(objects, settings, gap=F.lit("\n"))
-    return pieces.withColumns(columns).drop(*_WORKING_COLUMNS)
+    return _with_values(objects, settings).withColumns(columns).drop(*_WORKING_COLUMNS)
 
 
 def with_envelope_fields(
@@ -158,47 +167,52 @@ def overwrites(objects: DataFrame, settings: Enrichment) -> DataFrame:
     values = {
         "key_name": json_text.inner(key),
         "old_json": outline.line_value("_line"),
-        "new_json": outline.member_named(key, "_stamp"),
+        "new_json": outline.member_named(key, _stamp_outline()),
     }
     changed = F.col("old_json") != F.col("new_json")
     return lines.withColumns(values).withColumn("changed", changed).drop("_line", *_WORKING_COLUMNS)
 
 
-def _with_pieces(parsed: DataFrame, settings: Enrichment, gap: Column) -> DataFrame:
-    """Add the runs of members that are used more than once, so that each is made once."""
+class _Layout(NamedTuple):
+    """The settings that are the same for all records. A topic that isn't is None."""
+
+    source: str | None
+    sink: str | None
+    version: str
+    node: str
+
+    @classmethod
+    def of(cls, settings: Enrichment) -> "_Layout":
+        topics = settings.source_topic, settings.sink_topic
+        fixed = (None if isinstance(topic, Column) else topic for topic in topics)
+        return cls(*fixed, settings.version, settings.node)
+
+
+def _with_values(parsed: DataFrame, settings: Enrichment) -> DataFrame:
+    """Add the values that differ by record, so that each is computed once however often used."""
     if set(settings.enricher).isdisjoint(METADATA_KEYS):
         collides = _has_overwritten_key(*settings.enricher)
     else:
         collides = is_object() if KIND in parsed.columns else F.lit(True)
-    given = {
-        "_now": settings.now(),
-        "_source": settings.source_topic,
-        "_sink": settings.sink_topic,
-        "_id_suffix": settings.id_suffix,
-        "_collides": collides,
-    }
-    per_record = {name: value for name, value in given.items() if isinstance(value, Column)}
-    fixed_topics = (None if name in per_record else given[name] for name in ("_source", "_sink"))
-    pieces = {
-        "_times": _times(settings.time_zone),
-        "_default_id": _default_id("_id_suffix" in per_record),
-        "_lineage": _lineage(*fixed_topics, settings.version),
-    }
-    return parsed.withColumns(per_record).withColumn("_gap", gap).withColumns(pieces)
+    given = {"_now": settings.now(), "_collides": collides}
+    for name, topic in (("_source", settings.source_topic), ("_sink", settings.sink_topic)):
+        if isinstance(topic, Column):
+            given[name] = json_text.quote(topic)
+    if settings.id_suffix is not None:
+        given["_id_suffix"] = settings.id_suffix
+    if settings.enricher:
+        types = (found.dataType for found in parsed.select(*settings.enricher.values()).schema)
+        texts = map(_canonical, settings.enricher.values(), types)
+        given["_custom"] = outline.of(dict(zip(settings.enricher, texts)))
+    return (
+        parsed.withColumns(given)
+        .withColumns(_value_texts(settings.time_zone, "_id_suffix" in given))
+        .withColumn("_enriched_size", _enriched_size(settings.version))
+    )
 
 
 def _with_stamp(parsed: DataFrame, settings: Enrichment) -> DataFrame:
-    """Add ``_stamp``, the members that enrichment sets on an object.
-
-    It is an outline only where the object has some of the same keys. Everywhere else it will
-    just be appended, so it is written flat from the start.
-    """
-    stamp = _standard_stamp(settings.version, settings.node)
-    for key, value in settings.enricher.items():
-        text = _canonical(value, parsed.select(value).schema[0].dataType)
-        stamp = F.concat(stamp, _members({key: text}))
-    gap = F.when(F.col("_collides"), "\n").otherwise(" ")
-    return _with_pieces(parsed, settings, gap).withColumn("_stamp", stamp)
+    return _with_values(parsed, settings).withColumn("_stamp", _stamp(_Layout.of(settings)))
 
 
 def _with_text(stamped: DataFrame, members: Column) -> DataFrame:
@@ -206,47 +220,39 @@ def _with_text(stamped: DataFrame, members: Column) -> DataFrame:
     return joined.withColumn("message", outline.enclose(F.col("_members"))).drop(*_WORKING_COLUMNS)
 
 
-def _members(values: Mapping[str, str | Column]) -> Column:
-    return outline.of(values, F.col("_gap"))
-
-
 @reused
 def _has_overwritten_key(*custom_keys: str) -> Column:
-    return outline.has_any([*OVERWRITTEN_KEYS, *custom_keys])
+    suspect = reduce(or_, map(F.col(OUTLINE).contains, _OVERWRITE_SIGNS))
+    return reduce(or_, map(outline.has, custom_keys), suspect & outline.has_any(OVERWRITTEN_KEYS))
 
 
 @reused
-def _times(time_zone: str) -> Column:
-    return _members(
-        {
-            "processed_at": json_text.concat('"', clock.iso_text("_now", time_zone), '"'),
-            "processing_timestamp": F.unix_millis("_now").cast("string"),
-        }
-    )
-
-
-@reused
-def _default_id(suffixed: bool) -> Column:
+def _value_texts(time_zone: str, suffixed: bool) -> dict[str, Column]:
     millis = F.unix_millis("_now").cast("string")
     if suffixed:
-        text = json_text.quote(F.concat_ws("_", F.lit("msg"), millis, "_id_suffix"))
+        default_id = json_text.quote(F.concat_ws("_", F.lit("msg"), millis, "_id_suffix"))
     else:
-        text = json_text.concat('"msg_', millis, '"')
-    return F.when(outline.has("message_id"), "").otherwise(_members({"message_id": text}))
+        default_id = json_text.concat('"msg_', millis, '"')
+    return {
+        "_iso": clock.iso_text("_now", time_zone),
+        "_millis": millis,
+        "_default_id": F.when(~outline.has("message_id"), default_id),
+        "_original_size": outline.size().cast("string"),
+    }
 
 
-@reused
-def _lineage(source: str | None, sink: str | None, version: str) -> Column:
-    def topic(fixed: str | None, column: str) -> str | Column:
-        return json_text.quote(F.col(column)) if fixed is None else json.dumps(fixed)
-
-    return _members(
-        {
-            "source_topic": topic(source, "_source"),
-            "destination_topic": topic(sink, "_sink"),
-            "enrichment_version": json.dumps(version),
-        }
-    )
+def _times() -> dict[str, Column]:
+    processed_at = json_text.concat('"', F.col("_iso"), '"')
+    return {"processed_at": processed_at, "processing_timestamp": F.col("_millis")}
+
+
+def _tags(source: str | None, sink: str | None, version: str, kind: str) -> dict[str, str | Column]:
+    return {
+        "source_topic": F.col("_source") if source is None else json.dumps(source),
+        "destination_topic": F.col("_sink") if sink is None else json.dumps(sink),
+        "enrichment_version": json.dumps(version),
+        "enrichment_type": json.dumps(kind),
+    }
 
 
 @reused
@@ -255,46 +261,48 @@ def _enriched_size(version: str) -> Column:
 
     The wire format measures it with the default topic names, whatever the real ones are.
     """
-    measured = {
-        "source_topic": json.dumps(DEFAULT_SOURCE),
-        "destination_topic": json.dumps(DEFAULT_SINK),
-        "enrichment_version": json.dumps(version),
-        "enrichment_type": json.dumps(ENRICHED),
-        "original_message_size": outline.size().cast("string"),
-    }
-    overwritten = ["processed_at", "processing_timestamp", *measured]
-    kept = F.when(F.col("_collides"), outline.without(overwritten)).otherwise(F.col(OUTLINE))
-    partly_enriched = F.concat(kept, "_times", "_default_id", outline.of(measured))
-    return F.octet_length(partly_enriched).cast("long")
+    measured = _times() | _tags(DEFAULT_SOURCE, DEFAULT_SINK, version, ENRICHED)
+    measured["original_message_size"] = F.col("_original_size")
+    kept = F.when(F.col("_collides"), outline.without(measured)).otherwise(F.col(OUTLINE))
+    added_id = F.coalesce(outline.length_of({"message_id": F.col("_default_id")}), F.lit(0))
+    return F.octet_length(kept).cast("long") + outline.length_of(measured) + added_id
 
 
 @reused
-def _standard_stamp(version: str, node: str) -> Column:
-    last = {
-        "enrichment_type": json.dumps(ENRICHED),
-        "original_message_size": outline.size().cast("string"),
-        "enriched_message_size": _enriched_size(version).cast("string"),
-        "processing_node": json.dumps(node),
+def _stamp(layout: _Layout) -> Column:
+    """The metadata members. Nearly always they are just appended, so they are written flat."""
+    default_id = F.coalesce(outline.of({"message_id": F.col("_default_id")}, " "), F.lit(""))
+    rest = _tags(layout.source, layout.sink, layout.version, ENRICHED) | {
+        "original_message_size": F.col("_original_size"),
+        "enriched_message_size": F.col("_enriched_size").cast("string"),
+        "processing_node": json.dumps(layout.node),
     }
-    return F.concat("_times", "_default_id", "_lineage", _members(last))
+    return F.concat(outline.of(_times(), " "), default_id, outline.of(rest, " "))
+
+
+def _stamp_outline() -> Column:
+    """The stamp with its line breaks. No value is nested, so every key in it starts a member."""
+    return F.regexp_replace("_stamp", r' (?="\w++": )', "\n")
 
 
 @reused
 def _enriched(*custom_keys: str) -> Column:
-    settled = outline.settle([*METADATA_KEYS, *custom_keys], F.concat(OUTLINE, "_stamp"))
-    appended = F.concat(outline.flat(), "_stamp")
-    return F.when(F.col("_collides"), outline.flat(settled)).otherwise(appended)
+    custom = ["_custom"] if custom_keys else []
+    doubled = F.concat(OUTLINE, _stamp_outline(), *custom)
+    settled = outline.flat(outline.settle([*METADATA_KEYS, *custom_keys], doubled))
+    appended = F.concat(outline.flat(), "_stamp", *map(outline.flat, custom))
+    return F.when(F.col("_collides"), settled).otherwise(appended)
 
 
 @reused
-def _envelope() -> Column:
+def _envelope(layout: _Layout) -> Column:
     report = {
         "error": json.dumps(ENVELOPE_ERROR),
         "original_message": F.col(ORIGINAL),
         "error_details": F.col(REASON),
     }
-    tag = {"enrichment_type": json.dumps(ENVELOPE)}
-    return F.concat(outline.of(report, " "), "_times", "_lineage", outline.of(tag, " "))
+    tags = _tags(layout.source, layout.sink, layout.version, ENVELOPE)
+    return outline.of(report | _times() | tags, " ")
 
 
 def _typed_columns(settings: Enrichment, enrichment_type: str) -> dict[str, Column]:
