@@ -16,7 +16,7 @@ _BYTES_PER_VALUE = 16
 
 
 class Lookup:
-    """A table with at most one row per key, prepared for joining to much larger tables.
+    """A table with one or few rows per key, prepared for joining to much larger tables.
 
     The rows are computed once and measured as they are written. If they fit in
     ``BROADCAST_BYTES`` they are broadcast, and the large side isn't shuffled at all.
@@ -68,12 +68,17 @@ def salted_join(facts: DataFrame, rows: DataFrame, keys: Sequence[str], how: str
         return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # Salting by input partition parts even identical rows, and is the same if a task reruns.
-    dealt = salted(facts, F.spark_partition_id() % salts)
+    dealt = salted(facts, F.pmod(_row_hash(facts), salts))
     copied = salted(rows, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Parts different rows within an input partition, and identical rows across partitions."""
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.xxhash64(*(rows[f"`{name}`"] for name in hashable), F.spark_partition_id())
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """A generous measure of the memory that a row takes in a broadcast."""
     size = F.lit(_BYTES_PER_VALUE * (len(rows.columns) + 1)).cast("long")
