@@ -28,12 +28,15 @@ def _spread(
     *,
     endless: bool = False,
 ) -> DataFrame:
-    """Give the records of ``path`` at least ``parallelism`` tasks, shuffling only if need be.
+    """Give the records of ``path`` at least ``parallelism`` tasks.
 
-    Large input splits well by itself and is left alone. Input whose splits would leave half
-    the cores idle is dealt out, since reading JSON costs several times as much as moving it.
+    A parallelism above 1 is always met, by a multiple of it that covers the cores: the size of
+    the path says nothing about where one topic, or the next micro-batch, lies in it.
+
+    Otherwise large input splits well by itself and is left alone. Input whose splits would leave
+    half the cores idle is dealt out, since reading JSON costs several times as much as moving it.
     Parquet splits only between row groups, so where its size leaves doubt, the tasks that get
-    any rows are counted on the scan ``row_groups``, which reads no column.
+    any of the records are counted on the scan ``row_groups``, which reads no payload.
 
     An ``endless`` stream is dealt out only on request: a number of tasks chosen for its first
     few files would hold back every later batch.
@@ -44,11 +47,13 @@ def _spread(
     size = filesystem.size(spark, path)
     cores = spark.sparkContext.defaultParallelism
     enough = max(cores, math.ceil(min(size, BATCH_BYTES) / _MAX_SPLIT_BYTES))
+    if parallelism > 1:
+        return records.repartition(parallelism * math.ceil(enough / parallelism))
     splits = max(1, min(size // _MIN_SPLIT_BYTES, enough))
     if row_groups is not None and splits > cores // 2 and size < cores * _MAX_SPLIT_BYTES:
         splits = max(1, row_groups.select(F.spark_partition_id()).distinct().count())
-    if parallelism > splits or (splits <= cores // 2 and size >= _MIN_SPREAD_BYTES):
-        return records.repartition(max(parallelism, enough))
+    if splits <= cores // 2 and size >= _MIN_SPREAD_BYTES:
+        return records.repartition(enough)
     return records
 
 
@@ -77,7 +82,8 @@ class Table:
         self, spark: SparkSession, topic: str | None = None, parallelism: int = 1
     ) -> DataFrame:
         """Like ``scan``, in enough tasks for work on every payload."""
-        return _spread(self.scan(spark, topic), self.path, parallelism, self.scan(spark))
+        records = self.scan(spark, topic)
+        return _spread(records, self.path, parallelism, records)
 
     def stream(
         self, spark: SparkSession, topic: str | None = None, parallelism: int = 1, *, endless=False
@@ -90,7 +96,7 @@ class Table:
             path = f"{folder}{slash}{{{name}}}"
         rows = _file_stream(spark, self.batch_bytes).schema(self.schema).parquet(path)
         records = self._records(rows, topic)
-        return _spread(records, self.path, parallelism, self.scan(spark), endless=endless)
+        return _spread(records, self.path, parallelism, self.scan(spark, topic), endless=endless)
 
     def _records(self, rows: DataFrame, topic: str | None) -> DataFrame:
         return rows if topic is None else rows.where(F.col("topic") == topic)
