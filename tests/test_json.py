@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.compare import rows_of
 from tests.model import wire_format
-from waybill.functions import codec, json_text, outline, plain_objects
+from waybill.functions import codec, deep_json, json_text, outline, plain_objects
 from waybill.operators.parse import KIND, REASON, canonical_text, may_mention, parse
 from waybill.sources import wire
 
@@ -149,3 +149,36 @@ def test_each_ill_formed_part_of_a_value_becomes_one_replacement(spark):
     values = [bytes(value) for value in itertools.product(edges, repeat=3)]
     decoded = spark.createDataFrame([(v,) for v in values], "v binary").select(wire.decode("v"))
     assert [row[0] for row in decoded.collect()] == [v.decode("utf-8", "replace") for v in values]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(_VALUES, _SPACINGS, st.integers(0, 40), st.sampled_from(["", *'{}[],:" 1']))
+def test_reading_without_recursion_agrees_with_the_standard_library(value, gaps, place, damage):
+    def reading(load, text):
+        try:
+            return repr(load(text))
+        except json.JSONDecodeError as error:
+            return codec._reason(error)
+
+    assert deep_json.dumps_flat(value, json.JSONEncoder()) == json.dumps(value)
+    sound = json.dumps(value, separators=gaps)
+    for text in (sound, sound[:place], sound[:place] + damage + sound[place + 1 :]):
+        flat = reading(lambda text: deep_json.loads_flat(text, json.JSONDecoder()), text)
+        assert flat == reading(json.loads, text)
+
+
+def test_depth_has_no_limit(spark):
+    def nested(core, depth=20_000):
+        return '{"": ' * depth + core + "}" * depth
+
+    payloads = [nested("1e0"), f"[{nested('1')}]", nested("1,"), nested("1")[:-1]]
+    assert _evaluate(spark, payloads, KIND, canonical_text()) == [
+        ("object", nested("1.0")),
+        ("array", payloads[1]),
+        *[("malformed", None)] * 2,
+    ]
+    text = F.col("payload")
+    same, other = (codec.equal(text, F.lit(nested(core))) for core in ("1", "true"))
+    paths = F.size(codec.inner_paths(F.lit(nested("1", 10_100))))
+    found = _evaluate(spark, payloads[:1], codec.canonical(text), same, other, paths)
+    assert found == [(nested("1.0"), True, False, 10_100)]

@@ -7,8 +7,10 @@ everything after that is done with Column expressions (see ``outline``).
 """
 
 import json
+import re
 import sys
 from collections import Counter
+from collections.abc import Iterator
 from decimal import Decimal
 
 import pyarrow as pa
@@ -17,21 +19,22 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from waybill.functions import plain_objects
+from waybill.functions import deep_json, plain_objects
 
 # The UDFs travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(deep_json)
 cloudpickle.register_pickle_by_value(plain_objects)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _READING = pa.struct(dict.fromkeys(("kind", "outline", "original", "reason"), pa.string()))
 _PEELED = pa.struct([pa.field("layers", pa.int32()), *_READING])
+_PIECES = pa.struct({"layers": pa.int32(), "whole": pa.bool_(), "pieces": pa.list_(pa.string())})
 _PATHS = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string(), "n": pa.int64()}))
 
 # The wording of ``error_details``, on which readers of envelopes match.
 _MISSING_REASON = "the JSON object must be str, bytes or bytearray, not NoneType"
 _ARRAY_REASON = "list indices must be integers or slices, not str"
 _SCALAR_REASON = "'{}' object has no attribute 'copy'"
-_DEPTH_REASON = "maximum recursion depth exceeded while decoding a JSON document"
 _TRAILING_COMMA_REASONS = {
     "Illegal trailing comma before end of object": (
         "Expecting property name enclosed in double quotes"
@@ -41,6 +44,8 @@ _TRAILING_COMMA_REASONS = {
 
 _ONE_LINE = json.JSONEncoder(check_circular=False)
 _LINE_PER_ITEM = json.JSONEncoder(separators=(",\n", ": "), check_circular=False)
+_OBJECT_START = re.compile(r'("\s*:\s*)?\{')
+_BRACE_OR_STRING = re.compile(r"""[{}]|"(?:[^"\\]++|\\.)*+"?|'(?:[^'\\\n]++|\\.)*+'""", re.DOTALL)
 _TYPE_NAMES = {
     dict: "object",
     list: "array",
@@ -79,24 +84,25 @@ def _read(text: str | None) -> tuple:
     if text is None:
         return rejected("missing", _MISSING_REASON)
     try:
-        value = json.loads(text)
-        if isinstance(value, dict):
-            return "object", _object_outline(value), None, None
-        if isinstance(value, list):
-            return rejected("array", _ARRAY_REASON, "".join(f"\n{json.dumps(x)}," for x in value))
-        return rejected("scalar", _SCALAR_REASON.format(type(value).__name__), json.dumps(value))
+        value = deep_json.loads(text)
     except json.JSONDecodeError as error:
         return rejected("malformed", _reason(error))
-    except RecursionError:
-        return rejected("malformed", _DEPTH_REASON)
+    if isinstance(value, dict):
+        return "object", _object_outline(value), None, None
+    if isinstance(value, list):
+        return rejected("array", _ARRAY_REASON, "".join(f"\n{_write(item)}," for item in value))
+    return rejected("scalar", _SCALAR_REASON.format(type(value).__name__), _write(value))
+
+
+def _write(value: object) -> str:
+    return deep_json.dumps(value, _ONE_LINE)
 
 
 def _object_outline(value: dict) -> str:
     if value and {dict, list}.isdisjoint(map(type, value.values())):
         return f"\n{_LINE_PER_ITEM.encode(value)[1:-1]},"
     # Nested items would get lines too, so the members are written one by one.
-    write = _ONE_LINE.encode
-    return "".join([f"\n{write(key)}: {write(item)}," for key, item in value.items()])
+    return "".join([f"\n{_write(key)}: {_write(item)}," for key, item in value.items()])
 
 
 @_udf(_READING)
@@ -121,21 +127,56 @@ def read(payloads: pa.Array) -> pa.Array:
 @_udf(_PEELED)
 def peel(payloads: pa.Array) -> pa.Array:
     """Like ``read``, after taking off every layer of string encoding; counts the layers."""
+    peeled = map(_innermost, _texts(payloads))
+    return pa.array([(layers, *reading) for _, layers, reading in peeled], _PEELED)
+
+
+def _innermost(text: str | None) -> tuple[str | None, int, tuple]:
+    layers, reading = 0, _read(text)
+    while reading[0] == "scalar" and reading[1].startswith('"'):
+        text = json.loads(text)
+        layers, reading = layers + 1, _read(text)
+    return text, layers, reading
 
-    def innermost(text):
-        layers, reading = 0, _read(text)
-        while reading[0] == "scalar" and reading[1].startswith('"'):
-            text = json.loads(text)
-            layers, reading = layers + 1, _read(text)
-        return layers, *reading
 
-    return pa.array([innermost(text) for text in _texts(payloads)], _PEELED)
+@_udf(_PIECES)
+def split_objects(payloads: pa.Array) -> pa.Array:
+    """The outermost objects, sound or not, that lie under all ``layers`` of string encoding.
+
+    ``whole`` says that the only one of the ``pieces`` is the entire text.
+    """
+
+    def split(payload):
+        text, layers, _ = _innermost(payload or "")
+        pieces = list(_outermost_objects(text))
+        # Unwrapping can leave half a surrogate pair, which only an escape can carry.
+        return layers, pieces == [text], [p.encode("utf-8", "backslashreplace") for p in pieces]
+
+    return pa.array(list(map(split, _texts(payloads))), _PIECES)
+
+
+def _outermost_objects(text: str) -> Iterator[str]:
+    """One that is never closed ends where a line begins with a brace. A member's value is none."""
+    end = 0
+    while opening := _OBJECT_START.search(text, end):
+        start, depth = opening.end() - 1, 0
+        for token in _BRACE_OR_STRING.finditer(text, start):
+            depth, end = depth + (token[0] == "{") - (token[0] == "}"), token.end()
+            if not depth:
+                break
+        piece, *later_lines = re.split(r"\r?\n(?=\{)", text[start:]) if depth else [text[start:end]]
+        if not opening[1]:
+            yield piece
+        if depth:
+            for line in later_lines:
+                yield from _outermost_objects(line)
+            return
 
 
 @_udf(pa.string())
 def canonical(texts: pa.Array) -> pa.Array:
     """The canonical spelling of valid JSON text."""
-    return pa.array([json.dumps(json.loads(text)) for text in _texts(texts)], pa.string())
+    return pa.array([_write(deep_json.loads(text)) for text in _texts(texts)], pa.string())
 
 
 @_udf(pa.bool_())
@@ -146,9 +187,12 @@ def equal(left: pa.Array, right: pa.Array) -> pa.Array:
         # Wrapped, so that ``true`` differs from 1; as text, NaN equals itself.
         return (spelling if spelling == "NaN" else Decimal(spelling),)
 
-    load = json.JSONDecoder(parse_int=number, parse_float=number, parse_constant=number).decode
+    def load(text):
+        return deep_json.loads(text, parse_int=number, parse_float=number, parse_constant=number)
+
     pairs = zip(_texts(left), _texts(right))
-    return pa.array([load(a) == load(b) if a and b else None for a, b in pairs], pa.bool_())
+    verdicts = [deep_json.equal(load(a), load(b)) if a and b else None for a, b in pairs]
+    return pa.array(verdicts, pa.bool_())
 
 
 @_udf(_PATHS)
@@ -170,4 +214,5 @@ def inner_paths(values: pa.Array) -> pa.Array:
                 pending += [(f"{path}/*", item) for item in value]
         return [(*place, n) for place, n in found.items()]
 
-    return pa.array([count(json.loads(text)) if text else [] for text in _texts(values)], _PATHS)
+    found = [count(deep_json.loads(text)) if text else [] for text in _texts(values)]
+    return pa.array(found, _PATHS)
