@@ -14,7 +14,15 @@ from pyspark.sql import types as T
 from waybill.functions import clock, codec, json_text, outline
 from waybill.functions.outline import OUTLINE
 from waybill.functions.reuse import reused
-from waybill.operators.parse import KIND, ORIGINAL, PARSED_COLUMNS, REASON, is_object, parse
+from waybill.operators.parse import (
+    KIND,
+    ORIGINAL,
+    PARSED_COLUMNS,
+    READING,
+    REASON,
+    is_object,
+    parse,
+)
 
 # The keys that enrichment sets, in the order in which they are written.
 METADATA_KEYS = (
@@ -70,7 +78,8 @@ class Enrichment:
         source_topic: The name of the source, or a column that gives it for each record.
         sink_topic: The name of the destination, or a column that gives it for each record.
         clock: The time of processing. By default it is the real time, read once per query or
-            micro-batch; a column such as the time of arrival makes reruns repeatable.
+            micro-batch; a column such as the time of arrival makes reruns repeatable. A null in
+            it fails the query.
         time_zone: The zone in which ``processed_at`` is written.
         node: The value of ``processing_node``.
         version: The value of ``enrichment_version``.
@@ -96,11 +105,17 @@ class Enrichment:
 
     def now(self) -> Column:
         """The instant with which a record is stamped."""
-        return F.current_timestamp() if self.clock is None else self.clock
+        if self.clock is None:
+            return F.current_timestamp()
+        return F.coalesce(self.clock, F.raise_error("A record's clock is null; give it a fallback"))
 
 
 def enrich(records: DataFrame, settings: Enrichment, payload: str = "payload") -> DataFrame:
-    """Add ``message``: the enriched payload if it is a JSON object, else an error envelope."""
+    """Add ``message``: the enriched payload if it is a JSON object, else an error envelope.
+
+    Records with a column that is named like a working column, such as ``_source``, are refused.
+    """
+    _refuse_clashes(records, (*PARSED_COLUMNS, READING))
     return with_message(parse(records, payload), settings).drop(*PARSED_COLUMNS)
 
 
@@ -188,8 +203,14 @@ class _Layout(NamedTuple):
         return cls(*fixed, settings.version, settings.node)
 
 
+def _refuse_clashes(records: DataFrame, reserved: tuple[str, ...]) -> None:
+    if clashes := [name for name in records.columns if name.lower() in reserved]:
+        raise ValueError(f"Enrichment would overwrite the columns {clashes}; rename them first")
+
+
 def _with_values(parsed: DataFrame, settings: Enrichment) -> DataFrame:
     """Add the values that differ by record, so that each is computed once however often used."""
+    _refuse_clashes(parsed, _WORKING_COLUMNS)
     if set(settings.enricher).isdisjoint(METADATA_KEYS):
         collides = _has_overwritten_key(*settings.enricher)
     else:

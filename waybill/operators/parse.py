@@ -10,6 +10,7 @@ KIND = "_kind"
 ORIGINAL = "_original"
 REASON = "_reason"
 PARSED_COLUMNS = (KIND, OUTLINE, ORIGINAL, REASON)
+READING = "_reading"
 
 
 def parse(records: DataFrame, payload: Column | str = "payload") -> DataFrame:
@@ -24,8 +25,8 @@ def parse(records: DataFrame, payload: Column | str = "payload") -> DataFrame:
 def with_reading(records: DataFrame, reading: Column, *extra_fields: str) -> DataFrame:
     """Spread a reading from ``codec`` over the parsed columns."""
     names = (*PARSED_COLUMNS, *extra_fields)
-    fields = {name: F.col(f"_reading.{name.removeprefix('_')}") for name in names}
-    return records.withColumn("_reading", reading).withColumns(fields).drop("_reading")
+    fields = {name: F.col(f"{READING}.{name.removeprefix('_')}") for name in names}
+    return records.withColumn(READING, reading).withColumns(fields).drop(READING)
 
 
 def objects(records: DataFrame, payload: Column | str = "payload") -> DataFrame:
