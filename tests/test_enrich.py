@@ -135,7 +135,43 @@ def test_enrichment_can_be_undone_unless_it_overwrote_something(spark):
     for row in restored:
         message = json.loads(row.sent)
         intact = message.keys().isdisjoint(wire_format.OVERWRITTEN)
-        assert row.size_matches == (row.restored_text == json.dumps(message)) == intact
+        assert (row.status == "verified") == (row.restored_text == json.dumps(message)) == intact
+
+
+def test_restoring_tells_chained_messages_and_envelopes_from_altered_ones(records):
+    def forwarded(texts, *topics):
+        return _messages(enrich(records(*texts), Enrichment(*topics, F.lit(NOW))))
+
+    # The lengths take the recorded size from three digits to four.
+    sent = [json.dumps({"note": "x" * length}) for length in (1, *range(600, 740, 5))]
+    *chained, envelope = forwarded(forwarded([*sent, "not json"], "in", "middle"), "middle", "out")
+    changed = chained[0].replace('"x"', '"xy"')
+    restored = recovery.originals(records(*chained, envelope, changed)).orderBy("id")
+    assert restored.select("restored_text", "status").collect() == [
+        *((text, "chained") for text in sent),
+        ("not json", "envelope"),
+        ('{"note": "xy"}', "altered"),
+    ]
+
+
+@pytest.mark.parametrize("payload", ["{}", "[]"])
+def test_a_null_clock_fails_instead_of_losing_the_record(records, payload):
+    settings = Enrichment(clock=F.when(F.col("id") > 0, F.lit(NOW)))
+    with pytest.raises(PySparkException, match="clock is null"):
+        _messages(enrich(records(payload), settings))
+
+
+@pytest.mark.parametrize("name", ["_source", "_Kind", "_reading"])
+def test_a_column_named_like_a_working_one_is_refused(records, name):
+    with pytest.raises(ValueError, match=name):
+        enrich(records("{}").withColumn(name, F.lit(1)), Enrichment())
+
+
+def test_an_object_of_any_depth_is_enriched(records):
+    deep = '{"a": [' * 10_000 + "1.5" + "]}" * 10_000
+    [message] = _messages(enrich(records(deep.replace(" ", "")), Enrichment(clock=F.lit(NOW))))
+    assert message.startswith(deep[:-1] + ', "processed_at": ')
+    assert f'"original_message_size": {len(deep)},' in message
 
 
 def test_each_metadata_key_is_overwritten_alone_and_its_lookalikes_are_not(spark):

@@ -5,6 +5,7 @@ import random
 
 from tests.model.messages import objects
 from waybill.functions import outline
+from waybill.operators.recovery import rescue
 from waybill.operators.repair import repair
 
 MENDABLE = {
@@ -26,9 +27,21 @@ MENDABLE = {
     '{"a": 1, "b": "half\\u00': ("cut_off", {"a": 1}),
     '{"a": "c:\\qux\\\\y\\n"}': ("stray_backslashes", {"a": "c:\\qux\\y\n"}),
     '{\n"a": "two\nlines"\n}': ("control_characters", {"a": "two\nlines"}),
+    '{"a":1, "b": "c:\\", "d": 4}': ("final_backslashes", {"a": 1, "b": "c:\\", "d": 4}),
+    '{"a": ["c:\\"]}': ("final_backslashes", {"a": ["c:\\"]}),
+    '{"a": "x\\"}", "b": 1,}': ("trailing_commas", {"a": 'x"}', "b": 1}),
+    '{"a": 1, "tags": ["x", "y"': ("cut_off", {"a": 1, "tags": ["x", "y"]}),
+    '{"a": 1, "b": {"c": [[true': ("cut_off", {"a": 1, "b": {"c": [[True]]}}),
+    '{"a": 1, "b": {"c": "whole"': ("cut_off", {"a": 1, "b": {"c": "whole"}}),
+    '{"a": [1], "b": 12 ': ("cut_off", {"a": [1], "b": 12}),
+    '{"a": [1], "key"': ("cut_off", {"a": [1]}),
+    """{'a': 'say "hi"', 'b': '\\\\'}""": ("single_quotes", {"a": 'say "hi"', "b": "\\"}),
+    '{"flag":1., "b": [2.], "c":"3.}"}': ("number_spelling", {"flag": 1.0, "b": [2.0], "c": "3.}"}),
+    '{"a": "bell\x07\x00\x1f"}': ("control_characters", {"a": "bell\x07\x00\x1f"}),
     "{'a': True, 'b': 2,}": ("single_quotes,python_literals,trailing_commas", {"a": True, "b": 2}),
 }
 HOPELESS = ["", "{", '{"a": 12', "WARN disk", "<a/>", '{"a": 1}{"b": 2}', "[1,]", '{"a": 1 "b": 2}']
+HOPELESS += ['{"a": 1, "b": "x"y", "c": 2}', '{"a": 1, "b": 2 "c": 3']
 
 
 def _repaired(spark, payloads):
@@ -67,3 +80,28 @@ def test_cut_off_messages_keep_only_true_values(spark, sample_tables):
     for bad, text in mended.items():
         kept = text.rstrip("]}")
         assert cut[bad].startswith(kept) and cut[bad][len(kept)] in ",]}"
+
+
+def test_rescue_unwraps_then_splits_then_mends(spark):
+    a, b = {"a": "}{"}, {"b": {"c": [2]}}
+    one, two = json.dumps(a), json.dumps(b)
+    cases = {
+        one + two: [("split", a), ("split", b)],
+        f"{one} ok": [("split", a)],
+        f"INFO it's {one}\r\n\n{two}}}": [("split", a), ("split", b)],
+        f"[1, {one}, [{two}]]": [("split", a), ("split", b)],
+        f'[{one}, {{"b": 1, "c": 2': [("split", a), ("split,repaired", {"b": 1})],
+        f'{{"b": 1, "c": "cut\n{two}': [("split,repaired", {"b": 1}), ("split", b)],
+        "{'a': '}{'}" + two: [("split,repaired", a), ("split", b)],
+        '{"b": 1,}': [("repaired", {"b": 1})],
+        json.dumps(json.dumps(one)): [("unwrapped", a)],
+        json.dumps(json.dumps([a, b])): [("unwrapped,split", a), ("unwrapped,split", b)],
+        json.dumps('{"b": "\ud800",}'): [("unwrapped,repaired", {"b": "\ud800"})],
+        **dict.fromkeys([one, None, "", "42", "[1]", '"words"', 'ice": {"os": "x"}, "n": 1}'], []),
+    }
+    records = spark.createDataFrame(list(enumerate(cases)), "id long, payload string")
+    assert sorted(rescue(records).select("id", "item_no", "method", outline.text()).collect()) == [
+        (number, item_no, method, json.dumps(message))
+        for number, items in enumerate(cases.values())
+        for item_no, (method, message) in enumerate(items, 1)
+    ]

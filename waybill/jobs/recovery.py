@@ -79,8 +79,8 @@ def repair_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame
 def rescue_unreadable_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Get as many messages as possible out of the unreadable source records.
 
-    Combines unwrapping, repairing and splitting, and names the ``method`` behind each enriched
-    message.
+    Each is unwrapped, split into its objects and mended, as far as needed; ``method`` lists the
+    steps behind each enriched message.
     """
     rescued = recovery.rescue(source_log(tables_dir).read(spark))
     return with_enriched_message(rescued, every_topic()).select(
@@ -92,8 +92,9 @@ def restore_original_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     """Rebuild the producers' messages from the enriched ones in the sink topics.
 
     That gives input for a replay after the source topics have expired. Each text is checked
-    against the size that enrichment recorded for it.
+    against the sizes that enrichment recorded, and its ``status`` is ``verified``, ``chained``
+    for one that passed through several jobs, ``envelope`` or ``altered``.
     """
     restored = recovery.originals(sink_log(tables_dir).read(spark))
-    columns = "sink_id", "source_topic", "restored_text", "size_matches"
+    columns = "sink_id", "source_topic", "restored_text", "status"
     return store(restored.select(*columns), new_folder(spark, "restored"))

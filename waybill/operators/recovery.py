@@ -1,15 +1,21 @@
 """Get back messages that were lost, batched or encoded by mistake."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import codec, outline
 from waybill.functions.outline import OUTLINE
 from waybill.operators import audit
 from waybill.operators.consume import envelopes
-from waybill.operators.enrich import ENRICHED, OVERWRITTEN_KEYS, Enrichment, with_enriched_message
+from waybill.operators.enrich import (
+    DEFAULT_SINK,
+    DEFAULT_SOURCE,
+    ENRICHED,
+    ENVELOPE_ERROR,
+    OVERWRITTEN_KEYS,
+    Enrichment,
+    with_enriched_message,
+)
 from waybill.operators.parse import (
     KIND,
     PARSED_COLUMNS,
@@ -20,6 +26,7 @@ from waybill.operators.parse import (
     with_reading,
 )
 from waybill.operators.repair import repair
+from waybill.plans import running
 from waybill.plans.workspace import stage, store
 from waybill.sources.folders import Table
 
@@ -36,12 +43,24 @@ def redeliver(sent_records: DataFrame, sink: Table, settings: Enrichment) -> Non
     """Enrich the messages that are missing from the topic log ``sink`` and append them to it.
 
     What is missing is judged from the log itself, so running this again, also after a failure
-    half-way, adds no message twice. New records name their origin in ``send_id``.
+    half-way, adds no message twice. New records name their origin in ``send_id``. They are spread
+    over the log's partitions, with ids and offsets above all earlier ones, in the order of sending.
     """
-    delivered = sink.read(sent_records.sparkSession, settings.sink_topic)
-    enriched = with_enriched_message(lost_messages(sent_records, delivered), settings)
-    enriched.select(
-        F.lit(settings.sink_topic).alias("topic"),
+    spark = sent_records.sparkSession
+    lost = stage(lost_messages(sent_records, sink.read(spark, settings.sink_topic)), "lost")
+    positions = ("sink_id", "partition_no", "offset_no")
+    first_id, partitions, first_offset = (
+        sink.scan(spark).select(*(F.zeroifnull(F.max(name) + 1) for name in positions)).first()
+    )
+    in_topic = lost.withColumn("topic", F.lit(settings.sink_topic))
+    numbered = running.with_preceding(
+        in_topic, ["topic"], F.col("send_id"), number=running.total(F.lit(1))
+    )
+    with_enriched_message(numbered, settings).select(
+        (first_id + F.col("number")).alias("sink_id"),
+        "topic",
+        F.pmod(F.xxhash64("trace_id"), F.lit(max(partitions, 1))).alias("partition_no"),
+        (first_offset + F.col("number")).alias("offset_no"),
         settings.now().alias("written_at"),
         F.col("message").alias("payload"),
         "send_id",
@@ -52,27 +71,58 @@ def originals(sink_records: DataFrame) -> DataFrame:
     """Undo enrichment: add each enriched message's ``source_topic`` and ``restored_text``.
 
     An id of the default form is taken off too, unless the recorded size shows that the producer
-    sent it. ``size_matches`` is false where the text hasn't that size: values of the producer's
-    were overwritten, or the message was changed afterwards.
+    sent it. ``status`` says how far the text can be trusted:
+
+    - ``verified``: it has the size that was recorded for the input.
+    - ``envelope``: a later job enriched an error envelope. The text is the unreadable payload in
+      it, which may be null.
+    - ``chained``: the input had been enriched before, and the message has the size recorded for
+      such a one. That vouches for the last job only, and takes node names to be equally long.
+    - ``altered``: values of the producer's were overwritten, or the message was changed later.
     """
     enriched = parse(sink_records).where(outline.holds("enrichment_type", ENRICHED))
     stripped = enriched.withColumns(
         {
             "source_topic": outline.string("source_topic"),
             "_recorded": outline.integer("original_message_size"),
+            "_chained": _has_size_of_chained_message(),
             OUTLINE: outline.without(OVERWRITTEN_KEYS),
         }
     )
     size_matches = outline.size().eqNullSafe(F.col("_recorded"))
     id_was_added = outline.member("message_id").rlike(r'\A"msg_-?\d++"\z') & ~size_matches
     restored = F.when(id_was_added, outline.without(["message_id"])).otherwise(F.col(OUTLINE))
+    status = (
+        F.when(size_matches, "verified")
+        .when(outline.holds("error", ENVELOPE_ERROR) & outline.has("original_message"), "envelope")
+        .when(F.col("_chained"), "chained")
+        .otherwise("altered")
+    )
+    wrapped = F.when(F.col("status") == "envelope", outline.string("original_message"))
     return (
         stripped.withColumn(OUTLINE, restored)
-        .withColumns({"restored_text": outline.text(), "size_matches": size_matches})
-        .drop("_recorded", *PARSED_COLUMNS)
+        .withColumn("status", status)
+        .withColumn("restored_text", wrapped.otherwise(outline.text()))
+        .drop("_recorded", "_chained", *PARSED_COLUMNS)
     )
 
 
+def _has_size_of_chained_message() -> Column:
+    """Whether the enriched size counts the last two keys, as it does if the input had them."""
+    topics = {"source_topic": f'"{DEFAULT_SOURCE}"', "destination_topic": f'"{DEFAULT_SINK}"'}
+    last_keys = ("enriched_message_size", "processing_node")
+
+    def size_without(*keys: str) -> Column:
+        return F.octet_length(outline.without([*topics, *keys])) + outline.length_of(topics)
+
+    def digits(number: Column) -> Column:
+        return F.length(number.cast("string"))
+
+    # The size that was overwritten lay between these two, and may have had a digit less.
+    recorded, least = outline.integer("enriched_message_size"), size_without(*last_keys)
+    return (size_without() - recorded).between(0, digits(recorded) - digits(least))
+
+
 def enclosed_objects(wrapped: DataFrame) -> DataFrame:
     """The intact objects in each ``original_message``, parsed, with their ``item_no`` from 1.
 
@@ -115,24 +165,25 @@ def unwrap(records: DataFrame) -> DataFrame:
 
 
 def rescue(records: DataFrame) -> DataFrame:
-    """The objects that unreadable records yield, each with ``item_no`` and its ``method``.
+    """The objects that unreadable records yield, each with ``item_no`` from 1 and its ``method``.
 
-    A record is ``unwrapped`` if it is an encoded string, ``repaired`` if it is one damaged
-    object, and otherwise ``split`` into the elements or lines that are objects.
+    A payload is ``unwrapped`` if it is an encoded string, then ``split`` into its outermost
+    objects, whatever stands around them, and each of those is ``repaired`` if it is damaged.
+    The method lists the steps that were needed.
     """
-    columns = records.columns
-    unreadable = stage(parse(records).where(~is_object()).select(*columns, KIND), "unreadable")
-    mended = stage(repair(unreadable).select(*columns, KIND, OUTLINE), "mended")
-    batches = unreadable.where(F.col(KIND) == "array").unionByName(
-        mended.where(~is_object()).drop(OUTLINE)
+    unreadable = parse(records).where(~is_object())
+    columns = records.drop("payload").columns
+    pieces = unreadable.withColumn("_split", codec.split_objects("payload")).select(
+        *columns,
+        F.when(F.col("_split.layers") > 0, "unwrapped").alias("_unwrapped"),
+        F.when(~F.col("_split.whole"), "split").alias("_split"),
+        F.posexplode("_split.pieces").alias("item_no", "payload"),
     )
-    by_method = {
-        "unwrapped": unwrap(unreadable).withColumn("item_no", F.lit(1)),
-        "repaired": mended.withColumn("item_no", F.lit(1)),
-        "split": enclosed_objects(batches.withColumn("original_message", F.col("payload"))),
-    }
-    found = (
-        rows.where(is_object()).select(*columns, OUTLINE, "item_no", F.lit(name).alias("method"))
-        for name, rows in by_method.items()
-    )
-    return reduce(DataFrame.union, found)
+    pieces = stage(pieces, "pieces")
+
+    def found(parsed: DataFrame, last_step: str | None) -> DataFrame:
+        method = F.concat_ws(",", "_unwrapped", "_split", F.lit(last_step)).alias("method")
+        item_no = (F.col("item_no") + 1).alias("item_no")
+        return parsed.where(is_object()).select(*columns, OUTLINE, item_no, method)
+
+    return found(parse(pieces), None).union(found(repair(pieces), "repaired"))

@@ -19,17 +19,37 @@ _PADDING = r"[\s\p{Z}\p{Cc}\p{Cf}]"
 
 def _outside_strings(text: Column, target: str, replacement: str) -> Column:
     """Replace ``target`` wherever it starts outside a string; it may capture one group, ``x``."""
-    skipped = rf'(?:{_STRING}|(?!{target.replace("(?<x>", "(?:")})[^"])*+'
+    skipped = rf'(?:(?!{target.replace("(?<x>", "(?:")})(?:{_STRING}|[^"]))*+'
     return F.regexp_replace(text, rf"(?s)\G({skipped}){target}", f"$1{replacement}")
 
 
+def _rewrite(text: Column, target: str, other: str, change: Callable[[Column], Column]) -> Column:
+    """Cut the text into ``target`` and ``other`` tokens, and ``change`` the former."""
+    tokens = F.regexp_extract_all(text, F.lit(f"(?s){target}|{other}"), 0)
+
+    def rewritten(token: Column) -> Column:
+        return F.when(token.rlike(rf"(?s)\A{target}"), change(token)).otherwise(token)
+
+    return F.array_join(F.transform(tokens, rewritten), "")
+
+
 def _padding(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{_PADDING}++|(?<=\}}){_PADDING}++\z", "")
 
 
 def _single_quotes(text: Column) -> Column:
-    requoted = _outside_strings(text, r"""'(?<x>(?:[^'"\\]++|\\.)*+)'""", '"${x}"')
-    return F.regexp_replace(requoted, r"(\\\\)|\\(')", "$1$2")
+    def requoted(token: Column) -> Column:
+        unescaped = F.regexp_replace(json_text.inner(token), r"""(\\\\)|\\(['"])""", "$1$2")
+        return json_text.concat('"', json_text.replace(unescaped, '"', r"\""), '"')
+
+    quoted = r"'(?:[^'\\]++|\\.)*+'"
+    return _rewrite(text, quoted, rf"""{_STRING}|".*+|'?[^"']*+""", requoted)
+
+
+def _final_backslashes(text: Column) -> Column:
+    """A backslash that swallows a string's closing quote, as at the end of a Windows path."""
+    member_ends = r'[\s}\]]*+(?:(?<=\})\z|,\s*+"\w[^"\\]*+"\s*+:)'
+    return _outside_strings(text, rf'(?<x>"(?:[^"\\]++|\\[^"])*+\\)"(?={member_ends})', r'${x}\\"')
 
 
 def _comments(text: Column) -> Column:
@@ -48,7 +68,8 @@ def _python_literals(text: Column) -> Column:
 
 def _number_spelling(text: Column) -> Column:
     unpadded = _outside_strings(text, r"(?<=[\s:,\[])(?:\+|(?<x>-?)0)0*(?=\d|Infinity)", "${x}")
-    return _outside_strings(unpadded, r"(?<=[\s:,\[])(?<x>-?)\.(?=\d)", "${x}0.")
+    led = _outside_strings(unpadded, r"(?<=[\s:,\[])(?<x>-?)\.(?=\d)", "${x}0.")
+    return _outside_strings(led, r"(?<=\d)\.(?=[eE]|\s*+[,}\]])", ".0")
 
 
 def _stray_backslashes(text: Column) -> Column:
@@ -58,9 +79,10 @@ def _stray_backslashes(text: Column) -> Column:
 
 def _control_characters(text: Column) -> Column:
     # Once white space between tokens is plain, what is left of it lies inside strings.
-    escaped = spaced = _outside_strings(text, r"[\t\n\r]", " ")
-    for raw, escape in (("\t", r"\t"), ("\n", r"\n"), ("\r", r"\r")):
-        escaped = json_text.replace(escaped, raw, escape)
+    spaced = _outside_strings(text, r"[\t\n\r]", " ")
+    escaped = _rewrite(
+        spaced, r"[\x00-\x1f]", r"[^\x00-\x1f]++", lambda c: F.format_string(r"\u%04x", F.ascii(c))
+    )
     return F.when(escaped == spaced, text).otherwise(escaped)
 
 
@@ -69,23 +91,42 @@ def _trailing_commas(text: Column) -> Column:
 
 
 def _cut_off(text: Column) -> Column:
-    finished_items = rf'(?:(?:{_STRING}|[^",}}\]])*+[,}}\]])*+'
-    finished_member = rf"\s*+{_STRING}\s*+:\s*+(?:{_STRING}|true|false|null)\s*+\z"
-    kept = F.regexp_extract(text, rf"(?s)\A(?=\{{){finished_items}(?:\{{?{finished_member})?", 0)
-    brackets = F.regexp_extract_all(F.regexp_replace(kept, _STRING, ""), F.lit(r"[{}\[\]]"), 0)
-    closers = F.aggregate(
-        brackets,
+    """Close the open brackets, leaving out only the beginning of a member that has no end."""
+    finished_items = rf'(?s)\A(?=\{{)(?:(?:{_STRING}|[^",}}\]])*+[,}}\]])*+'
+    unfinished = (
+        rf"(?:[\s{{\[]|{_STRING}\s*+:)*+"
+        rf"""(?:{_STRING}\s*+|"(?:[^"\\]++|\\.?)*+|'[^']*+|[\w.+-]*+)\z"""
+    )
+    # With each string as an "s", and one that isn't closed as a "?", only structure is left.
+    skeleton = F.regexp_replace(F.regexp_replace(text, f"(?s){_STRING}", "s"), '(?s)".*', "?")
+    value = r"\s*+(?:s|true|false|null|NaN|-?Infinity|-?[\d.eE+-]++\s)\s*+\z"
+    due = _closers(skeleton)
+    in_array = due.startswith("]") & skeleton.rlike(rf"[\[,]{value}")
+    kept = F.regexp_extract(text, finished_items, 0)
+    kept_due = _closers(F.regexp_replace(kept, f"(?s){_STRING}", ""))
+    return (
+        F.when(due == "", text)
+        .when(in_array | skeleton.rlike(f":{value}"), F.concat(text, due))
+        .when(~text.rlike(finished_items + unfinished), text)
+        .otherwise(F.concat(F.btrim(kept, F.lit(",")), kept_due))
+    )
+
+
+def _closers(skeleton: Column) -> Column:
+    """The brackets that a text without strings has yet to close, innermost first."""
+    return F.aggregate(
+        F.regexp_extract_all(skeleton, F.lit(r"[{}\[\]]"), 0),
         F.lit(""),
         lambda due, bracket: F.when(
             bracket.isin("{", "["), F.concat(F.translate(bracket, "{[", "}]"), due)
         ).otherwise(F.substr(due, F.lit(2))),
     )
-    return F.when(closers == "", text).otherwise(F.concat(F.btrim(kept, F.lit(",")), closers))
 
 
 # In the order of application.
 RULES: dict[str, Callable[[Column], Column]] = {
     "padding": _padding,
+    "final_backslashes": _final_backslashes,
     "single_quotes": _single_quotes,
     "comments": _comments,
     "bare_keys": _bare_keys,
