@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -17,6 +18,9 @@ from pyspark.sql.datasource import (
 )
 
 from waybill import Drop, Enrichment, Job, Kafka
+from waybill.sources.tables import SCHEMAS
+from waybill.streaming.latest import LatestMessages
+from waybill.streaming.lookups import takeover_broker
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +124,21 @@ def test_several_topics_need_a_subscription(spark, connector):
     assert subscribed.read(spark, None).count() == 1
     with pytest.raises(ValueError, match="subscribePattern"):
         Kafka(connector=connector).read(spark, None)
+
+
+def test_latest_messages_take_broker_records(spark, connector, tmp_path):
+    records = Kafka(connector=connector).read(spark, "in").fillna({"record_key": "k"})
+    later = records.withColumns({"offset_no": records.offset_no + 1, "payload": F.lit('{"n": 2}')})
+    tied = records.union(later).withColumn("received_at", F.current_timestamp())
+    latest = LatestMessages(spark, str(tmp_path), then_by=("partition_no", "offset_no"))
+    latest.apply(0, tied, Enrichment())
+    [row] = latest.read().collect()
+    assert (row.offset_no, json.loads(row.message)["n"]) == (2**40 + 1, 2)
+
+
+def test_a_takeover_names_a_start_for_every_partition(spark):
+    saved = [("g", "in", 0, 9), ("g", "in", 0, 5), ("g", "in", 7, 1), ("other", "in", 1, 3)]
+    rows = [(number, *commit, datetime(2025, 1, 1)) for number, commit in enumerate(saved)]
+    commits = spark.createDataFrame(rows, SCHEMAS["offset_commits"])
+    broker = takeover_broker(Kafka(), {"in": 2}, commits, "g")
+    assert json.loads(broker.options["startingOffsets"]) == {"in": {"0": 5, "1": -2}}

@@ -1,12 +1,13 @@
 """Many-to-one joins that hold up when one key has a large share of the many side."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waybill.plans.workspace import stage, stage_measured
+from waybill.plans.workspace import cached, stage, stage_measured
 
 BROADCAST_BYTES = 64 * 2**20
 MIN_ROWS_PER_SALT = 100_000
@@ -15,21 +16,15 @@ MAX_HOT_KEYS = 10_000
 _BYTES_PER_VALUE = 16
 
 
-class Lookup:
+class MeasuredRows:
     """A table with one or few rows per key, prepared for joining to much larger tables.
 
-    The rows are computed once and measured as they are written. If they fit in
-    ``BROADCAST_BYTES`` they are broadcast, and the large side isn't shuffled at all.
-    Otherwise the join is a shuffle in which the hot keys are salted.
-
-    Further aggregates of the rows can be taken on the way, and are kept in ``measured``.
+    If its measured size fits in ``BROADCAST_BYTES`` it is broadcast, and the large side isn't
+    shuffled at all. Otherwise the join is a shuffle in which the hot keys are salted.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, **measures: Column):
-        self.keys = list(keys)
-        size = F.sum(_row_bytes(rows))
-        self.rows, self.measured = stage_measured(rows, "lookup", size=size, **measures)
-        self.size = self.measured["size"] or 0
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: int | None):
+        self.rows, self.keys, self.size = rows, list(keys), size or 0
 
     @property
     def fits_broadcast(self) -> bool:
@@ -48,6 +43,25 @@ class Lookup:
         return salted_join(facts, self.rows, self.keys, how)
 
 
+class Lookup(MeasuredRows):
+    """Rows that are computed once into the shared folder, and measured as they are written.
+
+    Further aggregates of the rows can be taken on the way, and are kept in ``measured``.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str, **measures: Column):
+        size = F.sum(_row_bytes(rows))
+        rows, self.measured = stage_measured(rows, "lookup", size=size, **measures)
+        super().__init__(rows, keys, self.measured["size"])
+
+
+@contextmanager
+def cached_lookup(rows: DataFrame, *keys: str) -> Iterator[MeasuredRows]:
+    """Like a ``Lookup``, but in Spark's cache, so that a micro-batch leaves no files behind."""
+    with cached(rows):
+        yield MeasuredRows(rows, keys, rows.select(F.sum(_row_bytes(rows))).first()[0])
+
+
 def salted_join(facts: DataFrame, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys``, dealing the facts of each hot key out over several tasks.
 

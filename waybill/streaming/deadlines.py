@@ -1,16 +1,18 @@
 """Follow a job's input and output together, and flag messages that aren't delivered in time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.operators.audit import traced
-from waybill.plans.lookup import salted_join
-from waybill.sources.batch_tables import MergeTable
+from waybill.plans.lookup import cached_lookup, salted_join
+from waybill.plans.workspace import cached
+from waybill.sources.batch_tables import LayeredTable
 
 _SCHEMA = "trace_id string, slot long, micros long, send_id long, first_written_at timestamp"
-_MOMENT = ["trace_id", "slot", "micros"]
-_DAY_MICROS = 86_400_000_000
+_SLOT = ["trace_id", "slot"]
+_MOMENT = [*_SLOT, "micros"]
+_EVENT = [*_MOMENT, "send_id"]
 
 
 class DeadlineTable:
@@ -18,11 +20,12 @@ class DeadlineTable:
 
     The margin applies in both directions, because clocks differ. A stream-stream outer join
     would need watermarks, and would neither count late rows nor ever decide the last ones. So
-    sends and deliveries are kept in a table by day, a send is overdue until a match turns up,
-    and each batch decides again just the days that it touches.
+    sends and deliveries are kept in a table, and a send is overdue until a match turns up. A
+    batch decides again just its own traces and slots, and writes only what is new or changed.
 
     A send is stored at the start of its margin. Slots are as long as the whole margin, and
-    each delivery is also stored in the slot before its own, so all matches share a slot.
+    each delivery is also stored in the slot before its own, so all matches share a slot. A slot
+    is named by its first second.
     """
 
     def __init__(self, spark: SparkSession, path: str, seconds: int = 15):
@@ -30,25 +33,21 @@ class DeadlineTable:
             raise ValueError(f"The deadline must be at least one second, not {seconds}")
         self._margin = seconds * 1_000_000
         self._span = 2 * self._margin
-        day = F.floor(F.col("slot") * self._span / _DAY_MICROS)
-        self.table = MergeTable(spark, path, _SCHEMA, day)
+        self.table = LayeredTable(spark, path, _SCHEMA, _earliest, span=("slot", "slot"))
 
     def writer(self, sent_records: DataFrame, sink_records: DataFrame) -> DataStreamWriter:
         """Follow two streams of raw records. Those without a ``trace_id`` are ignored."""
-        slot = F.expr(f"(micros - pmod(micros, {self._span})) div {self._span}")
         sends = traced(sent_records).select(
             "trace_id", (F.unix_micros("sent_at") - self._margin).alias("micros"), "send_id"
         )
         deliveries = traced(sink_records).select(
             "trace_id", F.unix_micros("written_at").alias("micros")
         )
-        events = sends.withColumn("slot", slot).unionByName(
-            deliveries.withColumn("slot", F.explode(F.array(slot - 1, slot))),
+        events = sends.withColumn("slot", self._slot()).unionByName(
+            deliveries.withColumn("slot", F.explode(F.array(self._slot(back=1), self._slot()))),
             allowMissingColumns=True,
         )
-        return events.writeStream.foreachBatch(
-            lambda batch, batch_id: self.table.merge(batch_id, batch, self._decide)
-        )
+        return events.writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
         """The current verdicts."""
@@ -56,15 +55,30 @@ class DeadlineTable:
         sends = self.table.read().where(F.col("send_id").isNotNull())
         return sends.select("send_id", "trace_id", "first_written_at", overdue)
 
-    def _decide(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _slot(self, back: int = 0) -> Column:
+        return F.expr(f"(micros - pmod(micros, {self._span}) - {back * self._span}) div 1000000")
+
+    def _apply(self, new: DataFrame, batch_id: int) -> None:
+        with cached(new), cached_lookup(new.select(*_SLOT).distinct(), *_SLOT) as slots:
+            stored = slots.attach(self.table.near(slots.rows, 0), "semi", rereadable=True)
+            events = (
+                stored.withColumn("known", F.lit(True))
+                .unionByName(new, allowMissingColumns=True)
+                .groupBy(*_EVENT)
+                .agg(F.min("first_written_at").alias("before"), F.max("known").alias("known"))
+            )
+            with cached(events):
+                changed = F.col("known").isNull() | ~F.equal_null("first_written_at", "before")
+                self.table.merge(batch_id, self._decide(events).where(changed))
+
+    def _decide(self, events: DataFrame) -> DataFrame:
         """Give each send the next delivery in its slot, by sorting instead of pairing them."""
-        events = stored.drop("first_written_at").unionByName(new)
         micros, is_delivery = F.col("micros"), F.col("send_id").isNull()
         moments = events.groupBy(*_MOMENT).agg(
             F.min(F.when(is_delivery, micros)).alias("delivery"),
             F.bool_or(~is_delivery).alias("has_send"),
         )
-        from_here_on = Window.partitionBy("trace_id", "slot").orderBy(micros.desc())
+        from_here_on = Window.partitionBy(*_SLOT).orderBy(micros.desc())
         matches = (
             moments.withColumn("next", F.min("delivery").over(from_here_on))
             .where(F.col("has_send") & (F.col("next") - micros <= self._span))
@@ -72,3 +86,8 @@ class DeadlineTable:
         )
         verdicts = salted_join(events.where(~is_delivery), matches, _MOMENT, "left")
         return verdicts.unionByName(events.where(is_delivery), allowMissingColumns=True)
+
+
+def _earliest(versions: DataFrame) -> DataFrame:
+    """Further deliveries can only bring a send's first match forward."""
+    return versions.groupBy(*_EVENT).agg(F.min("first_written_at").alias("first_written_at"))

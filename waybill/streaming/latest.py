@@ -1,5 +1,7 @@
 """A table of the newest message of each key, kept up to date from a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +12,6 @@ from waybill.operators.parse import KIND, parse
 from waybill.sources.batch_tables import LayeredTable
 
 _KEY = ("topic", "record_key")
-_SCHEMA = "topic string, record_key string, record_id long, received_at timestamp, message string"
 
 
 class LatestMessages:
@@ -18,10 +19,16 @@ class LatestMessages:
 
     A null payload deletes its key. The deletion is stored as a row without a message, so that
     an older record which turns up later can't bring the key back.
+
+    The integer columns ``then_by`` order the records of one instant; for Kafka, partition and
+    offset do.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = LayeredTable(spark, path, _SCHEMA, _newest)
+    def __init__(self, spark: SparkSession, path: str, then_by: Sequence[str] = ("record_id",)):
+        self._then_by = then_by
+        position = "".join(f"`{name}` long, " for name in then_by)
+        schema = f"topic string, record_key string, {position}received_at timestamp, message string"
+        self.table = LayeredTable(spark, path, schema, self._newest)
 
     def writer(self, records: DataFrame, settings: Enrichment) -> DataStreamWriter:
         """Merge a stream of records. Those without a key or with a bad payload are ignored."""
@@ -33,7 +40,7 @@ class LatestMessages:
         """Merge one batch. Only each key's newest record is enriched."""
         parsed = parse(records.dropna(subset="record_key"))
         usable = parsed.where(F.col(KIND).isin("object", "missing"))
-        winners = _newest(usable.select(*records.drop("payload").columns, OUTLINE))
+        winners = self._newest(usable.select(*records.drop("payload").columns, OUTLINE))
         changes = with_enriched_message(winners, settings).select(*self.table.schema.names)
         self.table.merge(batch_id, changes)
 
@@ -41,8 +48,7 @@ class LatestMessages:
         """The keys that aren't deleted."""
         return self.table.read().dropna(subset="message")
 
-
-def _newest(rows: DataFrame) -> DataFrame:
-    values = F.struct(*rows.drop(*_KEY).columns)
-    winner = F.max_by(values, F.struct("received_at", "record_id"))
-    return rows.groupBy(*_KEY).agg(winner.alias("winner")).select(*_KEY, "winner.*")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*rows.drop(*_KEY).columns)
+        winner = F.max_by(values, F.struct("received_at", *self._then_by))
+        return rows.groupBy(*_KEY).agg(winner.alias("winner")).select(*_KEY, "winner.*")

@@ -1,14 +1,18 @@
 """Streaming jobs that consult a table of any size.
 
-The table is read once, when the job starts. The join is made per micro-batch, where a
-``Lookup`` can find and salt that batch's hot keys if the table is too large to broadcast.
+The table is read once, when the job starts. The join is made per micro-batch, so that a table
+that is too large to broadcast can be cut down to the batch's keys, and hot keys can be salted.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+import json
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,11 +21,18 @@ from waybill.operators.enrich import Enrichment, with_message
 from waybill.operators.parse import parse
 from waybill.operators.partitions import PARTITION, latest_commits
 from waybill.operators.profiles import attributes, newest
-from waybill.plans.lookup import Lookup
+from waybill.plans.lookup import Lookup, cached_lookup
 from waybill.plans.workspace import cached
 from waybill.sources.batch_tables import AppendTable
+from waybill.sources.kafka import Kafka
 from waybill.streaming.job import Job
 
+# The most start offsets that go into the filter on a scan. A join applies any others.
+PUSHED_OFFSETS = 256
+
+# How the Kafka connector is told to start a partition at its earliest offset.
+_EARLIEST = -2
+
 
 def profile_writer(
     records: DataFrame, profiles: DataFrame, settings: Enrichment, sink: AppendTable
@@ -45,23 +56,59 @@ def profile_writer(
 def takeover_writer(
     job: Job, records: DataFrame, commits: DataFrame, group: str, sink: AppendTable
 ) -> DataStreamWriter:
-    """Run a job from the offsets that the reader ``group`` saved last.
+    """Run a job on a stored log from the offsets that the reader ``group`` saved last.
 
-    Partitions in which the group has no commit are read from their earliest record.
+    Partitions in which the group has no commit are read from their earliest record. The offsets
+    reach the scan, which skips the row groups that lie wholly before them.
     """
-    saved = latest_commits(commits.where(F.col("group_name") == group)).drop("group_name")
-    starts = Lookup(saved, *PARTITION)
+    starts = Lookup(_saved_offsets(commits, group), *PARTITION)
     is_due = F.col("next_offset").isNull() | (F.col("offset_no") >= F.col("next_offset"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with _joined(batch, starts) as joined:
             sink.append(batch_id, job.transform(joined.where(is_due)))
 
-    return records.writeStream.foreachBatch(write)
+    return records.where(_may_be_due(starts.rows)).writeStream.foreachBatch(write)
+
+
+def takeover_broker(
+    broker: Kafka, partition_counts: Mapping[str, int], commits: DataFrame, group: str
+) -> Kafka:
+    """The broker as a source that starts at the offsets that the reader ``group`` saved last.
+
+    The connector wants a start for every partition that it reads, so each subscribed topic's
+    number of partitions must be given. Those without a commit start at their earliest record.
+    """
+    starts = {topic: dict.fromkeys(range(n), _EARLIEST) for topic, n in partition_counts.items()}
+    saved = _saved_offsets(commits.where(F.col("topic").isin(list(starts))), group)
+    for topic, partition, offset in saved.toLocalIterator():
+        if partition in starts[topic]:
+            starts[topic][partition] = offset
+    return replace(broker, options={**broker.options, "startingOffsets": json.dumps(starts)})
+
+
+def _saved_offsets(commits: DataFrame, group: str) -> DataFrame:
+    return latest_commits(commits.where(F.col("group_name") == group)).drop("group_name")
+
+
+def _may_be_due(starts: DataFrame) -> Column:
+    """Plain comparisons that rule out the consumed records of the partitions read furthest."""
+    tests = defaultdict(list)
+    for topic, partition, offset in starts.orderBy(F.desc("next_offset")).take(PUSHED_OFFSETS):
+        tests[topic].append((F.col("partition_no") != partition) | (F.col("offset_no") >= offset))
+    by_topic = ((F.col("topic") != topic) | reduce(and_, own) for topic, own in tests.items())
+    return reduce(and_, by_topic, F.lit(True))
 
 
 @contextmanager
 def _joined(batch: DataFrame, lookup: Lookup) -> Iterator[DataFrame]:
-    """The batch with its lookup rows. It is cached while a salted join needs it twice."""
-    with nullcontext() if lookup.fits_broadcast else cached(batch):
-        yield lookup.attach(batch, rereadable=True)
+    """The batch with its lookup rows. Only a batch with very many keys shuffles the whole table."""
+    if lookup.fits_broadcast:
+        yield lookup.attach(batch)
+        return
+    with cached(batch), cached_lookup(batch.select(*lookup.keys).distinct(), *lookup.keys) as keys:
+        if not keys.fits_broadcast:
+            yield lookup.attach(batch, rereadable=True)
+            return
+        with cached_lookup(keys.attach(lookup.rows, "semi"), *lookup.keys) as needed:
+            yield needed.attach(batch, rereadable=True)

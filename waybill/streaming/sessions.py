@@ -6,12 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.functions import outline
 from waybill.operators.parse import parse
+from waybill.plans.lookup import cached_lookup
 from waybill.plans.workspace import cached
-from waybill.sources.batch_tables import MergeTable
+from waybill.sources.batch_tables import LayeredTable
 
 _SCHEMA = (
     "user_id string, session_start long, session_end long, messages long, purchases long, "
-    "reported_duration long"
+    "reported_duration long, deleted boolean"
 )
 # How the figures of pieces combine into those of their session.
 _FIGURES = {
@@ -21,7 +22,8 @@ _FIGURES = {
     "purchases": F.sum,
     "reported_duration": F.max,
 }
-_DAY_SECONDS = 86_400
+_KEY = ("user_id", "session_start")
+_SPAN = ("session_start", "session_end")
 
 
 class SessionTable:
@@ -29,15 +31,15 @@ class SessionTable:
 
     Spark's session windows need a watermark, which would drop late records. Here the table
     itself is the state: any stored session can grow, and sessions that a late record joins are
-    replaced by one. Only the days on which changed sessions start are written again.
+    replaced by one. A batch reads only the layers that come within a gap of its messages, and
+    writes only the sessions that it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 1800):
         if gap_seconds < 1:
             raise ValueError(f"The gap must be at least one second, not {gap_seconds}")
         self._gap = gap_seconds
-        day = F.floor(F.col("session_start") / _DAY_SECONDS)
-        self.table = MergeTable(spark, path, _SCHEMA, day)
+        self.table = LayeredTable(spark, path, _SCHEMA, _latest, _SPAN)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Add a stream of records. Those without a user or an event time are ignored."""
@@ -45,15 +47,19 @@ class SessionTable:
 
     def apply(self, batch_id: int, records: DataFrame) -> None:
         """Add one batch."""
-        with cached(self._pieces(records)) as pieces:
-            stored = self._within_reach(pieces).withColumn("is_new", F.lit(False))
+        with (
+            cached(self._pieces(records)) as pieces,
+            cached_lookup(pieces.select("user_id").distinct(), "user_id") as users,
+        ):
+            nearby = users.attach(self.table.near(pieces, self._gap), "semi", rereadable=True)
+            stored = _live(_latest(nearby)).withColumn("is_new", F.lit(False))
             changes = self._stitch(stored.unionByName(pieces.withColumn("is_new", F.lit(True))))
-            self.table.upsert(batch_id, changes, ["user_id", "session_start"])
+            self.table.merge(batch_id, changes)
 
     def read(self) -> DataFrame:
         """All sessions so far. ``reported_duration`` is the longest that a logout claimed."""
-        times = {name: F.timestamp_seconds(name) for name in ("session_start", "session_end")}
-        return self.table.read().withColumns(times)
+        times = {name: F.timestamp_seconds(name) for name in _SPAN}
+        return _live(self.table.read()).withColumns(times)
 
     def _pieces(self, records: DataFrame) -> DataFrame:
         """Sum messages up by user and slot of one gap's length; no session breaks inside one.
@@ -78,19 +84,6 @@ class SessionTable:
         pieces = messages.groupBy("user_id", slot).agg(*figures)
         return pieces.dropna(subset="session_start").drop("slot")
 
-    def _within_reach(self, pieces: DataFrame) -> DataFrame:
-        """The stored sessions that the new pieces of their user might touch."""
-        reach = pieces.groupBy(F.col("user_id").alias("active_user")).agg(
-            (F.min("session_start") - self._gap).alias("earliest"),
-            (F.max("session_end") + self._gap).alias("latest"),
-        )
-        touches = (
-            (F.col("user_id") == F.col("active_user"))
-            & (F.col("session_end") >= F.col("earliest"))
-            & (F.col("session_start") <= F.col("latest"))
-        )
-        return self.table.read().join(reach, touches, "left_semi")
-
     def _stitch(self, pieces: DataFrame) -> DataFrame:
         """The sessions that have a new piece, and the stored ones they absorb as ``deleted``."""
         in_order = Window.partitionBy("user_id").orderBy("session_start", "is_new")
@@ -107,3 +100,13 @@ class SessionTable:
         }
         merged = numbered.withColumns(figures | {"grew": F.bool_or("is_new").over(session)})
         return merged.where(F.when(F.col("deleted"), ~F.col("is_new")).otherwise(F.col("grew")))
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    """Sessions only grow until they are deleted, so the greatest values are the latest."""
+    greatest = (F.max(name).alias(name) for name in versions.drop(*_KEY).columns)
+    return versions.groupBy(*_KEY).agg(*greatest)
+
+
+def _live(sessions: DataFrame) -> DataFrame:
+    return sessions.where(~F.col("deleted")).drop("deleted")
