@@ -48,16 +48,17 @@ def first_sent(sent: DataFrame) -> DataFrame:
 def summary(sent: DataFrame, delivered: DataFrame, settings: Enrichment) -> DataFrame:
     """One row: the numbers of ``sent`` and ``delivered`` records, and of each of ``FAULTS``."""
     originals = Lookup(first_sent(sent), "trace_id")
-    checks = {
-        "changed_fields": _any_field_changed(),
+    of_metadata = {
         "null_metadata": _lacks_metadata(),
         "wrong_tags": ~_has_tags(settings),
         "bad_sizes": ~_has_plausible_sizes(),
     }
+    checks = ("changed_fields", *of_metadata)
+    checked = delivered.select("trace_id", OUTLINE).withColumns(of_metadata)
     per_trace = (
-        originals.attach(delivered.select("trace_id", OUTLINE))
+        originals.attach(_for_joining(checked, originals))
         .withColumn("_unmatched", _unmatched_lines())
-        .select("trace_id", "sends", *(check.alias(name) for name, check in checks.items()))
+        .select("trace_id", "sends", _any_field_changed().alias("changed_fields"), *of_metadata)
         .groupBy("trace_id", "sends")
         .agg(F.count("*").alias("delivered"), *(F.count_if(name).alias(name) for name in checks))
         .withColumn("matched", F.least("delivered", F.zeroifnull("sends")))
@@ -81,7 +82,8 @@ def verify(sent: DataFrame, delivered: DataFrame, settings: Enrichment) -> None:
 def changed_fields(sent: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row per delivered record and sent field that it lost or holds with another value."""
     originals = Lookup(first_sent(sent), "trace_id")
-    paired = originals.attach(delivered.select("sink_id", "trace_id", OUTLINE), "inner")
+    members = _for_joining(delivered.select("sink_id", "trace_id", OUTLINE), originals)
+    paired = originals.attach(members, "inner")
     key = outline.line_key("_line")
     suspects = paired.withColumn("_line", F.explode(_unmatched_lines())).select(
         "sink_id",
@@ -139,6 +141,13 @@ def envelope_balance(sent_records: DataFrame, sink_records: DataFrame) -> DataFr
     return counts.withColumn("verdict", verdict)
 
 
+def _for_joining(delivered: DataFrame, originals: Lookup) -> DataFrame:
+    """Keep the metadata, which is most of a message and is never compared, out of a shuffle."""
+    if originals.fits_broadcast:
+        return delivered
+    return delivered.withColumn(OUTLINE, outline.without(OVERWRITTEN_KEYS))
+
+
 def _unmatched_lines() -> Column:
     """The sent members that weren't delivered letter for letter. Only these need comparing."""
     expected = outline.lines(outline.without(OVERWRITTEN_KEYS, "sent_outline"))
