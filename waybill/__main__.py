@@ -6,11 +6,10 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
-from waybill import Drop, Enrichment, Job, Kafka, LineFolder, build_session, jobs
+from waybill import build_session, jobs, launch
 
 
 def ready_made_jobs() -> dict[str, Callable]:
@@ -25,45 +24,13 @@ def ready_made_jobs() -> dict[str, Callable]:
     }
 
 
-def _key_value(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not (key and equals):
-        raise argparse.ArgumentTypeError("expected KEY=VALUE")
-    return key, value
-
-
 def _arguments() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waybill", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     enrich = commands.add_parser("enrich", help="stream one topic into another, enriched")
-    enrich.set_defaults(action=_enrich)
-    option = enrich.add_argument
-    option("--progress", required=True, help="shared folder in which the job saves its progress")
-    option("--servers", default=Kafka.servers, help="Kafka bootstrap servers")
-    option("--group", default=Kafka.group, help="prefix of the Kafka consumer group")
-    option(
-        "--kafka-option",
-        type=_key_value,
-        action="append",
-        default=[],
-        metavar="KEY=VALUE",
-        help="a further option of the Kafka connector; may be repeated",
-    )
-    option("--source-folder", help="read JSON line files from here instead of Kafka")
-    option("--sink-folder", help="write JSON line files here instead of Kafka")
-    option("--source-topic", default=Enrichment.source_topic)
-    option("--sink-topic", default=Enrichment.sink_topic)
-    option("--drop", choices=[rule.value for rule in Drop], default=Drop.NOTHING.value)
-    option("--parallelism", type=int, default=1, help="least number of tasks per micro-batch")
-    option("--node", default=Enrichment.node, help="value of processing_node")
-    option("--enrichment-version", default=Enrichment.version, help="value of enrichment_version")
-    option("--time-zone", default=Enrichment.time_zone, help="zone of processed_at")
-    option("--on-scalar", choices=["envelope", "fail"], default=Enrichment.on_scalar)
-    option("--forward", action="store_true", help="copy payloads without enriching them")
-    option("--name", help="name of the query in Spark's logs and progress reports")
-    option("--interval", default=Job.interval, help="time between micro-batches, like '30 seconds'")
-    option("--once", action="store_true", help="stop after what has already arrived")
+    enrich.set_defaults(action=launch.run)
+    launch.add_options(enrich)
 
     run = commands.add_parser("run", help="run a ready-made job on a folder of tables")
     run.set_defaults(action=_run)
@@ -73,34 +40,6 @@ def _arguments() -> argparse.ArgumentParser:
     return parser
 
 
-def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
-    broker = Kafka(args.servers, args.group, dict(args.kafka_option))
-    source = LineFolder(args.source_folder) if args.source_folder else broker
-    sink = LineFolder(args.sink_folder) if args.sink_folder else broker
-    settings = Enrichment(
-        args.source_topic,
-        args.sink_topic,
-        time_zone=args.time_zone,
-        node=args.node,
-        version=args.enrichment_version,
-        on_scalar=args.on_scalar,
-    )
-    job = Job(
-        settings,
-        Drop(args.drop),
-        args.parallelism,
-        enrich=not args.forward,
-        name=args.name,
-        interval=args.interval,
-    )
-    if args.once:
-        job.run(spark, source, sink, args.progress)
-        return
-    # An interrupt is the regular end of an endless job.
-    with suppress(KeyboardInterrupt):
-        job.run(spark, source, sink, args.progress, endless=True)
-
-
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     result = ready_made_jobs()[args.job](spark, args.tables)
     if args.output:

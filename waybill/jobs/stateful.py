@@ -7,6 +7,7 @@ from waybill.operators.enrich import DEFAULT_SINK, DEFAULT_SOURCE, with_message
 from waybill.plans.workspace import new_folder
 from waybill.sources.tables import table
 from waybill.streaming import windows
+from waybill.streaming.activity import RecentActivity
 from waybill.streaming.deadlines import DeadlineTable
 from waybill.streaming.heavy_users import HeavyUsers
 from waybill.streaming.latest import LatestMessages
@@ -75,6 +76,20 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.read()
 
 
+def stream_recent_activity(
+    spark: SparkSession, tables_dir: str, history_seconds: int = 3600
+) -> DataFrame:
+    """Give each message a summary of what its user did in the hour before.
+
+    Returns the number of those messages, the sum of their purchases, and the last action with
+    its age. A late message corrects the rows that come after it.
+    """
+    folder = new_folder(spark, "activity")
+    activity = RecentActivity(spark, f"{folder}/table", history_seconds)
+    drain(activity.writer(source_log(tables_dir).stream(spark)), f"{folder}/progress")
+    return activity.read()
+
+
 def stream_delivery_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check each sent message for a delivery within fifteen seconds of it.
 

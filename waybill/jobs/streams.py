@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions import outline
+from waybill.functions import json_text, outline
 from waybill.jobs.common import at_arrival, deliver, every_topic, outcomes, sink_log, source_log
+from waybill.launch import launch
 from waybill.operators import routing
 from waybill.operators.consume import typed_fields
-from waybill.operators.enrich import DEFAULT_SINK, DEFAULT_SOURCE, Enrichment
+from waybill.operators.enrich import DEFAULT_SINK, DEFAULT_SOURCE, ENRICHED, Enrichment
 from waybill.operators.filters import Drop
 from waybill.operators.parse import is_object, parse
 from waybill.plans.workspace import new_folder
@@ -100,6 +101,32 @@ def stream_enrich_wall_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def launch_with_unique_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start the job as the command line does, with default ids that no two records share.
+
+    On the real clock a whole micro-batch has one instant, so ``--unique-ids`` adds each record's
+    topic, partition and offset. Returns the sink's lines, with that ``id_suffix`` or else the id
+    that the message brought along.
+    """
+    folder = new_folder(spark, "launch")
+    sink = LineFolder(f"{folder}/sink")
+    paths = f"--source-log={source_log(tables_dir).path}", f"--sink-folder={sink.path}"
+    launch(spark, [*paths, f"--progress={folder}/progress", "--unique-ids", "--once"])
+
+    # No producer could have known the instant that an assigned id begins with.
+    stamp = json_text.concat("msg_", outline.member("processing_timestamp"), "_")
+    message_id = outline.string("message_id")
+    is_assigned = message_id.startswith(stamp).eqNullSafe(True)
+    is_enriched = outline.holds("enrichment_type", ENRICHED)
+    return parse(sink.read(spark), "message").select(
+        *typed_fields("enrichment_type string, processing_timestamp long"),
+        *typed_fields("original_message_size long"),
+        F.when(~is_assigned, outline.member("message_id")).alias("own_id_json"),
+        F.when(is_assigned, F.substr(message_id, F.length(stamp) + 1)).alias("id_suffix"),
+        F.when(is_enriched, F.col("message")).alias("enriched_text"),
+    )
+
+
 def stream_enrich_wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich undecoded broker records into records of topic and value bytes.
 

@@ -3,10 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from waybill.sources import filesystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -25,6 +27,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/waybill/{label}-{uuid.uuid4().hex}"
 
 
+def scratch(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, which is deleted when the block ends."""
+    return filesystem.temporary_folder(spark, f"{shared_folder(spark)}/waybill", label)
+
+
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if ``path`` exists."""
     rows.write.partitionBy(*partition_by).parquet(path)

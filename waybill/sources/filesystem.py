@@ -1,6 +1,8 @@
 """The few file operations that DataFrames don't offer, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,16 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         stream.close()
     if not system.rename(draft, _locate(spark, f"{folder}/{name}")[1]):
         raise OSError(f"Could not create {folder}/{name}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a new, random name, and delete just that one when the block ends."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"Could not create {path}")
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
