@@ -1,4 +1,5 @@
 import os
+from types import SimpleNamespace
 
 import pytest
 
@@ -47,3 +48,15 @@ def sample_tables():
 @pytest.fixture(params=["awkward", "sample", "empty"])
 def tables(request):
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def workspace(tmp_path, monkeypatch):
+    """A shared folder for this test alone, in which to find what a job stored, by its label."""
+
+    def folder(label):
+        [found] = tmp_path.glob(f"waybill/{label}-*")
+        return found
+
+    monkeypatch.setattr("waybill.plans.workspace.shared_folder", lambda _: str(tmp_path))
+    return SimpleNamespace(root=tmp_path, folder=folder)

@@ -67,3 +67,19 @@ def stream_delivery_deadline(tables):
         for s in sends:
             matches = [time for time in times if abs(time - s.sent_at) <= timedelta(seconds=15)]
             yield s.send_id, trace, min(matches, default=None), not matches
+
+
+def stream_recent_activity(tables):
+    actions = [
+        (field(r.payload, "user_id"), time, r.record_id, field(r.payload, "action"), r.payload)
+        for r in tables.source_messages
+        if (time := event_time(r.payload)) and field(r.payload, "user_id") is not None
+    ]
+    for own in grouped(actions, lambda action: action[0]).values():
+        for user, time, record_id, *_ in own:
+            history = [a for a in own if 1 <= (time - a[1]).total_seconds() <= 3600]
+            amounts = [field(a[4], "amount", float) for a in history if a[3] == "purchase"]
+            amounts = [amount for amount in amounts if amount is not None]
+            last = max(history, default=None)
+            previous = (last[3], (time - last[1]).seconds) if last else (None, None)
+            yield record_id, user, time, len(history), sum(amounts) if amounts else None, *previous

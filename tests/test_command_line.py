@@ -45,3 +45,14 @@ def test_running_a_ready_made_job(spark, awkward_tables, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "classify_messages", "--tables", awkward_tables.folder, "--output", output])
     assert spark.read.parquet(output).count() == len(awkward_tables.source_messages)
+
+
+@pytest.mark.parametrize(("option", "distinct_ids"), [("", 1), ("--unique-ids", 3)])
+def test_default_ids_are_unique_on_request(spark, tmp_path, option, distinct_ids):
+    inbox, outbox = tmp_path / "in", LineFolder(str(tmp_path / "out"))
+    inbox.mkdir()
+    (inbox / "lines").write_text("{}\n" * 3)
+    folders = f"--source-folder {inbox} --sink-folder {outbox.path} --progress {tmp_path / 'p'}"
+    main(f"enrich --once {folders} {option}".split())
+    ids = {json.loads(row.message)["message_id"] for row in outbox.read(spark).collect()}
+    assert len(ids) == distinct_ids

@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 
-FAMILIES = ("streams", "stateful", "messages", "publishing", "audits", "recovery", "reports")
+FAMILIES = "streams stateful messages publishing audits recovery reports upkeep".split()
 
 
 def _modelled_jobs():

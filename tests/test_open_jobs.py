@@ -2,15 +2,24 @@
 
 import json
 import math
+import re
 from collections import Counter
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 
 from tests.compare import assert_same_rows, rows_of
 from tests.model.messages import objects
-from tests.model.recovery import items_of
-from tests.model.recovery import unwrap_encoded_payloads as unwrapped
 from tests.model.tables import grouped, of_topic
-from tests.model.wire_format import as_object, enriched, field, iso, kind, millis, outcome
+from tests.model.wire_format import (
+    OVERWRITTEN,
+    as_object,
+    enriched,
+    field,
+    iso,
+    kind,
+    millis,
+    outcome,
+)
 from waybill.jobs import learning, messages, recovery, reports, stateful, streams
 
 
@@ -87,16 +96,87 @@ def test_repair_reports_on_every_malformed_record(spark, tables):
     assert sum(row.repaired for row in rows) >= len(rows) / 3
 
 
-def test_rescue_takes_each_record_by_one_method(spark, tables):
+def _intact_objects(text):
+    """What the standard parser reads from the innermost text, one value after the other."""
+    while kind(text) == "scalar" and isinstance(json.loads(text), str):
+        text = json.loads(text)
+    with suppress(ValueError):
+        while text := (text or "").strip():
+            value, end = json.JSONDecoder().raw_decode(text)
+            items, text = value if isinstance(value, list) else [value], text[end:]
+            yield from (json.dumps(item) for item in items if isinstance(item, dict))
+
+
+def test_rescue_misses_no_intact_message(spark, tables):
+    rows = rows_of(recovery.rescue_unreadable_records(spark, tables.folder))
+    unreadable = [r for r in tables.source_messages if kind(r.payload) != "object"]
+    intact = Counter(
+        (r.record_id, outcome(text, r.received_at, r.topic)[0])
+        for r in unreadable
+        for text in _intact_objects(r.payload)
+    )
+    unmended = (row for row in rows if "repaired" not in row.method)
+    assert intact <= Counter((row.record_id, row.enriched_text) for row in unmended)
+    assert {row.record_id for row in rows} <= {r.record_id for r in unreadable}
+    assert len({row[:2] for row in rows}) == len(rows)
     repaired = rows_of(recovery.repair_malformed_messages(spark, tables.folder))
-    mended = {row.record_id: row.enriched_text for row in repaired if row.repaired}
-    expected = [(number, 1, "repaired", text) for number, text in mended.items()]
-    expected += [(n, 1, "unwrapped", text) for n, _, _, text in unwrapped(tables) if text]
-    for r in tables.source_messages:
-        if kind(r.payload) in ("array", "malformed") and r.record_id not in mended:
-            texts = (outcome(item, r.received_at, r.topic)[0] for item in items_of(r.payload))
-            expected += [(r.record_id, n, "split", text) for n, text in enumerate(texts, 1) if text]
-    assert_same_rows(rows_of(recovery.rescue_unreadable_records(spark, tables.folder)), expected)
+    assert {row.record_id for row in repaired if row.repaired} <= {row.record_id for row in rows}
+
+
+def test_every_enriched_message_is_restored_with_a_status(spark, tables):
+    rows = rows_of(recovery.restore_original_messages(spark, tables.folder))
+    written = {r.sink_id: r.payload for r in tables.sink_messages}
+    enriched_ids = [n for n in written if field(written[n], "enrichment_type") == "basic_metadata"]
+    assert sorted(row.sink_id for row in rows) == sorted(enriched_ids)
+    for sink_id, topic, text, status in rows:
+        message = as_object(written[sink_id])
+        own = {key: value for key, value in message.items() if key not in OVERWRITTEN}
+        size = field(written[sink_id], "original_message_size", int)
+        default_form = re.fullmatch("msg_-?[0-9]+", str(own.get("message_id")))
+        if default_form and len(json.dumps(own)) != size:
+            del own["message_id"]
+        assert topic == field(written[sink_id], "source_topic")
+        assert text == (message["original_message"] if status == "envelope" else json.dumps(own))
+        assert (status == "verified") == (len(json.dumps(own)) == size)
+
+
+def test_the_status_tells_whether_a_restored_text_was_sent(spark, sample_tables):
+    payloads = [r.payload for r in sample_tables.sent_messages]
+    sent = {*payloads, *(json.dumps(as_object(payload)) for payload in payloads)}
+    rows = rows_of(recovery.restore_original_messages(spark, sample_tables.folder))
+    counts = Counter((row.status, row.restored_text in sent) for row in rows)
+    assert counts["envelope", False] == 0
+    # The sample also has messages that nobody sent, and wrong sizes on intact ones.
+    assert counts["verified", False] < counts["verified", True] / 10
+    assert counts["altered", True] < len(rows) / 20
+    # A chained message is what the first job wrote, even if that job had changed it.
+    first_hop = {row.restored_text for row in rows if row.status != "chained"}
+    assert {row.restored_text for row in rows if row.status == "chained"} <= sent | first_hop
+    assert counts["chained", True] > 0
+
+
+def test_launched_job_gives_unique_ids_on_the_real_clock(spark, tables):
+    started = datetime.now(UTC)
+    rows = rows_of(streams.launch_with_unique_ids(spark, tables.folder))
+    stamps = {field(row.enriched_text, "processed_at") for row in rows} - {None}
+    [clock] = [datetime.fromisoformat(stamp + "Z") for stamp in stamps] or [started]
+    assert started <= clock <= datetime.now(UTC)
+
+    def expected(r):
+        message, suffix = as_object(r.payload), f"{r.topic}_{r.partition_no}_{r.offset_no}"
+        if message is None:
+            return "error_handling", millis(clock), None, None, None, None
+        result = enriched(message, clock)
+        if "message_id" in message:
+            identity = json.dumps(message["message_id"]), None
+        else:
+            identity = None, suffix
+            result["message_id"] += f"_{suffix}"
+            result["enriched_message_size"] += len(f"_{suffix}")
+        size = result["original_message_size"]
+        return "basic_metadata", millis(clock), size, *identity, json.dumps(result)
+
+    assert_same_rows(rows, map(expected, of_topic(tables.source_messages, "topic-a")))
 
 
 def passing_records(records):

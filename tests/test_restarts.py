@@ -20,6 +20,7 @@ from waybill.operators.routing import split_dead_letters
 from waybill.sources.batch_tables import AppendTable, LayeredTable, MergeTable
 from waybill.sources.tables import table
 from waybill.streaming import configured, lookups, metrics, windows
+from waybill.streaming.activity import RecentActivity
 from waybill.streaming.deadlines import DeadlineTable
 from waybill.streaming.heavy_users import HeavyUsers
 from waybill.streaming.latest import LatestMessages
@@ -158,6 +159,13 @@ def test_late_records_join_sessions(spark, arrivals):
     assert_same_rows(rows_of(sessions.read()), expected_state.stream_user_sessions(arrivals.tables))
 
 
+def test_late_records_correct_histories(spark, arrivals):
+    activity = RecentActivity(spark, arrivals.output)
+    arrivals.feed(lambda: activity.writer(arrivals.stream()))
+    expected = expected_state.stream_recent_activity(arrivals.tables)
+    assert_same_rows(rows_of(activity.read()), expected)
+
+
 def test_late_deliveries_revise_verdicts(spark, arrivals):
     verdicts = DeadlineTable(spark, arrivals.output)
     arrivals.feed(
@@ -268,3 +276,13 @@ def test_configured_jobs_resume_from_their_own_progress(spark, awkward_tables, t
         report = configured.run_all(configs, source, at_arrival(), str(tmp_path))
     assert_same_rows(rows_of(report), expected_streams.run_configured_jobs(awkward_tables))
     assert {path.name for path in tmp_path.iterdir()} == {"sinks", "progress"}
+
+
+def test_any_number_of_jobs_is_run_in_waves(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(configured, "CONCURRENT_JOBS", 2)
+    rows = [(job_id, "clean", None, None, int(job_id % 700 == 0)) for job_id in range(1_500)]
+    configs = spark.createDataFrame(rows, table("", "job_configs").schema)
+    source = table(awkward_tables.folder, "source_messages")
+    report = rows_of(configured.run_all(configs, source, at_arrival(), str(tmp_path)))
+    finished = {row.job_id: row.records_read for row in report if row.status == "finished"}
+    assert (len(report), finished) == (1_500, {0: 3, 700: 3, 1_400: 3})

@@ -1,7 +1,9 @@
-"""What the batch writers leave on disk."""
+"""What jobs and writers leave on disk."""
 
 import json
+from collections import Counter
 from datetime import date
+from operator import attrgetter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -9,8 +11,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.model import audits as expected_audits
 from tests.model import recovery as expected_recovery
+from tests.model.wire_format import as_object, field, outcome
 from waybill import Enrichment, Table
-from waybill.jobs.common import at_replay, every_topic, main_route, sink_log, source_log
+from waybill.jobs import learning, messages, publishing, reports, stateful, streams
+from waybill.jobs.common import at_replay, every_topic, main_route, outcomes, sink_log, source_log
 from waybill.operators import archive, recovery
 
 
@@ -70,10 +74,14 @@ def test_redelivery_adds_each_lost_message_once(spark, awkward_tables, tmp_path)
 
     for _ in range(2):
         recovery.redeliver(sent, copy, at_replay())
-        assert_same_rows(
-            rows_of(copy.scan(spark).select("sink_id", "payload")),
-            rows_of(delivered.select("sink_id", "payload")) + [(None, text) for text in lost],
-        )
+        earlier, stored = rows_of(delivered), rows_of(copy.scan(spark))
+        added = [row for row in stored if row.send_id is not None]
+        assert_same_rows([row[:-1] for row in stored if row.send_id is None], earlier)
+        assert sorted(row.payload for row in added) == sorted(lost)
+        assert {row.partition_no for row in added} <= {row.partition_no for row in earlier}
+        for column in map(attrgetter, ("sink_id", "offset_no")):
+            first = max(map(column, earlier)) + 1
+            assert sorted(map(column, added)) == list(range(first, first + len(lost)))
 
 
 def test_envelopes_that_yield_nothing_are_quarantined_whole(spark, awkward_tables, tmp_path):
@@ -85,3 +93,85 @@ def test_envelopes_that_yield_nothing_are_quarantined_whole(spark, awkward_table
         rows_of(spark.read.parquet(quarantine).select("sink_id", "payload")),
         [(r.sink_id, r.payload) for r in wrapped if r.sink_id not in fruitful],
     )
+
+
+def _sink(spark, workspace, label):
+    return spark.read.parquet(str(workspace.folder(label) / "sink"))
+
+
+def _outcomes(tables, sink_of=lambda _: "topic-b"):
+    return {
+        r.record_id: outcome(r.payload, r.received_at, r.topic, sink_of(r.record_id))
+        for r in tables.source_messages
+    }
+
+
+def test_published_actions_are_in_the_topic_folder(spark, awkward_tables, workspace):
+    published = rows_of(publishing.publish_actions(spark, awkward_tables.folder))
+    lines = rows_of(spark.read.text(str(workspace.folder("actions"))))
+    assert_same_rows(lines, [(row.payload,) for row in published])
+
+
+def test_the_quarantine_keeps_raw_payloads(spark, awkward_tables, workspace):
+    checked = rows_of(messages.validate_action_messages(spark, awkward_tables.folder))
+    invalid = {row.record_id for row in checked if not row.valid}
+    stored = spark.read.parquet(str(workspace.folder("validated") / "store=quarantine"))
+    records = [r for r in awkward_tables.source_messages if r.record_id in invalid]
+    expected = [(r.record_id, r.payload) for r in records]
+    assert_same_rows(rows_of(stored.select("record_id", "payload")), expected)
+
+
+def test_dead_letters_are_stored_with_their_position(spark, awkward_tables, workspace):
+    streams.stream_dead_letter_split(spark, awkward_tables.folder)
+    columns = "record_id", "topic", "partition_no", "offset_no"
+    stored = _sink(spark, workspace, "dead-letters").where("store = 'dead_letter'")
+    unreadable = [r for r in awkward_tables.source_messages if as_object(r.payload) is None]
+    assert_same_rows(rows_of(stored.select(*columns)), map(attrgetter(*columns), unreadable))
+
+
+def test_the_size_guard_writes_every_message_whole(spark, awkward_tables, workspace):
+    streams.stream_oversize_guard(spark, awkward_tables.folder)
+    assert_same_rows(
+        rows_of(_sink(spark, workspace, "oversize").select("record_id", "message", "store")),
+        [
+            (number, text, "quarantine" if len(text) > 8192 else "sink")
+            for number, (text, _) in _outcomes(awkward_tables).items()
+            if text
+        ],
+    )
+
+
+def test_each_lane_holds_messages_that_name_it(spark, awkward_tables, workspace):
+    routed = rows_of(streams.stream_late_messages(spark, awkward_tables.folder))
+    lanes = {row.record_id: row.lane for row in routed}
+    expected = _outcomes(awkward_tables, lanes.get)
+    assert_same_rows(
+        rows_of(_sink(spark, workspace, "lanes").select("record_id", "sink_topic", "message")),
+        [(number, lane, expected[number][0]) for number, lane in lanes.items()],
+    )
+
+
+def test_records_that_are_no_retries_are_written_enriched(spark, awkward_tables, workspace):
+    passed = rows_of(stateful.stream_dedup_retries(spark, awkward_tables.folder))
+    expected = _outcomes(awkward_tables)
+    assert_same_rows(
+        rows_of(outcomes(_sink(spark, workspace, "retries"), "record_id")),
+        [(row.record_id, *expected[row.record_id]) for row in passed],
+    )
+
+
+def test_stored_sketches_answer_a_new_question(spark, awkward_tables, workspace):
+    reports.approx_distinct_users(spark, awkward_tables.folder)
+    sketches = spark.read.parquet(str(workspace.folder("user-sketches")))
+    users = {field(r.payload, "user_id") for r in awkward_tables.source_messages} - {None}
+    assert sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0] == len(users)
+
+
+def test_stored_profiles_count_the_keys_of_each_cluster(spark, awkward_tables, workspace):
+    members = rows_of(learning.cluster_message_shapes(spark, awkward_tables.folder))
+    keys = {r.record_id: as_object(r.payload) for r in awkward_tables.source_messages}
+    counts = Counter((m.cluster_no, key) for m in members for key in [None, *keys[m.record_id]])
+    assert_same_rows(
+        rows_of(spark.read.parquet(str(workspace.folder("shape-profiles")))),
+        [(c, counts[c, None], key, n, n / counts[c, None]) for (c, key), n in counts.items()],
+    )
