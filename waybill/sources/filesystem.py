@@ -18,10 +18,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The number of bytes at or below ``path``."""
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The bytes of each file at or below ``path``. The listing goes only as far as it is read."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    folders = [location]
+    while folders:
+        listing = system.listStatusIterator(folders.pop())
+        while listing.hasNext():
+            status = listing.next()
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                yield status.getLen()
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:

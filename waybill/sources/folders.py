@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ _MIN_SPLIT_BYTES = 4 * 2**20
 _MAX_SPLIT_BYTES = 128 * 2**20
 # With less input than this, a shuffle costs more than it saves.
 _MIN_SPREAD_BYTES = 512 * 2**10
+# Input in this many files splits well, so no more of them are listed to find its size.
+_MANY_FILES = 2_000
 
 
 def _spread(
@@ -44,11 +47,14 @@ def _spread(
     if endless and parallelism == 1:
         return records
     spark = records.sparkSession
-    size = filesystem.size(spark, path)
+    sizes = list(islice(filesystem.file_sizes(spark, path), _MANY_FILES))
+    size = sum(sizes)
     cores = spark.sparkContext.defaultParallelism
     enough = max(cores, math.ceil(min(size, BATCH_BYTES) / _MAX_SPLIT_BYTES))
     if parallelism > 1:
         return records.repartition(parallelism * math.ceil(enough / parallelism))
+    if len(sizes) == _MANY_FILES:
+        return records
     splits = max(1, min(size // _MIN_SPLIT_BYTES, enough))
     if row_groups is not None and splits > cores // 2 and size < cores * _MAX_SPLIT_BYTES:
         splits = max(1, row_groups.select(F.spark_partition_id()).distinct().count())
