@@ -66,8 +66,12 @@ def odd_rows():
 
 def table(rows):
     """An Arrow table of documents from rows of id, text and, if given, language."""
-    filled = [(row[0], row[1], (*row, "en")[2], "web", row[1] and len(row[1]) or 0) for row in rows]
-    return pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in filled], DOCUMENTS)
+
+    def filled(doc_id, text, lang="en"):
+        rest = () if text is None else ("web", len(text))
+        return dict(zip(DOCUMENTS.names, (doc_id, text, lang, *rest)))
+
+    return pa.Table.from_pylist([filled(*row) for row in rows], DOCUMENTS)
 
 
 def with_clashing_columns(rows):

@@ -1,22 +1,32 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 from waybill.llm import jobs
 from waybill.llm.cgk import Hashes, closest_passage
-from waybill.llm.decontamination import Matching, drop_contaminated, find_contamination
+from waybill.llm.decontamination import ItemIndex, Matching, drop_contaminated, find_contamination
+from waybill.llm.texts import ALPHANUMERIC, split_words
 
 
 def benchmark(spark, rows):
     return spark.createDataFrame(rows, "item_id long, text string")
 
 
+@pytest.fixture(scope="module")
+def short_items():
+    items = ["ab", "abca", "aaaaaaa", "abcabcbbac"]
+    rows = pa.table({"item_id": range(4), "text": list(map(" ".join, items))})
+    return items, ItemIndex(rows, Matching(edit_share=0.3, min_words=2))
+
+
 def distance(item, text, anywhere=False):
     """The edit distance to the text, or to its closest passage."""
     row = [0 if anywhere else j for j in range(len(text) + 1)]
@@ -92,6 +102,19 @@ def test_odd_rows_and_items(spark, matching):
     assert (clean.columns, clean.count()) == (documents.columns, len(rows) - 5)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abc", max_size=30), max_size=4))
+def test_no_window_with_a_match_is_skipped(short_items, texts):
+    items, index = short_items
+    words = split_words(pa.array(map(" ".join, texts), pa.string()), ALPHANUMERIC)
+    possible = index._possible_windows(words)
+    for text, offset in zip(texts, words.offsets):
+        for item, number in zip(items, index.classes):
+            for start, end in combinations(range(len(text) + 1), 2):
+                if end - start < 14 and distance(item, text[start:end]) <= index.edits[number]:
+                    assert offset + start in possible[number]
+
+
 def test_empty_tables(spark):
     rows = [(1, corpus.prose(20, 1))]
     assert find_contamination(corpus.documents(spark, []), benchmark(spark, rows)).count() == 0

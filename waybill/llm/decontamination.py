@@ -175,7 +175,8 @@ class ItemIndex:
         slack = (self.lengths + self.edits - 2)[classes] - (hits.take(last, mode="clip") - hits)
         dense = np.flatnonzero((slack >= 0) & (last < len(hits)))
         starts = defaultdict(list)
-        for begin, stop in pairwise(run_offsets(dense - np.arange(len(dense))).tolist()):
+        neighbours = run_offsets(dense - np.arange(len(dense)) + classes[dense])
+        for begin, stop in pairwise(neighbours.tolist()):
             low, high = dense[begin], dense[stop - 1]
             variety = len(set(pair[places[low : last[high] + 1]].tolist()))
             if variety >= self.min_variety[classes[low]]:
