@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import as_lists, offsets_of, owners, ranges
+from waybill.llm.arrays import as_lists, offsets_of, ranges
 from waybill.llm.texts import (
     ALPHABETIC,
     CHUNK_BYTES,
