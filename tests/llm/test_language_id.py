@@ -53,6 +53,12 @@ def test_odd_rows(spark, model):
     assert_same_rows([r[:3] for r in again], [r[:3] for r in found])
 
 
+def test_a_stored_model_comes_back(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = LanguageModel.load(spark, str(tmp_path / "model"))
+    assert loaded.languages == model.languages and np.array_equal(loaded.log_probs, model.log_probs)
+
+
 def test_languages_that_tie(spark):
     documents = corpus.documents(spark, [(1, "same text", "zz"), (2, "same text", "aa")])
     found = rows_of(LanguageModel.train(documents).identify(documents))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import as_lists, offsets_of, ranges
@@ -80,6 +80,19 @@ class LanguageModel:
         by_bucket = np.ascontiguousarray(log_probs.T, np.float32)
         return cls(tuple(languages[number] for number in learned), by_bucket)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new Parquet table, with a row per language."""
+        offsets = offsets_of([2**_BUCKET_BITS] * len(self.languages))
+        columns = pa.array(self.languages, pa.string()), as_lists(offsets, self.log_probs.T.ravel())
+        spark.createDataFrame(pa.table([*columns], ["lang", "log_probs"])).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read what ``save`` stored."""
+        stored = spark.read.parquet(path).toArrow().sort_by("lang")
+        by_language = pc.list_flatten(stored["log_probs"]).to_numpy().reshape(-1, 2**_BUCKET_BITS)
+        return cls(tuple(stored["lang"].to_pylist()), np.ascontiguousarray(by_language.T))
+
     def mixture(self, text: Column | str, penalty: float = 5.0) -> Column:
         """The text's languages as ``lang`` and ``share``, the greatest share first.
 
@@ -93,10 +106,11 @@ class LanguageModel:
     def identify(self, documents: DataFrame, penalty: float = 5.0) -> DataFrame:
         """``doc_id``, the main language ``lang_pred``, its share as ``score``, and ``languages``.
 
-        There is one row for each input row, and it depends on the whole text alone: repeated
-        rows agree, a null id doesn't matter, and other columns are ignored. A text that is null
-        or has no letter is ``und`` with score 0, as is every text if no language was learned.
-        Of languages that tie, the first in the alphabet wins.
+        There is one row for each input row, and it depends on the whole text alone, however long:
+        repeated rows agree, a null id doesn't matter, and other columns are ignored. A text that
+        is null or has no letter is ``und`` with score 0, as is every text if no language was
+        learned. Of languages that tie, the first in the alphabet wins. An empty table gives no
+        rows.
         """
         mixed = documents.select("doc_id", self.mixture("text", penalty).alias("languages"))
         main = F.get("languages", 0)

@@ -55,8 +55,9 @@ def sample_segmentations(
     to be beaten; weighting by ``exp(log_prob - log_inclusion)`` gives unbiased estimates.
 
     A null or empty text has one sample, without ids. Repeated rows get the same samples, and
-    rows without an id share one seed. Other columns are ignored, and an empty table gives no
-    rows. A task needs about 200 bytes of memory per byte of its longest text.
+    rows without an id share one seed. The noise decides between equally likely segmentations.
+    Other columns are ignored, and an empty table gives no rows. A text of any length is one
+    search, so a task's memory grows with its longest text.
     """
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be positive, and alpha must not be negative")

@@ -56,9 +56,10 @@ def filter_urls(
 
     Takes ``page_id``, ``url`` and ``html``, and ignores other columns. Returns ``page_id``,
     ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` for each input row,
-    repeated ones too. A URL that is null or has no ``://`` has an empty host and path, and stays
-    out of the graph. Null HTML has no links. A host that no seed reaches is allowed, and so is
-    one whose trust and distrust tie.
+    repeated ones and those without an id too, and nothing for an empty table. A URL that is null
+    or has no ``://`` has an empty host and path, and stays out of the graph. HTML of any length is
+    searched whole; if null or empty, it has no links. A host that no seed reaches is allowed, and
+    so is one whose trust and distrust tie.
     """
     linked = F.regexp_extract_all("html", F.lit(_LINKED_HOST))
     parsed = pages.select(
