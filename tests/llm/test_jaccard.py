@@ -56,12 +56,13 @@ def tangled_rows(seed):
     [
         (Similarity(4, 0.85), lookup.BROADCAST_BYTES),
         (Similarity(1, 0.6, orders=1, block_shingles=300, tile_probes=5), lookup.BROADCAST_BYTES),
-        (Similarity(block_shingles=1000, tile_probes=20), -1),
+        (Similarity(group_shingles=50, block_shingles=1000, tile_probes=20), -1),
     ],
 )
 def test_components_and_pairs_equal_brute_force(spark, monkeypatch, similarity, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(lookup, "MIN_ROWS_PER_SALT", 20)
+    monkeypatch.setattr(jaccard, "MAX_COPIED_TEXTS", 100)
     rows = tangled_rows(similarity.width)
     sets, links, components = brute_force(rows, similarity)
     join = JaccardJoin(corpus.documents(spark, rows), similarity)

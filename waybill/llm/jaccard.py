@@ -23,6 +23,9 @@ from waybill.llm.shingles import profile_sets, shared_tokens
 from waybill.plans.lookup import Lookup, salted_join
 from waybill.plans.workspace import stage, stage_measured
 
+# The bound on the list of much-copied texts, which is broadcast.
+MAX_COPIED_TEXTS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -32,6 +35,7 @@ class Similarity:
         width: The words in a shingle.
         threshold: The least Jaccard similarity; a pair exactly at it is linked.
         orders: The number of global token orders whose prefix filters a pair must pass.
+        group_shingles: How many shingles a task counts at a time, in about 60 bytes each.
         block_shingles: About how many shingles a task holds in memory to compare others with.
         tile_probes: About how many documents one task compares with such a block.
     """
@@ -39,6 +43,7 @@ class Similarity:
     width: int = 5
     threshold: float = 0.8
     orders: int = 3
+    group_shingles: int = 2**20
     block_shingles: int = 100_000
     tile_probes: int = 128
 
@@ -69,10 +74,12 @@ class JaccardJoin:
             profile_sets(texts, similarity.width), "profiles", total=F.sum("n_shingles")
         )
         self._members = _with_originals(self._profiles)
-        named = texts.where(F.col("doc_id").isNotNull())
-        originals = _one_row_each(named, self._members, F.col("doc_id") == F.col("original"))
-        tokens = shared_tokens(originals, self._profiles, similarity.width, measured["total"] or 0)
-        sets = tokens.join(self._members.select("doc_id", "n_shingles"), "doc_id")
+        total = measured["total"] or 0
+        counted = _without_mass_copies(texts, self._members, total)
+        groups = total // similarity.group_shingles + 1
+        tokens = shared_tokens(counted, self._profiles, similarity.width, groups)
+        originals = self._members.where(F.col("doc_id") == F.col("original"))
+        sets = tokens.join(originals.select("doc_id", "n_shingles"), "doc_id")
         # Most documents have nothing but unshared shingles in their prefix, and drop out here.
         self._sets = stage(sets.where(self._prefix_length() > 0), "sets")
 
@@ -237,6 +244,23 @@ def _with_originals(profiles: DataFrame) -> DataFrame:
     return stage(members.withColumn("original", F.coalesce("original", "doc_id")), "members")
 
 
+def _without_mass_copies(texts: DataFrame, members: DataFrame, total: int) -> DataFrame:
+    """One text per id, less the copies of those that make up a good share of all shingles.
+
+    Such texts are provably few enough to broadcast. Counting the shingles of the other copies
+    too only shifts the order of frequency, and costs less than shuffling all texts to drop them.
+    """
+    copied = (
+        members.where(F.col("doc_id") != F.col("original"))
+        .groupBy("text_hash")
+        .agg(F.min("original").alias("original"), F.sum("n_shingles").alias("weight"))
+        .where(F.col("weight") >= total / MAX_COPIED_TEXTS)
+    )
+    named = _one_row_each(texts.where(F.col("doc_id").isNotNull()), members, F.lit(True))
+    is_copy = (F.xxhash64("text") == F.col("text_hash")) & (F.col("doc_id") != F.col("original"))
+    return named.join(F.broadcast(stage(copied, "copied")), is_copy, "anti")
+
+
 def _rooted(rows: DataFrame, roots: Lookup, id_column: str, name: str) -> DataFrame:
     """Add the root of the id in one column, as ``name``."""
     packed = rows.select(F.struct("*").alias("row"), F.col(id_column).alias("doc_id"))

@@ -25,13 +25,13 @@ from waybill.llm.arrays import (
 )
 from waybill.llm.texts import NON_BLANK, chunks, ngrams, readable, split_words, text_function
 
-# How many shingle occurrences one task counts at a time, in about 60 bytes of memory each.
-GROUP_SHINGLES = 2**20
 # The bound on the list of common shingles, which is sent to every task.
 MAX_COMMON = 100_000
 
 _MIN_GROUPS, _MAX_GROUPS = 2**8, 2**27 - 1
 _COMMON_IN_CHUNK = 8
+# A task gathers enough occurrences to fill each group's row with this many, up to a bound.
+_SHINGLES_PER_ROW, _MAX_GATHERED = 64, 2**22
 # From the top bit down, a token is a frequency level, a group and a number within the group.
 _LEVEL_SHIFT, _GROUP_SHIFT = 56, 29
 
@@ -84,17 +84,17 @@ def profile_sets(documents: DataFrame, width: int) -> DataFrame:
     ).select("doc_id", "text_hash", "profile.*")
 
 
-def shared_tokens(documents: DataFrame, profiles: DataFrame, width: int, total: int) -> DataFrame:
+def shared_tokens(documents: DataFrame, profiles: DataFrame, width: int, groups: int) -> DataFrame:
     """For each ``doc_id``, its shingles that others may hold too, as sorted integer ``tokens``.
 
     A token stands for one shingle throughout the corpus, and the rarer shingle has the smaller
-    token. ``total`` is the number of shingles in all the ``profiles``.
+    token.
 
-    Occurrences are dealt into groups of bounded size by their shingle, and travel in packed
+    Occurrences are dealt by their shingle into at least ``groups`` groups, and travel in packed
     arrays, at a fraction of the cost of a row each. The commonest shingles would swamp a group,
     so they are dealt by document instead, and take their frequency from the profiles.
     """
-    n_groups = min(max(-(-total // GROUP_SHINGLES), _MIN_GROUPS), _MAX_GROUPS)
+    n_groups = min(max(groups, _MIN_GROUPS), _MAX_GROUPS)
     commonest = (
         profiles.select(F.inline("common"))
         .groupBy("shingle")
@@ -107,9 +107,9 @@ def shared_tokens(documents: DataFrame, profiles: DataFrame, width: int, total:
     common_tokens = _tokens(commonest["n"].to_numpy(), n_groups)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                yield _deal(batch[chunk], width, common, n_groups)
+        at_once = min(_SHINGLES_PER_ROW * n_groups, _MAX_GATHERED)
+        for shingles, holders in _occurrences(batches, width, at_once):
+            yield _deal(shingles, holders, common, n_groups)
 
     def count(group: pa.Table) -> pa.Table:
         return _count(group, common, common_tokens)
@@ -131,9 +131,23 @@ def _tokens(frequencies: np.ndarray, group: int) -> np.ndarray:
     return levels << _LEVEL_SHIFT | group << _GROUP_SHIFT | np.arange(len(frequencies))
 
 
-def _deal(rows: pa.RecordBatch, width: int, common: pd.Index, n_groups: int) -> pa.RecordBatch:
-    shingles, offsets = shingle_sets(rows["text"], width)
-    holders = np.repeat(rows["doc_id"].to_numpy(), np.diff(offsets))
+def _occurrences(batches: Iterator[pa.RecordBatch], width: int, at_once: int) -> Iterator:
+    """Arrays of two rows, the shingles and the ids of their holders."""
+    gathered = []
+    for batch in batches:
+        for chunk in chunks(batch["text"]):
+            shingles, offsets = shingle_sets(batch["text"][chunk], width)
+            gathered.append([shingles, np.repeat(batch["doc_id"][chunk], np.diff(offsets))])
+            if sum(len(some) for some, _ in gathered) >= at_once:
+                yield np.hstack(gathered)
+                gathered = []
+    if gathered:
+        yield np.hstack(gathered)
+
+
+def _deal(
+    shingles: np.ndarray, holders: np.ndarray, common: pd.Index, n_groups: int
+) -> pa.RecordBatch:
     keys = shingles.view(np.uint64).copy()
     salted = np.flatnonzero(common.get_indexer(shingles) >= 0)
     keys[salted] = mix(holders[salted].view(np.uint64))
