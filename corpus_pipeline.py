@@ -14,6 +14,7 @@ from waybill.llm.piece_sampling import sample_segmentations
 from waybill.llm.quality_classifier import QualityClassifier
 from waybill.llm.secrets import redact_secrets
 from waybill.llm.tables import read
+from waybill.llm.texts import limit_batches
 from waybill.plans.workspace import stage
 
 
@@ -23,6 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Each row is judged by its whole text alone, a null one as if empty, and keeps its columns.
     If no document has a label, all stay.
     """
+    limit_batches(spark)
     return QualityClassifier.train(docs, read(spark, sf_dir, "labels")).keep_good(docs)
 
 
@@ -32,6 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     One row of a repeated id stays, with all its columns. Texts without words and rows without
     an id are in no group, and all stay.
     """
+    limit_batches(spark)
     return JaccardJoin(docs).deduplicated()
 
 
@@ -40,6 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Each row is judged by its whole text alone and keeps its columns; null and empty texts stay.
     """
+    limit_batches(spark)
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
@@ -50,6 +54,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each row in up to three different ways; a null or empty text in one, without ids."""
+    limit_batches(spark)
     return sample_segmentations(docs, load_vocabulary())
 
 

@@ -33,6 +33,8 @@ from waybill.llm.arrays import (
 from waybill.llm.piece_lattice import Lattice, Vocabulary
 from waybill.llm.texts import chunks, readable
 
+# Lattices and walks take about 80 times the memory of their texts.
+_CHUNK_BYTES = 2**19
 _SAMPLE = "sample_no int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 
 
@@ -64,7 +66,7 @@ def sample_segmentations(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 yield _encode(batch[chunk], vocabulary, samples, alpha)
 
     row_seed = F.xxhash64(F.lit(str(seed)), F.col("doc_id").cast("string"))

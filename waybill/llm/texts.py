@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -16,6 +16,8 @@ from waybill.llm.arrays import GOLDEN, byte_view, mix, offsets_of, ranges, run_o
 CHUNK_BYTES = 2**20
 SPACE = ord(" ")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def _alphabet(in_word: Callable[[bytes], bool]) -> bytes:
     """A translation table that lower-cases A to Z and turns ASCII separators into spaces."""
@@ -29,6 +31,16 @@ ALPHANUMERIC = _alphabet(bytes.isalnum)
 ALPHABETIC = _alphabet(bytes.isalpha)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few chunks at a time, unless it names a size already.
+
+    Spark's default suits short rows. A batch of documents is held several times over, outside
+    the JVM's heap, and the allocators keep that memory.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * CHUNK_BYTES)
+
+
 def readable(text: Column | str) -> Column:
     """The text as valid UTF-8; empty if it is null."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
