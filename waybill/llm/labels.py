@@ -3,21 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.plans.lookup import Lookup
+
 
 def held_out() -> Column:
     """True for the third of all ids that models are tested on; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
-def verdicts(labels: DataFrame) -> DataFrame:
-    """One row of ``doc_id`` and ``good`` for each id with a ``quality`` of 0 or 1.
+def verdicts(labels: DataFrame) -> Lookup:
+    """A lookup from ``doc_id`` to ``good``, for the ids with a ``quality`` of 0 or 1.
 
     An id that is labelled both ways says nothing, and is left out.
     """
-    return (
+    agreed = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("worst"), F.max("quality").alias("best"))
         .where(F.col("worst") == F.col("best"))
-        .select("doc_id", (F.col("best") == 1).alias("good"))
     )
+    return Lookup(agreed.select("doc_id", (F.col("best") == 1).alias("good")), "doc_id")

@@ -95,11 +95,11 @@ def _packed_passages(texts: pa.Array) -> pa.Array:
 
 
 def _sample(
-    documents: DataFrame, labelled: DataFrame, max_documents: int, max_passages: int, seed: int
+    documents: DataFrame, labelled: Lookup, max_documents: int, max_passages: int, seed: int
 ) -> tuple[Bags, np.ndarray]:
     """Choose by ids and sizes alone, and fetch the features of only the chosen documents."""
     order = F.xxhash64(F.lit(seed), "doc_id"), "doc_id"
-    present = labelled.join(documents.select("doc_id").distinct(), "doc_id")
+    present = labelled.attach(documents.select("doc_id"), "inner", rereadable=True).distinct()
     drawn = Lookup(present.orderBy(*order).limit(max_documents), "doc_id")
     texts = drawn.attach(documents.select("doc_id", "text"), "inner", rereadable=True)
     passages = text_function(_packed_passages, pa.binary())("text").alias("passages")

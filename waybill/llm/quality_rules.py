@@ -149,7 +149,8 @@ def calibrate(
     holds for all certified cutoffs at once, so the one that makes the fewest mistakes is taken,
     and the laxest of those that tie. A rule that would do no good gets no cutoff.
     """
-    labelled = signals.where(~F.col("base_failed")).distinct().join(verdicts(holdout), "doc_id")
+    passing = signals.where(~F.col("base_failed"))
+    labelled = verdicts(holdout).attach(passing, "inner", rereadable=True).distinct()
     candidates = [
         F.struct(
             F.lit(rule.name).alias("rule"),
