@@ -65,8 +65,9 @@ class QualityClassifier:
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` and ``attention`` for each input row.
 
-        Only the text is read, whole, and a null one counts as empty. So repeated rows get the
-        same score, a null id doesn't matter, and other columns are ignored.
+        Only the text is read, whole however long it is; a null or empty one is a bag of one empty
+        passage. So repeated rows get the same score, a null id doesn't matter, and other columns
+        are ignored. Equal passages share the attention equally. An empty table gives no rows.
         """
         assessed = documents.select("doc_id", self.assess("text").alias("assessment"))
         return assessed.select("doc_id", "assessment.*")

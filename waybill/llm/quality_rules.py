@@ -71,9 +71,11 @@ def apply_quality_rules(
     """Measure every document, calibrate the rules on the ``holdout`` labels, and judge.
 
     Returns the columns of ``text_signals``, ``failed_rules`` and ``kept``, with one row for each
-    input row, repeated ones and those without an id included; other columns are ignored. A null
-    or empty text fails the base check. A null stratum is a stratum of its own. Where a stratum
-    has too few labels for a guarantee, or none, only the base check applies.
+    input row, repeated ones and those without an id included, and none for an empty table; other
+    columns are ignored. Texts of any length are measured whole, and a null or empty one fails the
+    base check. A ratio that ties with its cutoff passes. A null stratum is a stratum of its own.
+    Null and contradictory labels are left out. Where a stratum has too few labels for a
+    guarantee, or none, only the base check applies.
     """
     signals = stage(text_signals(documents, stratum), "signals")
     return judge(signals, calibrate(signals, holdout, rules, confidence), rules)
