@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from waybill.llm import jobs
 from waybill.llm.cgk import Hashes, closest_passage
 from waybill.llm.decontamination import ItemIndex, Matching, drop_contaminated, find_contamination
 from waybill.llm.texts import ALPHANUMERIC, split_words
+from waybill.plans import lookup
 
 
 def benchmark(spark, rows):
@@ -102,6 +104,19 @@ def test_odd_rows_and_items(spark, matching):
     assert (clean.columns, clean.count()) == (documents.columns, len(rows) - 5)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, -1])
+def test_a_large_benchmark_stores_no_texts(spark, workspace, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lookup, "MIN_ROWS_PER_SALT", 5)
+    items = [(i, corpus.prose(20, i)) for i in range(12)]
+    clean = [(100, corpus.prose(50, 100)), (101, None), (None, ""), (0, corpus.prose(50, 102))]
+    documents = corpus.documents(spark, items * 8 + clean)
+    kept = drop_contaminated(documents, benchmark(spark, items), Matching(block_bytes=600))
+    assert_same_rows([row[:2] for row in rows_of(kept)], clean)
+    stored = {tuple(pq.read_schema(file).names) for file in workspace.root.rglob("*.parquet")}
+    assert stored == {("digest",)}
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("abc", max_size=30), max_size=4))
 def test_no_window_with_a_match_is_skipped(short_items, texts):

@@ -13,6 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from waybill.llm.arrays import offsets_of, owners, ranges, run_offsets
 from waybill.llm.cgk import Hashes, closest_passage
 from waybill.llm.texts import ALPHANUMERIC, Words, ngrams, readable, split_words, text_function
+from waybill.plans.lookup import Lookup
 from waybill.plans.workspace import stage
 
 _WINDOWS_AT_ONCE = 1024
@@ -83,12 +85,20 @@ def find_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
+    """The rows, with all their columns, in which ``find_contamination`` finds nothing.
+
+    One block of the benchmark is a plain filter. The others store only the digests of the texts
+    that they hit, so the corpus is not written again however large the benchmark is.
+    """
     blocks = _searches(benchmark, matching)
-    clean = documents.where(F.size(next(blocks)) == 0)
-    for matches in blocks:
-        clean = stage(clean, "clean").where(F.size(matches) == 0)
-    return clean
+    is_clean = F.size(next(blocks)) == 0
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    hits = [stage(documents.where(F.size(found) > 0).select(digest), "hits") for found in blocks]
+    if hits:
+        contaminated = Lookup(reduce(DataFrame.union, hits).distinct(), "digest")
+        packed = documents.select(F.struct("*").alias("row"), digest)
+        documents = contaminated.attach(packed, "anti", rereadable=True).select("row.*")
+    return documents.where(is_clean)
 
 
 def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
