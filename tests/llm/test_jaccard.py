@@ -74,6 +74,15 @@ def test_components_and_pairs_equal_brute_force(spark, monkeypatch, similarity,
     assert_same_rows(rows_of(join.pairs()), expected)
 
 
+def test_link_counts_include_every_copy(spark):
+    rows = [*tangled_rows(7), (1000, None), (1001, ""), (1002, "")]
+    sets, links, _ = brute_force(rows, Similarity())
+    expected = Counter(doc_id for link in links for doc_id in link)
+    documents = corpus.documents(spark, [*rows, rows[0], (None, rows[0][1])])
+    found = rows_of(JaccardJoin(documents).link_counts())
+    assert_same_rows(found, [(doc_id, expected[doc_id]) for doc_id in sets])
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words = [f"w{i}" for i in range(104)]
     rows = corpus.odd_rows() + [
@@ -100,7 +109,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 def test_empty_table(spark):
     join = JaccardJoin(corpus.documents(spark, []))
-    assert join.components().count() == join.pairs().count() == 0
+    assert join.components().count() == join.pairs().count() == join.link_counts().count() == 0
 
 
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):

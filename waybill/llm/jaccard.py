@@ -106,11 +106,26 @@ class JaccardJoin:
         Of the documents with equal sets, the smallest id takes part in those, and each of the
         others has one link, to it. Mind that near copies have quadratically many links.
         """
-        postings = self._postings()
-        members, probes = self._blocks(postings, postings)
         copies = self._members.where(F.col("doc_id") != F.col("original"))
-        links = self._compare(members, probes, every_pair=True)
-        return links.union(copies.select("original", "doc_id", F.lit(1.0)))
+        return self._links_of_originals().union(copies.select("original", "doc_id", F.lit(1.0)))
+
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` once, with ``n_links``, the number of documents that it is linked with.
+
+        Copies count in full without being paired up; otherwise this costs as much as ``pairs``.
+        """
+        copies = self._members.groupBy("original").agg((F.count("*") - 1).alias("n_links"))
+        copies = Lookup(copies.where(F.col("n_links") > 0), "original")
+        both_ways = F.stack(F.lit(2), "doc_id", "other_id", "other_id", "doc_id")
+        ends = self._links_of_originals().select(both_ways).toDF("partner", "original")
+        across = copies.attach(ends).select("partner", F.zeroifnull("n_links") + 1)
+        totals = copies.rows.union(across).groupBy("original").agg(F.sum("n_links").alias("total"))
+        counted = Lookup(totals, "original").attach(self._members, rereadable=True)
+        return counted.select("doc_id", F.zeroifnull("total").alias("n_links"))
+
+    def _links_of_originals(self) -> DataFrame:
+        postings = self._postings()
+        return self._compare(*self._blocks(postings, postings), every_pair=True)
 
     def _grouped(self) -> DataFrame:
         """The members with their ``component_id``."""
