@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 from waybill.llm import jobs
-from waybill.llm.sharding import SlotMaps, assign_shards, write_shards
+from waybill.llm.sharding import SlotMaps, assign_shards, select_shard, write_shards
 
 
 def measured(doc_id, text):
@@ -66,6 +67,18 @@ def test_odd_rows_and_written_shards(spark, tmp_path):
     )
 
 
+def test_a_later_map_applies_to_written_shards(spark, tmp_path):
+    maps = SlotMaps(f"{tmp_path}/maps", slots=16)
+    documents = corpus.documents(spark, [(i, corpus.prose(20, i)) for i in range(200)])
+    write_shards(documents, maps, 2, f"{tmp_path}/shards")
+    stored = spark.read.parquet(f"{tmp_path}/shards")
+    expected = rows_of(assign_shards(stored, maps, 3).select("doc_id", "shard"))
+    shards = [select_shard(stored, maps.read(spark), shard) for shard in range(4)]
+    assert_same_rows([(r.doc_id, r.shard) for shard in shards for r in rows_of(shard)], expected)
+    plan = shards[2]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[virtual_slot#\d+ IN", plan)
+
+
 def test_a_large_group_of_copies_is_spread(spark, tmp_path):
     documents = spark.range(20_000).selectExpr("id as doc_id", "'the same text' as text")
     counts = assign_shards(documents, SlotMaps(str(tmp_path)), 16).groupBy("shard").count()

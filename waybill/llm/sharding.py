@@ -163,7 +163,7 @@ def assign_shards(documents: DataFrame, maps: SlotMaps, shards: int) -> DataFram
 def write_shards(documents: DataFrame, maps: SlotMaps, shards: int, path: str) -> None:
     """Write the documents to the new folder ``path``, as ``shard=N/virtual_slot=M``.
 
-    A slot is a folder of its own, so applying a later map means copying the moved folders. Rows
+    A slot is a folder of its own, so ``select_shard`` can apply a later map to these files. Rows
     are in the order of ``assign_shards``. Columns named like the two folder levels are replaced.
     """
     slotted = documents.drop("shard").withColumn("virtual_slot", virtual_slot(maps.slots))
@@ -177,6 +177,16 @@ def write_shards(documents: DataFrame, maps: SlotMaps, shards: int, path: str) -
     )
 
 
+def select_shard(stored: DataFrame, slot_map: SlotMap, shard: int) -> DataFrame:
+    """One shard of what ``write_shards`` stored, by any version of the map.
+
+    Only the folders of the shard's slots are read, so a rebalanced map takes effect without
+    copying anything. A shard that the map doesn't have is empty.
+    """
+    slots = [slot for slot, holder in enumerate(slot_map.shard_of) if holder == shard]
+    return stored.where(F.col("virtual_slot").isin(slots)).withColumn("shard", F.lit(shard))
+
+
 def _checksum() -> Column:
     return F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
 
