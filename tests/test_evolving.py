@@ -36,6 +36,17 @@ def test_columns_are_added_without_rewriting_and_no_value_is_lost(spark, tmp_pat
     assert_same_rows(_content(table), loaded([first, second]))
 
 
+def test_keys_may_be_named_like_folders_and_working_columns(spark, tmp_path):
+    keys = "attempt", "part", "_metadata", "_stored", "_members", RESCUED, "", "a.b", "`", "7"
+    records = [(n, json.dumps(dict.fromkeys(keys, n))) for n in range(2)]
+    assert_same_rows(_content(_load(spark, tmp_path, 0, records)), loaded([records]))
+
+
+def test_half_a_surrogate_pair_is_stored_as_a_question_mark(spark, tmp_path):
+    table = _load(spark, tmp_path, 0, [(0, json.dumps({"s": "😀 cut \ud83d"}))])
+    assert table.read().first().s == "😀 cut ?"
+
+
 def test_keys_beyond_the_widest_table_are_rescued(spark, tmp_path):
     table = _load(spark, tmp_path, 0, [(0, '{"b": 1, "a": 2}'), (1, '{"b": 3}')], max_keys=1)
     assert_same_rows(_content(table), [(0, 1, '{"b": 1}', '{"a": 2}'), (1, 1, '{"b": 3}', "{}")])

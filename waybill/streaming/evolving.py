@@ -41,7 +41,8 @@ class EvolvingTable:
     A key gets its column in the first batch that shows it with a value other than null, and the
     column keeps the key's commonest type in that batch. Values of another type go unchanged into
     the JSON object ``rescued``, except for integers that a double column can hold exactly. So do
-    the values of the rarest new keys once there are ``max_keys`` columns.
+    the values of the rarest new keys once there are ``max_keys`` columns. In a string column, half
+    a surrogate pair becomes a question mark, since UTF-8 can't hold it.
 
     The schema is committed with each batch, and earlier files are never written again.
     """
