@@ -38,7 +38,8 @@ class Propagation:
 
     Attributes:
         damping: The share of what reaches a host that it passes on.
-        hops: The number of PageRank iterations.
+        hops: The number of PageRank iterations. Of each seed's unit, at most
+            ``damping ** (hops + 1)`` is still under way after them.
         min_distrust: The least distrust that can block a host.
         distrust_ratio: A host is blocked if its distrust is over this multiple of its trust.
     """
