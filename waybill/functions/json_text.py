@@ -86,7 +86,9 @@ def unquote(text: Column) -> Column:
     )
 
 
-def type_name(text: Column, *, integer: str = "number", fraction: str = "number") -> Column:
+def type_name(
+    text: Column, *, integer: str | Column = "number", fraction: str = "number"
+) -> Column:
     """The JSON type of a value's canonical text; the two kinds of number can be named apart."""
     first = text.substr(1, 1)
     return (

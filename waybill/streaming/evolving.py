@@ -127,11 +127,11 @@ def _members() -> Column:
         return F.struct(key.alias("key"), value.alias("value"))
 
     def typed(member: Column) -> Column:
-        kind = json_text.type_name(member.value, integer="json", fraction="double")
-        is_long = member.value.try_cast("long").isNotNull()
+        # A cast that fails costs an exception, so only integers are tried.
+        integer = F.when(member.value.try_cast("long").isNull(), "json").otherwise("bigint")
+        kind = json_text.type_name(member.value, integer=integer, fraction="double")
         is_nested = member.value.substr(1, 1).isin("{", "[")
-        name = F.when(is_long, "bigint").when(is_nested, "json").otherwise(kind)
-        return member.withField("type", name)
+        return member.withField("type", F.when(is_nested, "json").otherwise(kind))
 
     present = F.filter(F.transform(outline.lines(), split), lambda member: member.value != "null")
     return F.transform(present, typed)
