@@ -17,6 +17,7 @@ _SCHEMA = (
     "seconds_since_previous long"
 )
 _BLOCK = ("user_id", "block")
+_MOMENT = ("user_id", "second")
 
 
 class RecentActivity:
@@ -45,10 +46,11 @@ class RecentActivity:
             nearby = self.table.near(new, self._seconds).withColumn("block", self._block())
             stored = _latest(reach.attach(nearby, "semi", rereadable=True))
             known = stored.select(*new.columns, F.col("recent_messages").alias("known"))
-            actions = known.unionByName(new.withColumn("known", F.lit(-1)))
-            told = salted_join(actions, self._histories(actions), ["user_id", "second"], "inner")
-            # Histories at the edge of the reach are incomplete here, but have not grown either.
-            self.table.merge(batch_id, told.where(F.col("recent_messages") > F.col("known")))
+            with cached(known):
+                actions = known.unionByName(new.withColumn("known", F.lit(-1)))
+                told = salted_join(actions, self._histories(actions), _MOMENT, "inner")
+                # Histories at the edge of the reach are incomplete here, but have not grown either.
+                self.table.merge(batch_id, told.where(F.col("recent_messages") > F.col("known")))
 
     def read(self) -> DataFrame:
         """Each message's history: its size, its purchases' sum and its newest action."""
@@ -67,7 +69,7 @@ class RecentActivity:
         """
         newest = F.max(F.struct("second", "record_id", "action"))
         seconds = (
-            actions.groupBy("user_id", "second")
+            actions.groupBy(*_MOMENT)
             .agg(F.count("*").alias("n"), F.sum("spend").alias("spend"), newest.alias("newest"))
             .withColumn("block", F.explode(F.array(self._block(), self._block() + 1)))
         )
