@@ -61,6 +61,11 @@ def test_compaction_survives_a_stop_and_takes_in_late_records(spark, tmp_path, m
     assert reopened().compact(date(2025, 1, 2)) and len(files(201)[0]) == 1
 
 
+def test_a_column_that_the_folders_would_hide_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="attempt"):
+        HourlyLog(spark, str(tmp_path), "Attempt string, written_at timestamp")
+
+
 def test_erased_records_are_gone_from_all_files(spark, sample_tables, workspace):
     removed = {r[:2] for r in rows_of(upkeep.erase_closed_accounts(spark, sample_tables.folder))}
     assert removed
