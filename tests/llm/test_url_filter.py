@@ -61,6 +61,19 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     assert found["cited.test"].trust > found["cited.test"].distrust == 0
 
 
+def test_a_link_farm_is_blocked_whatever_its_size(spark):
+    links = [("good", "news"), ("news", "spam1000"), ("reader", "unknown")]
+    for size in (2, 13, 1_000):
+        links.append((f"spam{size}", "unknown"))
+        links += [(f"farm{size}-{i}", f"spam{size}") for i in range(size)]
+        links += [(f"feeder{size}-{i}", f"farm{size}-0") for i in range(size)]
+    rows = [(None, f"https://{a}.test/", f'<a href="https://{b}.test/">1</a>') for a, b in links]
+    rules = [UrlRule("block", f"spam{size}.test") for size in (2, 13, 1_000)]
+    found = rows_of(filter_urls(pages(spark, rows), [UrlRule("allow", "good.test"), *rules]))
+    allowed = {row.host for row in found if row.verdict == "allow"}
+    assert (len(found), allowed) == (len(rows), {"good.test", "news.test", "reader.test"})
+
+
 @pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, -1])
 def test_scores_are_personalised_pagerank(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)

@@ -34,13 +34,15 @@ class UrlRule(NamedTuple):
 class Propagation:
     """How reputation spreads, and when it blocks a host.
 
-    Every seed hands out one unit, so scores and thresholds don't shrink as the graph grows.
+    Every seed hands out one unit. The hosts that link to it share a blocked seed's unit, so their
+    scores shrink as they grow in number. The floor therefore applies to undivided distrust: what
+    a host would have if every link on the way carried all that its target passes on.
 
     Attributes:
         damping: The share of what reaches a host that it passes on.
         hops: The number of PageRank iterations. Of each seed's unit, at most
             ``damping ** (hops + 1)`` is still under way after them.
-        min_distrust: The least distrust that can block a host.
+        min_distrust: The least undivided distrust that can block a host.
         distrust_ratio: A host is blocked if its distrust is over this multiple of its trust.
     """
 
@@ -72,10 +74,11 @@ def filter_urls(
     ruled = stage(with_rule(parsed, rules), "urls")
     hosted = ruled.where(F.col("host") != "")
     links = hosted.select(F.col("host").alias("source"), F.explode("linked").alias("target"))
-    scores = host_reputation(links, _seeds(hosted), settings)
+    scores = _scores(links, _seeds(hosted), settings)
 
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
-    blocked = (distrust >= settings.min_distrust) & (distrust > settings.distrust_ratio * trust)
+    suspect = F.zeroifnull("undivided_distrust") >= settings.min_distrust
+    blocked = suspect & (distrust > settings.distrust_ratio * trust)
     return (
         Lookup(scores, "host")
         .attach(ruled.drop("linked"), rereadable=True)
@@ -140,20 +143,29 @@ def host_reputation(
     Each hop moves only what arrived in the hop before, and is stored, so that losing an executor
     repeats one hop at most. What reaches a host without links goes no further.
     """
+    return _scores(links, seeds, settings).select("host", "trust", "distrust")
+
+
+def _scores(links: DataFrame, seeds: DataFrame, settings: Propagation) -> DataFrame:
+    """Each host's reputation, and its ``undivided_distrust``."""
     steps = _steps(links)
-    start = seeds.select("trusted", "host").dropna().distinct().withColumn("mass", F.lit(1.0))
+    units = dict.fromkeys(("mass", "undivided"), F.lit(1.0))
+    start = seeds.select("trusted", "host").dropna().distinct().withColumns(units)
     waves = [Lookup(start, "trusted", "host")]
     while len(waves) <= settings.hops and waves[-1].size:
         arriving = (
             waves[-1]
             .attach(steps, "inner", rereadable=True)
             .groupBy("trusted", F.col("next").alias("host"))
-            .agg(F.sum(settings.damping * F.col("mass") / F.col("degree")).alias("mass"))
+            .agg(
+                F.sum(settings.damping * F.col("mass") / F.col("degree")).alias("mass"),
+                F.sum(settings.damping * F.col("undivided")).alias("undivided"),
+            )
         )
         waves.append(Lookup(arriving, "trusted", "host"))
 
-    def retained(kind: Column) -> Column:
-        return (1 - settings.damping) * F.sum(F.when(kind, F.col("mass")).otherwise(0.0))
+    def retained(kind: Column, amount: str = "mass") -> Column:
+        return (1 - settings.damping) * F.sum(F.when(kind, F.col(amount)).otherwise(0.0))
 
     return (
         reduce(DataFrame.unionByName, (wave.rows for wave in waves))
@@ -161,6 +173,7 @@ def host_reputation(
         .agg(
             retained(F.col("trusted")).alias("trust"),
             retained(~F.col("trusted")).alias("distrust"),
+            retained(~F.col("trusted"), "undivided").alias("undivided_distrust"),
         )
     )
 
