@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
-from waybill.llm import jobs
+from waybill.llm import decontamination, jobs
 from waybill.llm.cgk import Hashes, closest_passage
 from waybill.llm.decontamination import ItemIndex, Matching, drop_contaminated, find_contamination
 from waybill.llm.texts import ALPHANUMERIC, split_words
@@ -130,6 +130,46 @@ def test_no_window_with_a_match_is_skipped(short_items, texts):
                     assert offset + start in possible[number]
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=200)])
+def test_items_with_few_spaces_are_found(spark, matching):
+    # The questions and their altered copies are made up for the test.
+    chinese = "小明有十二个苹果，他给了妹妹五个，请问他现在还剩下多少个苹果"
+    japanese = "日本で一番高い山の名前を答えてください"
+    short, word = "Who painted the northern lighthouse", "Donaudampfschifffahrtskapitän"
+    brief = "is a b or c in d e"
+    items = benchmark(spark, list(enumerate([chinese, japanese, short, word, brief])))
+    copies = [
+        (0, "练习题", chinese, "答案是七个", 0),
+        (0, "", chinese.replace("，", ",\n"), "？", 0),
+        (0, "题：", chinese.replace("妹妹", "弟弟").replace("还", ""), "", 3),
+        (1, "😀次に", japanese, "ね", 0),
+        (2, "Quiz: ", short.upper(), "? Nobody.", 0),
+        (3, "Der ", word, " kam", 0),
+        (4, "“", brief, "”", 0),
+    ]
+    texts = [before + copy + after for _, before, copy, after, _ in copies]
+    clean = [chinese[::-1], chinese[:15], "Who painted the southern lighthouse", word + "e"]
+    documents = corpus.documents(spark, list(enumerate(texts + clean)))
+    assert_same_rows(
+        rows_of(find_contamination(documents, items, matching)),
+        [
+            (i, item, 0, len(before), len(before + copy), edits)
+            for i, (item, before, copy, _, edits) in enumerate(copies)
+        ],
+    )
+    assert {r.text for r in rows_of(drop_contaminated(documents, items, matching))} == set(clean)
+
+
+def test_unsearched_items_are_reported(spark, caplog):
+    texts = [None, "", "Yes, it is.", "你好。", "é" * 19, "é" * 20, "a b c d e f g h"]
+    items = benchmark(spark, list(enumerate(texts)) * 2)
+    found = find_contamination(corpus.documents(spark, list(enumerate(texts))), items)
+    assert "Benchmark items too short to be searched for: 5" in caplog.messages
+    assert sorted(row.item_id for row in rows_of(found)) == [5, 6]
+    left = rows_of(decontamination.unsearched_items(items))
+    assert sorted(row.item_id for row in left) == [0, 1, 2, 3, 4]
+
+
 def test_empty_tables(spark):
     rows = [(1, corpus.prose(20, 1))]
     assert find_contamination(corpus.documents(spark, []), benchmark(spark, rows)).count() == 0

@@ -3,12 +3,13 @@
 A window of an item's length starts at every word of a text. Windows and items are embedded and
 hashed as ``cgk`` describes, and each pair that collides is verified by its exact edit distance in
 words, so nothing is reported wrongly. An exact copy always collides. Case, punctuation and line
-breaks are ignored.
+breaks are ignored. In scripts without spaces, such as Chinese, each character counts as a word.
 
 Embedding is skipped for windows that provably have no match: an edit destroys at most two of an
 item's word pairs, so a match needs nearly all of them.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.arrays import offsets_of, owners, ranges, run_offsets
 from waybill.llm.cgk import Hashes, closest_passage
-from waybill.llm.texts import ALPHANUMERIC, Words, ngrams, readable, split_words, text_function
+from waybill.llm.texts import Words, ngrams, readable, split_any_script, text_function
 from waybill.plans.lookup import Lookup
 from waybill.plans.workspace import stage
 
@@ -33,6 +34,8 @@ _WINDOWS_AT_ONCE = 1024
 _PLACE_BITS = 40
 _MATCH = pa.struct(dict.fromkeys(("item_id", "part", "start", "end", "edits"), pa.int64()))
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -41,11 +44,13 @@ class Matching:
     Attributes:
         edit_share: The most edits, as a share of the item's words.
         recall: The chance of finding a copy that has the most edits; it is higher for the others.
-        min_words: Shorter items turn up by chance, and are not searched for.
+        min_words: Items with this many words are searched for, however short the words are.
         part_words: Longer items are cut evenly into parts, each of which is searched for. A copy
             of the whole item always holds a copy of some part.
         block_bytes: About how much of the benchmark is indexed and sent to the tasks at a time.
             Each further block takes another pass over the documents.
+        min_chars: Items with fewer than ``min_words`` are searched for if their words have this
+            many characters. The rest turn up by chance; ``unsearched_items`` lists them.
     """
 
     edit_share: float = 0.15
@@ -54,12 +59,15 @@ class Matching:
     part_words: int = 64
     block_bytes: int = 4 * 2**20
     seed: int = 0
+    min_chars: int = 20
 
     def __post_init__(self):
         if not (0 <= self.edit_share <= 0.3 and 0 < self.recall < 1):
             raise ValueError("edit_share must be from 0 to 0.3, and recall between 0 and 1")
         if not 2 <= self.min_words <= self.part_words // 2:
             raise ValueError("min_words must be from 2 to half of part_words")
+        if self.min_chars < 1:
+            raise ValueError("min_chars must be at least 1")
 
 
 def find_contamination(
@@ -73,7 +81,8 @@ def find_contamination(
 
     Texts of any length are searched whole. A null or empty text or item matches nothing, and so
     does an empty table. Null ids are carried along. Repeated documents are reported each time,
-    and repeated benchmark rows once. Other columns are ignored.
+    and repeated benchmark rows once. Other columns are ignored. If some items are too short to
+    be searched for, their number is logged as a warning.
     """
     blocks = _searches(benchmark, matching)
     found = documents.select("doc_id", F.inline(next(blocks)))
@@ -101,15 +110,43 @@ def drop_contaminated(
     return documents.where(is_clean)
 
 
+def unsearched_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The ``item_id`` and ``text`` of the distinct items with too few words and characters."""
+
+    def is_searched(texts: pa.Array) -> pa.Array:
+        return pa.array(_long_enough(_words(texts), matching))
+
+    return _items(benchmark).where(~text_function(is_searched, pa.bool_())("text"))
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    text = readable("text").alias("text")
+    return benchmark.select(F.col("item_id").cast("long"), text).distinct()
+
+
+def _words(texts: pa.Array) -> Words:
+    return split_any_script(pc.utf8_lower(texts))
+
+
+def _long_enough(words: Words, matching: Matching) -> np.ndarray:
+    """Whether each item is searched for."""
+    code_points = offsets_of(words.data >> 6 != 0b10)
+    word_chars = code_points[words.ends] - code_points[words.starts]
+    n_chars = np.diff(offsets_of(word_chars)[words.offsets])
+    return (np.diff(words.offsets) >= matching.min_words) | (n_chars >= matching.min_chars)
+
+
 def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
     """For each block of the benchmark, of which there is at least one, the matches in ``text``."""
-    text = readable("text").alias("text")
-    items = benchmark.select(F.col("item_id").cast("long"), text).distinct()
+    items, n_unsearched = _items(benchmark), 0
     size = items.select(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     n_blocks = math.ceil(size / matching.block_bytes)
     for block in range(n_blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
         index = ItemIndex(chosen.toArrow().sort_by("item_id"), matching)
+        n_unsearched += index.n_unsearched
+        if n_unsearched and block == n_blocks - 1:
+            _log.warning("Benchmark items too short to be searched for: %d", n_unsearched)
         yield text_function(index.search, pa.list_(_MATCH))("text")
 
 
@@ -117,9 +154,10 @@ class ItemIndex:
     """The parts of some benchmark items, by their hash keys. Parts of one length form a class."""
 
     def __init__(self, items: pa.Table, matching: Matching):
-        self.words = split_words(pc.utf8_lower(items["text"].combine_chunks()), ALPHANUMERIC)
+        self.words = _words(items["text"].combine_chunks())
         n_words = np.diff(self.words.offsets)
-        n_parts = -(-n_words // matching.part_words) * (n_words >= matching.min_words)
+        n_parts = -(-n_words // matching.part_words) * _long_enough(self.words, matching)
+        self.n_unsearched = np.count_nonzero(n_parts == 0)
         item, self.part_nos = owners(offsets_of(n_parts)), ranges(0, n_parts)
         self.item_ids = items["item_id"].take(item).to_pylist()
         self.firsts, self.stops = (
@@ -152,13 +190,13 @@ class ItemIndex:
         self.pairs = pd.Index(distinct)
         entries = np.unique(pair << 32 | self.classes[part])
         self.pair_offsets, self.pair_classes = run_offsets(entries >> 32), entries & 0xFFFFFFFF
-        variety = np.bincount(np.unique(part << 32 | pair) >> 32)
+        variety = np.bincount(np.unique(part << 32 | pair) >> 32, minlength=len(n_pairs))
         self.min_variety = self.lengths.copy()
         np.minimum.at(self.min_variety, self.classes, variety - 2 * self.edits[self.classes])
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The list of matches of each text."""
-        words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
+        words = _words(texts)
         collisions = defaultdict(list)
         for number, starts in self._possible_windows(words).items():
             for skipped in range(0, len(starts), _WINDOWS_AT_ONCE):
@@ -192,6 +230,10 @@ class ItemIndex:
             if variety >= self.min_variety[classes[low]]:
                 earliest = max(places[low] - slack[low], 0)
                 starts[classes[low]].append(np.arange(earliest, places[high] + 1))
+        # Items of one word have no pairs. They form the first class, and are looked up directly.
+        if 1 in self.lengths:
+            singles = self.words.hashes[self.firsts[self.classes == 0]]
+            starts[0].append(np.flatnonzero(np.isin(words.hashes, singles)))
         return {number: np.unique(np.concatenate(runs)) for number, runs in starts.items()}
 
     def _collisions(self, words: Words, number: int, starts: np.ndarray) -> Iterator[tuple]:

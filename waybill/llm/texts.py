@@ -1,5 +1,6 @@
 """Hand texts to NumPy a megabyte at a time, and cut them into hashed words."""
 
+import unicodedata
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,6 +19,18 @@ SPACE = ord(" ")
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# The code points of scripts that put no spaces between words.
+_UNSPACED = (
+    range(0x0E00, 0x0F00),  # Thai and Lao
+    range(0x1000, 0x10A0),  # Burmese
+    range(0x1780, 0x1800),  # Khmer
+    range(0x2E80, 0xA4D0),  # Han, kana, Bopomofo and Yi
+    range(0xF900, 0xFB00),  # Han variants
+    range(0xFF66, 0xFFA0),  # Half-width kana
+    range(0x20000, 0x40000),  # Rare Han
+)
+_IN_WORD, _ALONE, _SEPARATOR = range(3)
+
 
 def _alphabet(in_word: Callable[[bytes], bool]) -> bytes:
     """A translation table that lower-cases A to Z and turns ASCII separators into spaces."""
@@ -110,6 +123,38 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     return Words(hashes, np.searchsorted(starts, text_offsets), data, starts, ends, text_offsets)
 
 
+def split_any_script(texts: pa.Array) -> Words:
+    """Cut texts into runs of letters and digits, at punctuation and spaces outside ASCII too.
+
+    A character of a script without spaces is a word by itself, and so is a symbol outside ASCII.
+    """
+    data, text_offsets = fold(texts, ALPHANUMERIC)
+    leads = np.flatnonzero(data >= 0xC0)
+    widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    codes = np.frombuffer(data[data >= 0x80].tobytes().decode().encode("utf-32-le"), "<u4")
+    coded = pc.dictionary_encode(pa.array(codes))
+    roles = np.fromiter(map(_role, coded.dictionary.to_pylist()), np.int8)[coded.indices.to_numpy()]
+    separator, alone = roles == _SEPARATOR, roles == _ALONE
+
+    in_word = data != SPACE
+    in_word[ranges(leads[separator], widths[separator])] = False
+    is_edge = np.diff(in_word, prepend=False)
+    is_edge[leads[alone]] = is_edge[leads[alone] + widths[alone]] = True
+    edges = np.flatnonzero(is_edge)
+    opening = np.flatnonzero(in_word[edges])
+    starts, ends = edges[opening], edges[opening + 1]
+    hashes = _hash_words(data, starts, ends - starts)
+    return Words(hashes, np.searchsorted(starts, text_offsets), data, starts, ends, text_offsets)
+
+
+def _role(code: int) -> int:
+    category = unicodedata.category(chr(code))
+    if category.startswith(("P", "Z", "Cc", "Cf")):
+        return _SEPARATOR
+    alone = category.startswith("S") or any(code in script for script in _UNSPACED)
+    return _ALONE if alone else _IN_WORD
+
+
 def _hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sum, for each word, a hash of every eight bytes and their distance from its end."""
     eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
