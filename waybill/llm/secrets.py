@@ -2,8 +2,11 @@
 
 A credential often has several parts: an identifier, a secret and the endpoint where they work.
 Some parts are telling enough to be reported on sight. A user name, a short password or a URL is
-not, and is reported only if an interval join finds a complementary part close by in the same
-scope: a paragraph, a section of a settings file, or one document of a YAML stream.
+not, and is reported only with a complementary part: one anywhere in the same section of settings,
+or, in prose, one that an interval join finds close by in the same paragraph.
+
+A section opens with a ``[name]`` line, the ``---`` of a YAML document, or the first of several
+lines that set a name. It ends at the next ``[name]`` or ``---``, or at a paragraph of prose.
 
 Everything here is built from DataFrame functions. Places count code points from 0, and ends are
 exclusive.
@@ -18,7 +21,7 @@ from waybill.llm.expressions import let, running_totals
 from waybill.plans.lookup import Lookup
 from waybill.plans.workspace import stage
 
-# The most characters between two parts of one credential.
+# The most characters between two parts of one credential in prose.
 REACH = 200
 
 
@@ -45,8 +48,18 @@ _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{2,5})?"
 _ACCOUNT = r"user(?:_?name|_?id)?|uid|login|(?:client|account|app|key)_?s?id"
 _ADDRESS = r"host(?:name)?|server|endpoint"
 
+_REST = r"[^\n]*+"
+_HEADER = rf"[\t ]*+(?:\[++[^\[\]\n]++\]++|---)[\t\r ]*+(?:[#;]{_REST})?+(?=\n)"
+_SETTING = r"""[\t ]*+(?:(?:-|export)\x20++)?["']?[\w.-]++["']?[\t ]*+(?:=|:(?!//))"""
+# After blank lines, a section goes on only with a setting, a comment, a list or an indented line.
+_BLANK_LINES = rf"(?:[\t\r ]*+\n)++(?={_SETTING}|[\t #;-])"
+_NEXT_LINE = rf"\n(?:{_BLANK_LINES})?(?!{_HEADER})(?=[\t\r ]*+\S)"
+_SEVERAL_SETTINGS = rf"{_SETTING}{_REST}(?:{_NEXT_LINE}(?!{_SETTING}){_REST})*+(?={_NEXT_LINE})"
+_SECTION = rf"(?:{_HEADER}|{_SEVERAL_SETTINGS})(?:{_NEXT_LINE}{_REST})*+"
+
 # Parts that start at the same place are listed in this order.
 KINDS = (
+    Kind("section", None, rf"(?<![^\n\ufeff])({_SECTION})"),
     Kind(
         "assign",
         "secret",
@@ -133,7 +146,10 @@ def _any_decisive_kind() -> str:
 
 
 def _scan(documents: DataFrame) -> DataFrame:
-    """Read the texts once, into the places of their candidate ``parts``, each with its scope."""
+    """Read the texts once, into the places of their candidate ``parts``.
+
+    Each has the number of its ``scope``, and that of its ``section``, which is null in prose.
+    """
     text = F.col("text")
 
     def places(decisive: bool) -> Column:
@@ -151,7 +167,22 @@ def _scan(documents: DataFrame) -> DataFrame:
         parts = F.zip_with(ordered, scopes, lambda place, scope: place.withField("scope", scope))
         return F.filter(parts, lambda part: ~is_border(part))
 
-    parts = let(let(places(True), completed), scoped)
+    def sectioned(ordered: Column) -> Column:
+        def is_section(place):
+            return _of_kind(place, "name") == "section"
+
+        def numbered(ends):
+            def placed(place, number):
+                inside = place.start < F.get(ends, number - 1)
+                return place.withField("section", F.when(inside, number))
+
+            opened = F.transform(ordered, lambda place: is_section(place).cast("int"))
+            return F.zip_with(ordered, running_totals(opened), placed)
+
+        parts = let(F.filter(ordered, is_section).end, numbered)
+        return F.filter(parts, lambda part: ~is_section(part))
+
+    parts = let(let(let(places(True), completed), scoped), sectioned)
     return stage(documents.select("doc_id", _row_key(), parts.alias("parts")), "parts")
 
 
@@ -190,7 +221,10 @@ def _with_spans(scanned: DataFrame, reach: int) -> DataFrame:
 
 
 def _linked_parts(scanned: DataFrame, reach: int) -> DataFrame:
-    """For each ``key``, the weak parts that have a complementary part within reach.
+    """For each ``key``, the weak parts that have a complementary part in their section or reach.
+
+    A section is summed up in two rows, for its secrets and for its other parts. Their first end
+    and last start tell whether one of them lies clear of a weak part.
 
     Texts are cut into cells of about the reach. A companion is entered in every cell that it
     reaches, and a weak part looks only in the cells of its two ends. So the join is on equal
@@ -214,9 +248,23 @@ def _linked_parts(scanned: DataFrame, reach: int) -> DataFrame:
         .groupBy("key", part.start, part.end)
         .agg(F.min(part).alias("part"))
     )
-    weak = parts.where(~_of_kind(part, "strong")).select(
-        "key", "part", F.explode(F.array(cell(part.start), cell(part.end))).alias("cell")
+    weak = parts.where(~_of_kind(part, "strong")).select("key", "part")
+    roles = (
+        parts.where(part.section.isNotNull())
+        .groupBy(
+            F.col("key").alias("other_key"),
+            part.section.alias("section"),
+            is_secret(part).alias("secret"),
+        )
+        .agg(F.min(part.end).alias("first_end"), F.max(part.start).alias("last_start"))
     )
+    share_a_section = [
+        F.col("key") == F.col("other_key"),
+        part.section == F.col("section"),
+        is_secret(part) != F.col("secret"),
+        (F.col("first_end") <= part.start) | (F.col("last_start") >= part.end),
+    ]
+    in_cells = weak.withColumn("cell", F.explode(F.array(cell(part.start), cell(part.end))))
     companions = parts.select(
         F.col("key").alias("other_key"),
         part.alias("other"),
@@ -231,7 +279,9 @@ def _linked_parts(scanned: DataFrame, reach: int) -> DataFrame:
         gap.between(0, reach),
     ]
     return (
-        weak.join(companions, belong_together, "semi")
+        in_cells.join(companions, belong_together, "semi")
+        .drop("cell")
+        .unionByName(weak.join(roles, share_a_section, "semi"))
         .groupBy("key")
         .agg(F.collect_set(part).alias("linked"))
     )
