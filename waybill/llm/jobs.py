@@ -111,10 +111,16 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report where each document has credentials, without quoting them.
 
-    The counts and ``base_sha256`` cover the spans that are reported on sight; ``spans`` lists
-    those and the linked ones as ``kind:start:end``.
+    The counts and ``base_sha256`` cover the spans that are reported on sight. Each of them is a
+    whole match, so an assignment starts at its name. ``spans`` lists those and the linked ones as
+    ``kind:start:end``.
     """
 
+    def reported(span: Column, position: Column) -> Column:
+        start = F.when(span.strong, span.match_start).otherwise(span.start)
+        order = start.alias("start"), (~span.strong).alias("weak"), position.alias("position")
+        return F.struct(*order, span.kind.alias("kind"), span.end.alias("end"))
+
     def described(spans: Column) -> Column:
         texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(texts, ",")
@@ -123,10 +129,11 @@ def linked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
         of_kind = F.filter("spans", lambda span: span.kind == kind)
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
-    return scan_secrets(read(spark, tables_dir, "documents")).select(
+    found = scan_secrets(read(spark, tables_dir, "documents"))
+    return found.withColumn("spans", F.sort_array(F.transform("spans", reported))).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
-        F.sha2(described(F.filter("spans", lambda span: span.strong)), 256).alias("base_sha256"),
+        F.sha2(described(F.filter("spans", lambda span: ~span.weak)), 256).alias("base_sha256"),
         described(F.col("spans")).alias("spans"),
     )
 

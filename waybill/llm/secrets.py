@@ -82,14 +82,15 @@ KINDS = (
     Kind("scope", None, r"(\n)(?=[\t\r ]*+(?:\[[\w .-]++\]|---)?[\t\r ]*+\n)"),
 )
 
-_PLACES = "array<struct<start: int, kind_no: int, end: int>>"
+_PLACES = "array<struct<start: int, kind_no: int, end: int, match_start: int>>"
 
 
 def scan_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     """The ``doc_id`` and the ``spans`` to report, for each input row.
 
     A span has a ``kind``, a ``start``, an ``end`` and ``strong``, which is false if it is only
-    reported for its companion. Spans are in order of their start and may overlap, but a weak
+    reported for its companion. Its ``match_start`` is where its whole match starts, which for an
+    assigned value is at the name. Spans are in order of their start and may overlap, but a weak
     one is left out where another has the very same place. A null or empty text has no spans.
     Repeated rows and rows without an id are each scanned by their own text, however long it is.
     Other columns are ignored, and an empty table gives no rows.
@@ -189,16 +190,23 @@ def _scan(documents: DataFrame) -> DataFrame:
 def _places(text: Column, kind: Kind) -> Column:
     """Where the parts of one kind lie: a match ends after all the gaps and matches so far."""
     pattern = F.lit(kind.pattern)
-    strides = F.zip_with(
-        F.split(text, kind.pattern),
+    lengths = F.zip_with(
         F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
-    )
-    places = F.zip_with(
         F.regexp_extract_all(text, pattern, 1),
-        running_totals(strides),
-        lambda part, end: F.struct(end - F.length(part), F.lit(KINDS.index(kind)), end),
-    ).cast(_PLACES)
+        lambda match, part: F.struct(F.length(match).alias("match"), F.length(part).alias("part")),
+    )
+
+    def located(found: Column) -> Column:
+        gaps = F.split(text, kind.pattern)
+        strides = F.zip_with(gaps, found, lambda gap, length: F.length(gap) + length.match)
+        kind_no = F.lit(KINDS.index(kind))
+        return F.zip_with(
+            found,
+            running_totals(strides),
+            lambda length, end: F.struct(end - length.part, kind_no, end, end - length.match),
+        )
+
+    places = let(lengths, located).cast(_PLACES)
     long_enough = F.filter(places, lambda place: place.end - place.start >= kind.min_length)
     return F.when(text.rlike(kind.pattern), long_enough).otherwise(F.array().cast(_PLACES))
 
@@ -215,6 +223,7 @@ def _with_spans(scanned: DataFrame, reach: int) -> DataFrame:
             part.start.alias("start"),
             part.end.alias("end"),
             _of_kind(part, "strong").alias("strong"),
+            part.match_start.alias("match_start"),
         )
 
     return linked.attach(scanned, rereadable=True).withColumn("spans", F.transform(reported, span))
