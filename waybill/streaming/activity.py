@@ -11,6 +11,9 @@ from waybill.plans.lookup import cached_lookup, salted_join
 from waybill.plans.workspace import cached
 from waybill.sources.batch_tables import LayeredTable
 
+# The per-second summaries that one task sorts, on average. Each takes some hundred bytes there.
+SUMMARIES_PER_TASK = 200_000
+
 _SCHEMA = (
     "record_id long, user_id string, second long, action string, spend double, "
     "recent_messages long, recent_spend double, previous_action string, "
@@ -66,12 +69,18 @@ class RecentActivity:
         Time is cut into blocks as long as a history, which then consists of the start of its own
         block and the end of the one before. Both are running totals over per-second summaries,
         so the work is linear and no user, however busy, fills a task.
+
+        The number of tasks follows that of the summaries, at most two for each action. Spark would
+        go by their shuffled bytes, which are only a tenth of what sorting them both ways takes.
         """
+        cores = actions.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, 2 * actions.count() // SUMMARIES_PER_TASK + 1)
         newest = F.max(F.struct("second", "record_id", "action"))
         seconds = (
             actions.groupBy(*_MOMENT)
             .agg(F.count("*").alias("n"), F.sum("spend").alias("spend"), newest.alias("newest"))
             .withColumn("block", F.explode(F.array(self._block(), self._block() + 1)))
+            .repartition(tasks, *_BLOCK)
         )
         is_own, offset = F.col("block") == self._block(), F.col("second") % self._seconds
         block = Window.partitionBy(*_BLOCK)
