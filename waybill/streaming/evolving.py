@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.functions import codec, json_text, outline
 from waybill.operators.parse import objects
-from waybill.plans.workspace import cached
+from waybill.plans.workspace import store
+from waybill.sources import filesystem
 from waybill.sources.batch_tables import AppendTable
 
 RESCUED = "rescued"
@@ -56,9 +57,16 @@ class EvolvingTable:
         return records.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch_id, batch))
 
     def apply(self, batch_id: int, records: DataFrame) -> None:
-        """Add one batch."""
+        """Add one batch.
+
+        Its members are read twice, for their types and for their values. In between they lie in
+        temporary Parquet files, which Spark splits by size. A cached partition can't be split,
+        and would spell out every key and type in every row.
+        """
         kept = self._fixed.names[:-1]
-        with cached(objects(records).select(*kept, _members().alias("_members"))) as rows:
+        parsed = objects(records).select(*kept, _members().alias("_members"))
+        with filesystem.temporary_folder(self.table.spark, self.table.path, "batch") as folder:
+            rows = store(parsed, f"{folder}/members")
             columns = self._extended(self.columns(), rows.select(F.inline("_members")))
             self._declare(columns)
             types = json.dumps({column.quoted_key: column.type for column in columns})
